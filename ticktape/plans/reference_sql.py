@@ -1,0 +1,17 @@
+"""DuckDB SQL that states what some jobs return, kept as ``<job>.sql`` beside the catalog.
+
+The SQL reads views named after the tables of a data folder (``trades``,
+``quotes``, ``feed_csv``, ``feed_json``, ``job_tracker``) and is used by the tests
+as an independent statement of each job's result.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def reference_sql() -> dict[str, str]:
+    """Job name to DuckDB SQL, for every ``.sql`` file beside the catalog."""
+    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
