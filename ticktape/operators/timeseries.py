@@ -104,11 +104,15 @@ def carry_last(df: DataFrame, keys: Sequence[str], bucket: Column, order: Sequen
     # Structs compare field by field with NULL first, like the window's order.
     rank = F.struct(*order)
 
-    # Last value of each column inside each bucket: a partial aggregate, so each
-    # map task ships one row per (key, bucket) it holds.
-    last_in_bucket = rows.groupBy(*part).agg(*[
-        F.max_by(F.col(src), F.when(F.col(src).isNotNull(), rank)).alias(f"_tt_last_{i}")
+    scanned = rows.select("*", *[
+        F.last(F.col(src), ignorenulls=True).over(in_bucket).alias(f"_tt_own_{i}")
         for i, src in enumerate(values)])
+    # Last value of each column inside each bucket, read off the scan itself: the
+    # scan is already hash-partitioned and sorted by (key, bucket), so this
+    # aggregate runs in the same stage, and both uses share one shuffle of rows.
+    last_in_bucket = scanned.groupBy(*part).agg(*[
+        F.max_by(F.col(f"_tt_own_{i}"), F.when(F.col(f"_tt_own_{i}").isNotNull(), rank)).alias(f"_tt_last_{i}")
+        for i in range(len(values))])
     # Value inherited from earlier buckets: a prefix scan over that small table.
     earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     inherited = last_in_bucket.select(*part, *[
@@ -119,9 +123,6 @@ def carry_last(df: DataFrame, keys: Sequence[str], bucket: Column, order: Sequen
         extra = [c for c in attach.columns if c not in keys]
         inherited = inherited.join(attach, keys, "left")
 
-    scanned = rows.select("*", *[
-        F.last(F.col(src), ignorenulls=True).over(in_bucket).alias(f"_tt_own_{i}")
-        for i, src in enumerate(values)])
     joined = scanned.join(inherited, part, "left")
     return joined.select(*df.columns, *[
         F.coalesce(F.col(f"_tt_own_{i}"), F.col(f"_tt_in_{i}")).alias(dst)

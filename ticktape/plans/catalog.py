@@ -113,11 +113,12 @@ def load_audit(spark: SparkSession, data_dir: str, job_id: str = DEFAULT_JOB_ID)
     return spark.read.schema(LOAD_AUDIT_SCHEMA).parquet(run.audit).where(F.col("job_id") == job_id)
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the text and origin of every feed line classed bad."""
+def quarantine_bad_lines(spark: SparkSession, data_dir: str, job_id: str = DEFAULT_JOB_ID) -> DataFrame:
+    """Ingest the feeds, store the bad lines' origin and text beside the events, return them."""
     run = _Run(spark, "quarantine")
     csv_lines, json_lines = _feeds(spark, data_dir)
-    ingest.quarantine_bad_lines(csv_lines, json_lines).write.mode("overwrite").parquet(run.quarantine)
+    ingest.ingest_feeds(spark, csv_lines, json_lines, run.events, run.audit, job_id)
+    ingest.stored_bad_lines(spark, run.events).write.mode("overwrite").parquet(run.quarantine)
     return spark.read.parquet(run.quarantine)
 
 

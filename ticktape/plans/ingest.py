@@ -5,6 +5,11 @@ in one scan per format, writes the events split by class (Q, T, B) in one write,
 and appends one status row to the load audit table with the numbers of quote,
 trade and bad rows, counted by observation during that same write. A failed load
 appends a failure row with NULL counts and raises.
+
+Bad records keep their origin (feed, file, line number) and text in extra columns
+of the ``B`` folder only, so quarantining them later reads that small folder
+instead of scanning and parsing the raw feeds again. Readers of the events use
+the 15-column schema and never see these columns.
 """
 
 from __future__ import annotations
@@ -13,9 +18,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from ticktape.operators.normalize import classify_csv, classify_json, normalize_feeds
-from ticktape.schemas import COMMON_EVENT_SCHEMA, LOAD_AUDIT_SCHEMA
+from ticktape.operators.normalize import classify_csv, classify_json
+from ticktape.schemas import COMMON_EVENT_COLUMNS, COMMON_EVENT_SCHEMA, FEED_LINE_SCHEMA, LOAD_AUDIT_SCHEMA
 from ticktape.sinks import append_rows, write_partitioned
 
 SUCCESS_STATUS = "Successful Data Ingestion."
@@ -60,7 +66,7 @@ def ingest_feeds(spark: SparkSession, csv_lines: DataFrame | None, json_lines: D
     error is raised again after the row is written.
     """
     try:
-        counts = write_events(normalize_feeds(csv_lines, json_lines), events_path)
+        counts = write_events(events_with_bad_text(csv_lines, json_lines), events_path)
     except Exception:
         append_rows(audit_row(spark, job_id, FAILURE_STATUS, None), audit_path)
         raise
@@ -68,6 +74,27 @@ def ingest_feeds(spark: SparkSession, csv_lines: DataFrame | None, json_lines: D
     return counts
 
 
+ORIGIN_COLUMNS = ["feed", "file_name", "line_no", "value"]
+_ORIGIN = {c: f"bad_{c}" for c in ORIGIN_COLUMNS}
+
+
+def events_with_bad_text(csv_lines: DataFrame | None, json_lines: DataFrame | None) -> DataFrame:
+    """Common events of both feeds; bad records also carry their origin and text."""
+    lines = classified_lines(csv_lines, json_lines)
+    bad = F.col("partition") == "B"
+    return lines.select(*COMMON_EVENT_COLUMNS,
+                        *[F.when(bad, F.col(c)).alias(_ORIGIN[c]) for c in ORIGIN_COLUMNS])
+
+
+def stored_bad_lines(spark: SparkSession, events_path: str) -> DataFrame:
+    """Origin and text of the bad records of a stored ingestion, read from its ``B`` folder only."""
+    schema = StructType(COMMON_EVENT_SCHEMA.fields + [
+        StructField(_ORIGIN["feed"], StringType()),
+        *[StructField(_ORIGIN[f.name], f.dataType) for f in FEED_LINE_SCHEMA.fields]])
+    return (spark.read.schema(schema).parquet(events_path).where(F.col("partition") == "B")
+            .select(*[F.col(_ORIGIN[c]).alias(c) for c in ORIGIN_COLUMNS]))
+
+
 def read_events(spark: SparkSession, events_path: str, classes: list[str] | None = None) -> DataFrame:
     """Stored common events, optionally only some classes (pruned by folder)."""
     df = spark.read.schema(COMMON_EVENT_SCHEMA).parquet(events_path)
@@ -79,13 +106,14 @@ def read_events(spark: SparkSession, events_path: str, classes: list[str] | None
 def classified_lines(csv_lines: DataFrame | None, json_lines: DataFrame | None) -> DataFrame:
     """Feed lines of both formats with their origin and event class.
 
-    Columns: feed ('csv' or 'json'), file_name, line_no, value, partition.
+    Columns: feed ('csv' or 'json'), file_name, line_no, value, then the 15 event columns.
     """
     parts = []
     for feed, lines, classify in (("csv", csv_lines, classify_csv), ("json", json_lines, classify_json)):
         if lines is not None:
             parts.append(classify(lines.select("file_name", "line_no", "value"))
-                         .select(F.lit(feed).alias("feed"), "file_name", "line_no", "value", "partition"))
+                         .select(F.lit(feed).alias("feed"), "file_name", "line_no", "value",
+                                 *COMMON_EVENT_COLUMNS))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -55,7 +55,7 @@ def nightly_run(spark: SparkSession, csv_lines: DataFrame, json_lines: DataFrame
     ingest.ingest_feeds(spark, csv_lines, json_lines, layout.events, layout.audit, job_id)
     load_id = eod_job_id(job_id)
     try:
-        ingest.quarantine_bad_lines(csv_lines, json_lines).write.mode("overwrite").parquet(layout.quarantine)
+        ingest.stored_bad_lines(spark, layout.events).write.mode("overwrite").parquet(layout.quarantine)
         events = ingest.read_events(spark, layout.events, ["Q", "T"])
         eod.eod_load(events, [trade_date], layout.eod)
         eod.merge_sessions(spark, layout.eod.trades, layout.trades, "trades", [trade_date])
