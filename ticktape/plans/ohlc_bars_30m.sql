@@ -1,6 +1,6 @@
 -- 30-minute OHLC bars per instrument-day, aligned to the UTC clock.
 WITH barred AS (
-  SELECT *, make_timestamp(CAST(floor(epoch_us(event_tm) / 1800000000) AS BIGINT) * 1800000000) AS bar_start
+  SELECT *, to_timestamp(floor(epoch_us(event_tm) / 1800000000) * 1800) AS bar_start
   FROM trades WHERE trade_pr IS NOT NULL
 ), ranked AS (
   SELECT *,
