@@ -33,7 +33,7 @@ K = INSTRUMENT_DAY
 INSTRUMENT = ["symbol", "exchange"]
 
 
-def trade_order(df: DataFrame | None = None) -> Column:
+def trade_order() -> Column:
     """Rank of a trade within its instrument-day: time, sequence (NULL first), price."""
     return F.struct(F.col("event_tm"), F.col("event_seq_nb"), F.col("trade_pr"))
 
@@ -117,20 +117,48 @@ def trade_moving_avg(trades: DataFrame, window_us: int = DEFAULT_WINDOW_US,
     return moving_mean(trades, K, "event_tm", "trade_pr", "mov_avg_pr", window_us, bucket_us)
 
 
-def _as_of_report(quotes: DataFrame, trades: DataFrame, closes: DataFrame | None,
-                  window_us: int, bucket_us: int) -> DataFrame:
-    """Quotes with carried trade values and, when given, the close of their key."""
+def quote_trade_timeline(quotes: DataFrame, trades: DataFrame, window_us: int = DEFAULT_WINDOW_US,
+                         bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+    """Quotes and averaged trades as one timeline of 12 columns, tagged ``Q`` and ``T``.
+
+    Quote rows have NULL trade columns and trade rows NULL quote columns;
+    repeated rows stay.
+    """
     averaged = trade_moving_avg(trades.select(*K, "event_tm", "event_seq_nb", "trade_pr"),
-                                window_us, bucket_us)
-    trade_rows = averaged.withColumn("_role", F.lit(0))
-    quote_rows = quotes.withColumn("_role", F.lit(1))
-    timeline = trade_rows.unionByName(quote_rows, allowMissingColumns=True)
+                                window_us, bucket_us).withColumn("rec_type", F.lit("T"))
+    tagged = quotes.select(*K, "event_tm", "event_seq_nb", "bid_pr", "bid_size", "ask_pr", "ask_size",
+                           F.lit("Q").alias("rec_type"))
+    return averaged.unionByName(tagged, allowMissingColumns=True).select(
+        "trade_dt", "rec_type", "symbol", "event_tm", "event_seq_nb", "exchange",
+        "bid_pr", "bid_size", "ask_pr", "ask_size", "trade_pr", "mov_avg_pr")
+
+
+def _carry(timeline: DataFrame, closes: DataFrame | None, bucket_us: int) -> DataFrame:
+    """Carry the last trade price and average down a tagged timeline.
+
+    Rows rank by time, trades before quotes at the same instant, then sequence
+    number (NULL first) and price.
+    """
+    role = F.when(F.col("rec_type") == "T", F.lit(0)).otherwise(F.lit(1))
+    rows = timeline.withColumn("_role", role)
     bucket = F.floor(F.unix_micros("event_tm") / F.lit(bucket_us)).cast("bigint")
     order = [F.col("event_tm"), F.col("_role"), F.col("event_seq_nb"), F.col("trade_pr")]
-    carried = carry_last(timeline, K, bucket, order,
-                         {"trade_pr": "last_trade_pr", "mov_avg_pr": "last_mov_avg_pr"},
-                         attach=closes)
-    return carried.where(F.col("_role") == 1)
+    carried = carry_last(rows, K, bucket, order,
+                         {"trade_pr": "last_trade_pr", "mov_avg_pr": "last_mov_avg_pr"}, attach=closes)
+    return carried.drop("_role")
+
+
+def carried_timeline(quotes: DataFrame, trades: DataFrame, window_us: int = DEFAULT_WINDOW_US,
+                     bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+    """The tagged timeline with the last trade price and average at or before every row."""
+    return _carry(quote_trade_timeline(quotes, trades, window_us, bucket_us), None, bucket_us)
+
+
+def _as_of_report(quotes: DataFrame, trades: DataFrame, closes: DataFrame | None,
+                  window_us: int, bucket_us: int) -> DataFrame:
+    """Quotes with carried trade values and, when given, the close of their key."""
+    timeline = quote_trade_timeline(quotes, trades, window_us, bucket_us)
+    return _carry(timeline, closes, bucket_us).where(F.col("rec_type") == "Q")
 
 
 def quotes_with_last_trade(quotes: DataFrame, trades: DataFrame,

@@ -406,3 +406,153 @@ def daily_run(spark: SparkSession, data_dir: str, trade_date: date = NEXT_SESSIO
     csv_lines, json_lines = _feeds(spark, data_dir)
     nightly_run(spark, csv_lines, json_lines, trade_date, job_id, run)
     return report.read_report(spark, run.report, [trade_date])
+
+
+# Operator-level entry points ------------------------------------------------------------
+# Each runs one building block of the jobs above over a data folder's whole tables.
+
+def scan_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of both feeds with their origin: feed, file_name, line_no, value."""
+    csv_lines, json_lines = _feeds(spark, data_dir)
+    return (csv_lines.select(F.lit("csv").alias("feed"), "file_name", "line_no", "value")
+            .unionByName(json_lines.select(F.lit("json").alias("feed"), "file_name", "line_no", "value")))
+
+
+def scan_trades_day(spark: SparkSession, data_dir: str, trade_date: date = LAST_STORED_SESSION) -> DataFrame:
+    """Trades of one session."""
+    return _t(spark, data_dir).where(F.col("trade_dt") == trade_date)
+
+
+def scan_trades_prior_day(spark: SparkSession, data_dir: str, trade_date: date = LAST_STORED_SESSION) -> DataFrame:
+    """Trades of the calendar day before a session."""
+    return _t(spark, data_dir).where(F.col("trade_dt") == trade_date - timedelta(days=1))
+
+
+def scan_quotes_day(spark: SparkSession, data_dir: str, trade_date: date = LAST_STORED_SESSION) -> DataFrame:
+    """Quotes of one session."""
+    return _q(spark, data_dir).where(F.col("trade_dt") == trade_date)
+
+
+def write_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the common events of both feeds by class and read them back."""
+    run = _Run(spark, "write-events")
+    write_partitioned(conform_events(spark, data_dir), run.events, "partition")
+    return spark.read.schema(COMMON_EVENT_SCHEMA).parquet(run.events)
+
+
+def write_report_day(spark: SparkSession, data_dir: str, trade_date: date = LAST_STORED_SESSION) -> DataFrame:
+    """Replace one session's report folder and read it back."""
+    return quote_trade_report_day(spark, data_dir, trade_date)
+
+
+def export_csv(spark: SparkSession, data_dir: str, trade_date: date = LAST_STORED_SESSION) -> DataFrame:
+    """Export one session's report as headerless CSV and read the lines back split at commas."""
+    return export_report_csv(spark, data_dir, trade_date)
+
+
+def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the data folder's tables as temporary views and count their rows with SQL."""
+    for name in ("feed_csv", "feed_json", "trades", "quotes", "job_tracker"):
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return spark.sql(
+        "SELECT 'feed_csv' AS view_name, count(*) AS rows FROM feed_csv UNION ALL "
+        "SELECT 'feed_json', count(*) FROM feed_json UNION ALL "
+        "SELECT 'trades', count(*) FROM trades UNION ALL "
+        "SELECT 'quotes', count(*) FROM quotes UNION ALL "
+        "SELECT 'job_tracker', count(*) FROM job_tracker")
+
+
+def _csv_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize_csv(read_table(spark, data_dir, "feed_csv"))
+
+
+def _json_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize_json(read_table(spark, data_dir, "feed_json"))
+
+
+def normalize_csv_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Common events of the CSV quote lines."""
+    return _csv_events(spark, data_dir).where(F.col("partition") == "Q")
+
+
+def normalize_csv_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Common events of the CSV trade lines."""
+    return _csv_events(spark, data_dir).where(F.col("partition") == "T")
+
+
+def normalize_json_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Common events of the JSON quote lines."""
+    return _json_events(spark, data_dir).where(F.col("partition") == "Q")
+
+
+def normalize_json_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Common events of the JSON trade lines."""
+    return _json_events(spark, data_dir).where(F.col("partition") == "T")
+
+
+def route_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bad records of both feeds: partition B and 14 NULLs each."""
+    return conform_events(spark, data_dir).where(F.col("partition") == "B")
+
+
+def conform_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both feeds as one relation of 15-column common events."""
+    return _csv_events(spark, data_dir).unionByName(_json_events(spark, data_dir))
+
+
+def project_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trade columns the report reads."""
+    return _t(spark, data_dir).select("trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb", "trade_pr")
+
+
+def project_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quote columns the report reads."""
+    return _q(spark, data_dir).select("trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb",
+                                      "bid_pr", "bid_size", "ask_pr", "ask_size")
+
+
+def union_quotes_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes and averaged trades as one 12-column timeline, tagged Q and T."""
+    return market.quote_trade_timeline(_q(spark, data_dir), _t(spark, data_dir))
+
+
+def carry_last_trade_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timeline with the last trade price at or before every row."""
+    return market.carried_timeline(_q(spark, data_dir), _t(spark, data_dir)).drop("last_mov_avg_pr")
+
+
+def carry_last_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timeline with the last trade moving average at or before every row."""
+    return market.carried_timeline(_q(spark, data_dir), _t(spark, data_dir)).drop("last_trade_pr")
+
+
+def filter_quote_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quote rows of the carried timeline, without trade rows and helper columns."""
+    return quotes_with_last_trade(spark, data_dir)
+
+
+def asof_quote_trade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backward as-of join of quotes to the latest trade values of their instrument-day."""
+    return quotes_with_last_trade(spark, data_dir)
+
+
+def join_prior_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes with the close of the previous calendar day of their instrument."""
+    quotes = project_quotes(spark, data_dir)
+    return quotes.join(market.prior_close(_t(spark, data_dir)), ["trade_dt", "symbol", "exchange"], "left")
+
+
+def price_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bid and ask movement of every quote against the previous calendar day's close."""
+    return quote_price_movement(spark, data_dir)
+
+
+def eod_load(spark: SparkSession, data_dir: str, dates: Sequence[date] | None = None) -> DataFrame:
+    """Ingest the feeds, load the requested sessions and return stored quotes and trades, tagged."""
+    dates = _dates(dates, NEXT_SESSION)
+    run = _Run(spark, "eod-load")
+    _ingest_and_load(spark, data_dir, run, dates)
+    trades = read_store(spark, run.eod.trades, TRADE_SCHEMA, dates).withColumn("rec_type", F.lit("T"))
+    quotes = read_store(spark, run.eod.quotes, QUOTE_SCHEMA, dates).withColumn("rec_type", F.lit("Q"))
+    return quotes.unionByName(trades, allowMissingColumns=True).select(
+        *QUOTE_SCHEMA.fieldNames(), "trade_pr", "execution_id", "trade_size", "rec_type")
