@@ -45,6 +45,65 @@ def trades_with_prevailing_quote(trades: DataFrame, quotes: DataFrame,
                     F.col("_prevailing.ask_pr").alias("ask_pr")))
 
 
+def _exchange_states(quotes: DataFrame) -> DataFrame:
+    """Each exchange's quote state per position: best bid and offer of its tied quotes."""
+    return (quotes.groupBy(*K, "event_tm", "event_seq_nb")
+            .agg(F.max("bid_pr").alias("_bb"), F.min("ask_pr").alias("_bo"))
+            .select(*K, "event_tm", "event_seq_nb",
+                    F.struct(F.col("_bb").alias("bid"), F.col("_bo").alias("ask")).alias("_state"),
+                    F.lit(0).alias("_role")))
+
+
+def _best_at(quotes: DataFrame, probes: DataFrame, probe_cols: list[str], order: list, bucket_us: int) -> DataFrame:
+    """Best bid and offer over every exchange's latest state at each probe.
+
+    ``probes`` holds the distinct probe positions with ``trade_dt`` and ``symbol``;
+    each is probed once per exchange quoting its symbol-day.
+    """
+    venues = quotes.select(*K).distinct()
+    probe_rows = probes.join(venues, ["trade_dt", "symbol"]).withColumn("_role", F.lit(1))
+    timeline = _exchange_states(quotes).unionByName(probe_rows, allowMissingColumns=True)
+    carried = carry_last(timeline, K, _bucket(bucket_us), order, {"_state": "_venue_state"})
+    return (carried.where(F.col("_role") == 1)
+            .groupBy(*probe_cols)
+            .agg(F.max("_venue_state.bid").alias("nbb_pr"), F.min("_venue_state.ask").alias("nbo_pr")))
+
+
+def trades_with_nbbo(trades: DataFrame, quotes: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+    """Each trade with the best bid and offer across exchanges prevailing at its time.
+
+    Every exchange's latest quote at or before the trade's time counts (its tied
+    quotes at that position together). ``through`` is ``above_offer`` when the
+    trade printed above the best offer, ``below_bid`` when below the best bid,
+    else NULL.
+    """
+    position = ["trade_dt", "symbol", "event_tm"]
+    best = _best_at(quotes, trades.select(*position).distinct(), position,
+                    [F.col("event_tm"), F.col("_role"), F.col("event_seq_nb")], bucket_us)
+    joined = trades.join(best, position, "left")
+    through = (F.when(F.col("trade_pr") > F.col("nbo_pr"), F.lit("above_offer"))
+               .when(F.col("trade_pr") < F.col("nbb_pr"), F.lit("below_bid")))
+    return joined.select("trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb", "trade_pr",
+                         "nbb_pr", "nbo_pr", through.alias("through"))
+
+
+def quote_gap_stats(quotes: DataFrame, long_gap_us: int = 5 * 60_000_000,
+                    bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+    """Per instrument-day: quote count, longest time between consecutive quotes, long gaps.
+
+    Consecutive means next in (event time, sequence number, bid, ask) order, NULL
+    first; repeated quotes are 0 apart. A long gap exceeds ``long_gap_us``, a sign
+    of a frozen feed.
+    """
+    rows = quotes.select(*K, "event_tm", "event_seq_nb", "bid_pr", "ask_pr").withColumn("_tm", F.col("event_tm"))
+    order = [F.col("event_tm"), F.col("event_seq_nb"), F.col("bid_pr"), F.col("ask_pr")]
+    prev = carry_last(rows, K, _bucket(bucket_us), order, {"_tm": "_prev_tm"}, include_current=False)
+    gap = F.unix_micros("event_tm") - F.unix_micros("_prev_tm")
+    return (prev.groupBy(*K)
+            .agg(F.count(F.lit(1)).alias("quote_count"), F.max(gap).alias("max_gap_us"),
+                 F.count_if(gap > long_gap_us).alias("long_gaps")))
+
+
 def nbbo(quotes: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
     """Each quote with the best bid and offer across all exchanges of its symbol-day.
 
@@ -59,22 +118,9 @@ def nbbo(quotes: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
     reduced per position. The work grows with positions times exchanges, never
     with pairs of quotes.
     """
-    symbol_day = ["trade_dt", "symbol"]
-    position = [*symbol_day, "event_tm", "event_seq_nb"]
-    states = (quotes.groupBy(*K, "event_tm", "event_seq_nb")
-              .agg(F.max("bid_pr").alias("_bb"), F.min("ask_pr").alias("_bo"))
-              .select(*K, "event_tm", "event_seq_nb",
-                      F.struct(F.col("_bb").alias("bid"), F.col("_bo").alias("ask")).alias("_state"),
-                      F.lit(0).alias("_role")))
-    positions = quotes.select(*position).distinct()
-    venues = quotes.select(*K).distinct()
-    probes = positions.join(venues, symbol_day).withColumn("_role", F.lit(1))
-    timeline = states.unionByName(probes, allowMissingColumns=True)
-    order = [F.col("event_tm"), F.col("event_seq_nb"), F.col("_role")]
-    carried = carry_last(timeline, K, _bucket(bucket_us), order, {"_state": "_venue_state"})
-    best = (carried.where(F.col("_role") == 1)
-            .groupBy(*position)
-            .agg(F.max("_venue_state.bid").alias("nbb_pr"), F.min("_venue_state.ask").alias("nbo_pr")))
+    position = ["trade_dt", "symbol", "event_tm", "event_seq_nb"]
+    best = _best_at(quotes, quotes.select(*position).distinct(), position,
+                    [F.col("event_tm"), F.col("event_seq_nb"), F.col("_role")], bucket_us)
     q, b = quotes.alias("q"), best.alias("b")
     joined = q.join(b, [F.col(f"q.{c}").eqNullSafe(F.col(f"b.{c}")) for c in position], "left")
     return joined.select(*[F.col(f"q.{c}") for c in ["trade_dt", "symbol", "event_tm", "event_seq_nb",

@@ -83,14 +83,15 @@ def moving_mean(df: DataFrame, keys: Sequence[str], time_col: str, value: str, o
 
 
 def carry_last(df: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[Column],
-               values: dict[str, str], attach: DataFrame | None = None) -> DataFrame:
+               values: dict[str, str], attach: DataFrame | None = None,
+               include_current: bool = True) -> DataFrame:
     """For every row, the last non-null of each source column at or before it within ``keys``.
 
     ``order`` lists the value columns that rank a key's rows, ascending with NULL
     first; ties in all of them must not matter. A row sees the rows ranked before
-    it and itself. ``bucket`` is a non-decreasing function of that ranking (a time
-    bucket) that splits each key's timeline. ``values`` maps each source column
-    to the name of its carried result.
+    it and, with ``include_current``, itself. ``bucket`` is a non-decreasing
+    function of that ranking (a time bucket) that splits each key's timeline.
+    ``values`` maps each source column to the name of its carried result.
 
     ``attach``, a table with at most one row per key, adds its other columns to
     every row of its key. It is joined to the small per-bucket table, so the
@@ -100,7 +101,7 @@ def carry_last(df: DataFrame, keys: Sequence[str], bucket: Column, order: Sequen
     rows = df.withColumn(_BUCKET, bucket)
     part = [*keys, _BUCKET]
     in_bucket = (Window.partitionBy(*part).orderBy(*[o.asc_nulls_first() for o in order])
-                 .rowsBetween(Window.unboundedPreceding, 0))
+                 .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1))
     # Structs compare field by field with NULL first, like the window's order.
     rank = F.struct(*order)
 
@@ -111,8 +112,8 @@ def carry_last(df: DataFrame, keys: Sequence[str], bucket: Column, order: Sequen
     # scan is already hash-partitioned and sorted by (key, bucket), so this
     # aggregate runs in the same stage, and both uses share one shuffle of rows.
     last_in_bucket = scanned.groupBy(*part).agg(*[
-        F.max_by(F.col(f"_tt_own_{i}"), F.when(F.col(f"_tt_own_{i}").isNotNull(), rank)).alias(f"_tt_last_{i}")
-        for i in range(len(values))])
+        F.max_by(F.col(src), F.when(F.col(src).isNotNull(), rank)).alias(f"_tt_last_{i}")
+        for i, src in enumerate(values)])
     # Value inherited from earlier buckets: a prefix scan over that small table.
     earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     inherited = last_in_bucket.select(*part, *[

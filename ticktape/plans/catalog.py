@@ -333,6 +333,16 @@ def nbbo(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote_ops.nbbo(_q(spark, data_dir))
 
 
+def trades_with_nbbo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade with the cross-exchange best bid and offer at its time, flagging trade-throughs."""
+    return quote_ops.trades_with_nbbo(_t(spark, data_dir), _q(spark, data_dir))
+
+
+def quote_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instrument-day, the longest pause between quotes and the number of long pauses."""
+    return quote_ops.quote_gap_stats(_q(spark, data_dir))
+
+
 def quote_mid_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two-sided quote's midpoint and its 30-minute moving average."""
     return quote_ops.quote_mid_moving_avg(_q(spark, data_dir))
