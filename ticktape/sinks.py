@@ -31,20 +31,35 @@ def replace_partitions(df: DataFrame, root: str, column: str, values: Iterable)
 
     Rows of ``df`` outside ``values`` are not written. Other partitions survive.
     A value with no rows gets an empty partition, so stale rows never outlive a
-    rerun. The values are a caller's list of sessions, so the set of written
-    values observed during the write is bounded by it. Returns the values
-    written empty.
+    rerun. Returns the values written empty.
     """
-    values = list(values)
-    rows = df.where(F.col(column).isin(values))
+    empty = replace_partition_keys(df, root, [column], [(v,) for v in values])
+    return [k[0] for k in empty]
+
+
+def replace_partition_keys(df: DataFrame, root: str, columns: list[str], keys: Iterable[tuple],
+                           replace_empty: bool = True) -> list[tuple]:
+    """Replace the partitions ``keys`` (tuples of ``columns`` values) at ``root`` with ``df``'s rows.
+
+    The keys are a caller's list (sessions, or sessions by instrument bucket), so the
+    set of written keys observed during the write is bounded by it. Keys without
+    rows are written as empty partitions unless ``replace_empty`` is off, for
+    callers that know such partitions cannot exist yet.
+    """
+    keys = [tuple(k) for k in keys]
+    if not keys:
+        return []
+    key_text = F.concat_ws("/", *[F.col(c).cast("string") for c in columns])
+    texts = ["/".join(str(v) for v in k) for k in keys]
     seen = Observation("written_partitions")
-    rows = rows.observe(seen, F.collect_set(F.col(column).cast("string")).alias("values"))
+    rows = df.where(key_text.isin(texts)).observe(seen, F.collect_set(key_text).alias("keys"))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(root))
-    written = set(seen.get.get("values") or [])
-    empty = [v for v in values if str(v) not in written]
-    for v in empty:
-        df.drop(column).limit(0).write.mode("overwrite").parquet(partition_path(root, column, v))
+     .partitionBy(*columns).parquet(root))
+    written = set(seen.get.get("keys") or [])
+    empty = [k for k, t in zip(keys, texts) if t not in written]
+    for k in empty if replace_empty else []:
+        path = "/".join([root.rstrip("/"), *[f"{c}={v}" for c, v in zip(columns, k)]])
+        df.drop(*columns).limit(0).write.mode("overwrite").parquet(path)
     return empty
 
 

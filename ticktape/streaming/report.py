@@ -1,11 +1,14 @@
 """The quote/trade report kept current while trades and quotes arrive as streams.
 
 ``start_report_stream`` appends every micro-batch of trades and quotes to the
-date-partitioned stores, then recomputes the report of each session the batch
-touched and of the calendar day after it (whose prior close may have changed),
-replacing only those sessions' report folders. Late trades therefore revise the
-quotes they affect, and once both streams are processed the stored report equals
-the batch report over the stores, whatever the arrival order.
+date-partitioned stores, then recomputes the report only where the batch can have
+changed it. The report is partitioned by session and, inside each session, by a
+hash bucket of the instrument; a batch touches some (session, bucket) pairs, and
+those pairs plus the same buckets of the next calendar day (whose prior close may
+have changed) are recomputed and replaced. A late trade of one instrument thus
+rewrites one bucket of two sessions, not whole sessions. Once both streams are
+processed the stored report equals the batch report over the stores, whatever the
+arrival order.
 
 Each batch is written under a ``batch_id`` sub-folder of its sessions with dynamic
 partition overwrite, so a batch replayed after a failure rewrites its own files
@@ -30,8 +33,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ticktape.functions.timecols import MICROS_PER_DAY, MICROS_PER_MINUTE
-from ticktape.plans.report import report_sessions
+from ticktape.operators.market import quote_trade_report
 from ticktape.schemas import QUOTE_COLUMNS, QUOTE_SCHEMA, TRADE_COLUMNS, TRADE_SCHEMA
+from ticktape.sinks import replace_partition_keys
+from ticktape.sources.stores import read_store
+
+# Instrument hash buckets per session in the streamed report.
+REPORT_BUCKETS = 8
+
+
+def instrument_bucket(buckets: int = REPORT_BUCKETS):
+    """Hash bucket of an instrument (symbol, exchange)."""
+    return F.pmod(F.xxhash64("symbol", "exchange"), F.lit(buckets)).cast("int")
 
 
 def _source(spark: SparkSession, schema, path: str, max_files: int | None) -> DataFrame:
@@ -55,20 +68,49 @@ def _store_batch(rows: DataFrame, root: str, columns: list[str], batch_id: int)
      .partitionBy("trade_dt", "batch_id").parquet(root))
 
 
-def report_batch_writer(spark: SparkSession, trades_root: str, quotes_root: str, report_root: str):
-    """The ``foreachBatch`` function: store the batch, then refresh the sessions it touches."""
+def _in_pairs(pairs: list[tuple], day_shift: int = 0):
+    """Whether a row's (trade_dt + day_shift, bucket) is one of ``pairs``."""
+    by_day: dict = {}
+    for d, b in pairs:
+        by_day.setdefault(d, set()).add(b)
+    cond = F.lit(False)
+    for d, buckets in by_day.items():
+        cond = cond | ((F.date_add("trade_dt", day_shift) == F.lit(d)) & F.col("ibucket").isin(sorted(buckets)))
+    return cond
+
+
+def refresh_report(spark: SparkSession, trades_root: str, quotes_root: str, report_root: str,
+                   pairs: list[tuple], buckets: int = REPORT_BUCKETS) -> None:
+    """Recompute and replace the report of the given (session, instrument bucket) pairs."""
+    days = sorted({d for d, _ in pairs})
+    trade_days = sorted(set(days) | {d - timedelta(days=1) for d in days})
+    quotes = (read_store(spark, quotes_root, QUOTE_SCHEMA, days)
+              .withColumn("ibucket", instrument_bucket(buckets)).where(_in_pairs(pairs)))
+    trades = (read_store(spark, trades_root, TRADE_SCHEMA, trade_days)
+              .withColumn("ibucket", instrument_bucket(buckets))
+              .where(_in_pairs(pairs) | _in_pairs(pairs, day_shift=1)))
+    report = quote_trade_report(quotes, trades).withColumn("ibucket", instrument_bucket(buckets))
+    # The stores only grow, so a pair without quotes now never had report rows:
+    # there is no partition to empty, and only pairs with rows are written.
+    replace_partition_keys(report, report_root, ["trade_dt", "ibucket"], pairs, replace_empty=False)
+
+
+def report_batch_writer(spark: SparkSession, trades_root: str, quotes_root: str, report_root: str,
+                        buckets: int = REPORT_BUCKETS):
+    """The ``foreachBatch`` function: store the batch, then refresh what it can have changed."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             _store_batch(batch.where(F.col("rec_type") == "T"), trades_root, TRADE_COLUMNS, batch_id)
             _store_batch(batch.where(F.col("rec_type") == "Q"), quotes_root, QUOTE_COLUMNS, batch_id)
-            # The sessions of one micro-batch: a handful of dates.
-            touched = {r["trade_dt"] for r in batch.select("trade_dt").distinct().collect()}
+            # At most (sessions in the batch) x (buckets) pairs.
+            touched = {(r["trade_dt"], r["ibucket"]) for r in
+                       batch.select("trade_dt", instrument_bucket(buckets).alias("ibucket")).distinct().collect()}
         finally:
             batch.unpersist()
         if touched:
-            affected = touched | {d + timedelta(days=1) for d in touched}
-            report_sessions(spark, trades_root, quotes_root, report_root, sorted(affected))
+            affected = touched | {(d + timedelta(days=1), b) for d, b in touched}
+            refresh_report(spark, trades_root, quotes_root, report_root, sorted(affected), buckets)
     return apply
 
 
