@@ -26,7 +26,7 @@ from ticktape.schemas import (
     REPORT_COLUMNS,
     TRADE_SCHEMA,
 )
-from ticktape.sinks import write_partitioned
+from ticktape.sinks import replace_partitions, write_partitioned
 from ticktape.sources.stores import read_store, read_table
 from ticktape.workspace import new_run_dir
 
@@ -374,10 +374,14 @@ def instrument_report(spark: SparkSession, data_dir: str, symbol: str = "SYMH",
 
 def quote_trade_report_day(spark: SparkSession, data_dir: str,
                            trade_date: date = LAST_STORED_SESSION) -> DataFrame:
-    """The daily report job: one session's report written to its own folder."""
+    """The daily report job: one session's report written to its own folder.
+
+    Reads only that session's quotes and the session's and previous calendar
+    day's trades, and replaces only that session's report folder.
+    """
     run = _Run(spark, "report-day")
-    _seed_stores(spark, data_dir, run)
-    report.report_sessions(spark, run.trades, run.quotes, run.report, [trade_date])
+    rep = report.report_from_tables(_q(spark, data_dir), _t(spark, data_dir), [trade_date])
+    replace_partitions(rep, run.report, "trade_dt", [trade_date])
     return report.read_report(spark, run.report, [trade_date])
 
 
@@ -395,10 +399,7 @@ def quote_trade_report_prior_session(spark: SparkSession, data_dir: str) -> Data
 def export_report_csv(spark: SparkSession, data_dir: str, trade_date: date = LAST_STORED_SESSION) -> DataFrame:
     """Export one session's report as headerless CSV and return its lines split at commas."""
     run = _Run(spark, "export")
-    trades, quotes = _t(spark, data_dir), _q(spark, data_dir)
-    days = [trade_date, trade_date - timedelta(days=1)]
-    rep = market.quote_trade_report(quotes.where(F.col("trade_dt") == trade_date),
-                                    trades.where(F.col("trade_dt").isin(days)))
+    rep = report.report_from_tables(_q(spark, data_dir), _t(spark, data_dir), [trade_date])
     report.export_report_csv(rep, run.export)
     fields = F.split(F.col("value"), ",", -1)
     return spark.read.text(run.export).select(

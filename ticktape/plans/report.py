@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticktape.operators.market import quote_trade_report
 from ticktape.schemas import QUOTE_SCHEMA, REPORT_SCHEMA, TRADE_SCHEMA
@@ -30,6 +31,18 @@ def report_for_sessions(spark: SparkSession, trades_root: str, quotes_root: str,
     return quote_trade_report(quotes, trades)
 
 
+def report_from_tables(quotes: DataFrame, trades: DataFrame, dates: Iterable[date]) -> DataFrame:
+    """The report of the given sessions from unpartitioned trade and quote tables.
+
+    Only the sessions' quotes and the sessions' and previous calendar days' trades
+    are read: the date filters reach the Parquet scans as pushed filters.
+    """
+    dates = sorted(set(dates))
+    trade_days = sorted(set(dates) | {d - timedelta(days=1) for d in dates})
+    return quote_trade_report(quotes.where(F.col("trade_dt").isin(dates)),
+                              trades.where(F.col("trade_dt").isin(trade_days)))
+
+
 def report_sessions(spark: SparkSession, trades_root: str, quotes_root: str, report_root: str,
                     dates: Iterable[date]) -> None:
     """Compute and store the report of the given sessions, replacing only their folders."""
