@@ -79,9 +79,10 @@ def test_closes(trades):
     assert got[(D2, "SYMB", "NYSE")] == Decimal("50")
 
 
-@pytest.mark.parametrize("bucket_minutes", [30, 60, 24 * 60])
-def test_report(quotes, trades, bucket_minutes):
-    report = quote_trade_report(quotes, trades, bucket_us=bucket_minutes * 60_000_000)
+@pytest.mark.parametrize("bucket_minutes,carry_minutes", [(30, 1), (60, 15), (24 * 60, 24 * 60)])
+def test_report(quotes, trades, bucket_minutes, carry_minutes):
+    report = quote_trade_report(quotes, trades, bucket_us=bucket_minutes * 60_000_000,
+                                carry_bucket_us=carry_minutes * 60_000_000)
     got = {r.event_seq_nb: r for r in report.collect()}
     assert len(got) == len(QUOTES)
     for s, e, _, n, _, _, last, avg, bmv, amv in QUOTES:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ticktape.operators.timeseries import (
     DEFAULT_BUCKET_US,
+    DEFAULT_CARRY_BUCKET_US,
     DEFAULT_WINDOW_US,
     carry_last,
     moving_mean,
@@ -149,28 +150,34 @@ def _carry(timeline: DataFrame, closes: DataFrame | None, bucket_us: int) -> Dat
 
 
 def carried_timeline(quotes: DataFrame, trades: DataFrame, window_us: int = DEFAULT_WINDOW_US,
-                     bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+                     bucket_us: int = DEFAULT_BUCKET_US,
+                     carry_bucket_us: int = DEFAULT_CARRY_BUCKET_US) -> DataFrame:
     """The tagged timeline with the last trade price and average at or before every row."""
-    return _carry(quote_trade_timeline(quotes, trades, window_us, bucket_us), None, bucket_us)
+    return _carry(quote_trade_timeline(quotes, trades, window_us, bucket_us), None, carry_bucket_us)
 
 
 def _as_of_report(quotes: DataFrame, trades: DataFrame, closes: DataFrame | None,
-                  window_us: int, bucket_us: int) -> DataFrame:
-    """Quotes with carried trade values and, when given, the close of their key."""
+                  window_us: int, bucket_us: int, carry_bucket_us: int) -> DataFrame:
+    """Quotes with carried trade values and, when given, the close of their key.
+
+    The moving average needs buckets at least as wide as its window; the carry over
+    the much larger quote timeline uses its own, finer buckets.
+    """
     timeline = quote_trade_timeline(quotes, trades, window_us, bucket_us)
-    return _carry(timeline, closes, bucket_us).where(F.col("rec_type") == "Q")
+    return _carry(timeline, closes, carry_bucket_us).where(F.col("rec_type") == "Q")
 
 
 def quotes_with_last_trade(quotes: DataFrame, trades: DataFrame,
                            window_us: int = DEFAULT_WINDOW_US,
-                           bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+                           bucket_us: int = DEFAULT_BUCKET_US,
+                           carry_bucket_us: int = DEFAULT_CARRY_BUCKET_US) -> DataFrame:
     """Each quote with the last trade price and moving average at or before it.
 
     Only trades of the quote's instrument-day count, however old. The two values
     skip NULLs separately, so after a trade without a price they can come from
     different trades. Both are NULL before the session's first trade.
     """
-    out = _as_of_report(quotes, trades, None, window_us, bucket_us)
+    out = _as_of_report(quotes, trades, None, window_us, bucket_us, carry_bucket_us)
     return out.select("trade_dt", "symbol", "event_tm", "event_seq_nb", "exchange",
                       "bid_pr", "bid_size", "ask_pr", "ask_size", "last_trade_pr", "last_mov_avg_pr")
 
@@ -195,7 +202,8 @@ def quote_price_movement(quotes: DataFrame, closes: DataFrame) -> DataFrame:
 
 def quote_trade_report(quotes: DataFrame, trades: DataFrame, closes: DataFrame | None = None,
                        window_us: int = DEFAULT_WINDOW_US,
-                       bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+                       bucket_us: int = DEFAULT_BUCKET_US,
+                       carry_bucket_us: int = DEFAULT_CARRY_BUCKET_US) -> DataFrame:
     """The quote/trade report: 13 columns, one row per quote.
 
     ``closes`` are the prices each quote moves against, keyed by the quote's
@@ -204,7 +212,7 @@ def quote_trade_report(quotes: DataFrame, trades: DataFrame, closes: DataFrame |
     """
     if closes is None:
         closes = prior_close(trades)
-    out = _as_of_report(quotes, trades, closes.select(*K, "close_pr"), window_us, bucket_us)
+    out = _as_of_report(quotes, trades, closes.select(*K, "close_pr"), window_us, bucket_us, carry_bucket_us)
     return out.select(
         *[c for c in REPORT_COLUMNS if c not in ("bid_pr_mv", "ask_pr_mv")],
         price_movement(F.col("bid_pr"), F.col("close_pr")).alias("bid_pr_mv"),

@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticktape.operators.timeseries import DEFAULT_BUCKET_US, DEFAULT_WINDOW_US, carry_last, moving_sum_count
+from ticktape.operators.timeseries import (
+    DEFAULT_BUCKET_US,
+    DEFAULT_CARRY_BUCKET_US,
+    DEFAULT_WINDOW_US,
+    carry_last,
+    moving_sum_count,
+)
 from ticktape.schemas import INSTRUMENT_DAY
 
 K = INSTRUMENT_DAY
@@ -21,7 +27,7 @@ def _bucket(bucket_us: int):
 
 
 def trades_with_prevailing_quote(trades: DataFrame, quotes: DataFrame,
-                                 bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+                                 bucket_us: int = DEFAULT_CARRY_BUCKET_US) -> DataFrame:
     """Each trade with the last quote of its instrument-day at or before its time.
 
     Quotes rank by event time, sequence number, bid and ask (NULL first), and sort
@@ -69,7 +75,7 @@ def _best_at(quotes: DataFrame, probes: DataFrame, probe_cols: list[str], order:
             .agg(F.max("_venue_state.bid").alias("nbb_pr"), F.min("_venue_state.ask").alias("nbo_pr")))
 
 
-def trades_with_nbbo(trades: DataFrame, quotes: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+def trades_with_nbbo(trades: DataFrame, quotes: DataFrame, bucket_us: int = DEFAULT_CARRY_BUCKET_US) -> DataFrame:
     """Each trade with the best bid and offer across exchanges prevailing at its time.
 
     Every exchange's latest quote at or before the trade's time counts (its tied
@@ -88,7 +94,7 @@ def trades_with_nbbo(trades: DataFrame, quotes: DataFrame, bucket_us: int = DEFA
 
 
 def quote_gap_stats(quotes: DataFrame, long_gap_us: int = 5 * 60_000_000,
-                    bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+                    bucket_us: int = DEFAULT_CARRY_BUCKET_US) -> DataFrame:
     """Per instrument-day: quote count, longest time between consecutive quotes, long gaps.
 
     Consecutive means next in (event time, sequence number, bid, ask) order, NULL
@@ -104,7 +110,7 @@ def quote_gap_stats(quotes: DataFrame, long_gap_us: int = 5 * 60_000_000,
                  F.count_if(gap > long_gap_us).alias("long_gaps")))
 
 
-def nbbo(quotes: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+def nbbo(quotes: DataFrame, bucket_us: int = DEFAULT_CARRY_BUCKET_US) -> DataFrame:
     """Each quote with the best bid and offer across all exchanges of its symbol-day.
 
     A position is (event_tm, event_seq_nb), NULL sequence first. Each exchange's

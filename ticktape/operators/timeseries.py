@@ -26,8 +26,11 @@ from pyspark.sql import functions as F
 
 from ticktape.functions.timecols import MICROS_PER_MINUTE
 
+# The report's trailing window, the time buckets of trailing sums (at least the
+# window), and the finer buckets of as-of carries, which have no such bound.
 DEFAULT_WINDOW_US = 30 * MICROS_PER_MINUTE
 DEFAULT_BUCKET_US = 60 * MICROS_PER_MINUTE
+DEFAULT_CARRY_BUCKET_US = 15 * MICROS_PER_MINUTE
 
 _US = "_tt_us"
 _BUCKET = "_tt_bucket"
