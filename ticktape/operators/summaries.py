@@ -16,8 +16,9 @@ from ticktape.schemas import INSTRUMENT_DAY
 
 K = INSTRUMENT_DAY
 
-# Rank error of the quantile sketches: 1/10000 of a group's rows, far inside 1%.
-QUANTILE_ACCURACY = 10_000
+# Rank error of the quantile sketches: at most 1/1000 of a group's rows, ten times
+# inside the 1% asked for, while each group's sketch stays small in memory.
+QUANTILE_ACCURACY = 1_000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 
