@@ -1,4 +1,4 @@
-"""Each job with reference SQL must return exactly the rows DuckDB computes from the same tables.
+"""Each job with DuckDB SQL beside it must return exactly the rows DuckDB computes from the same tables.
 
 The SQL states each result independently (DuckDB's own as-of joins, JSON and list
 functions), on the regular test data and on the small odd data set with NULLs,
@@ -12,10 +12,10 @@ import pytest
 
 from tests.compare import diff, rows_of_pandas, rows_of_spark
 from ticktape.plans import catalog
-from ticktape.plans.reference_sql import reference_sql
+from ticktape.plans.duckdb_sql import duckdb_sql
 
 TABLES = ["feed_csv", "feed_json", "trades", "quotes", "job_tracker"]
-SQL = reference_sql()
+SQL = duckdb_sql()
 
 
 def duckdb_rows(data_dir: str, sql: str):
@@ -28,7 +28,7 @@ def duckdb_rows(data_dir: str, sql: str):
 
 @pytest.mark.parametrize("name", sorted(SQL))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_duckdb_sql(spark, name, folder):
     import os
 
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)

@@ -23,7 +23,7 @@ SAME_RESULT = {
 }
 
 
-def reference_sql() -> dict[str, str]:
+def duckdb_sql() -> dict[str, str]:
     """Job name to DuckDB SQL, for every ``.sql`` file beside the catalog."""
     sql = {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
     sql.update({name: sql[same] for name, same in SAME_RESULT.items() if same in sql})
