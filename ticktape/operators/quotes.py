@@ -21,6 +21,9 @@ from ticktape.schemas import INSTRUMENT_DAY
 
 K = INSTRUMENT_DAY
 
+# Salts of the join that pairs quoted positions with the exchanges of their symbol-day.
+JOIN_SALTS = 32
+
 
 def _bucket(bucket_us: int):
     return F.floor(F.unix_micros("event_tm") / F.lit(bucket_us)).cast("bigint")
@@ -66,8 +69,13 @@ def _best_at(quotes: DataFrame, probes: DataFrame, probe_cols: list[str], order:
     ``probes`` holds the distinct probe positions with ``trade_dt`` and ``symbol``;
     each is probed once per exchange quoting its symbol-day.
     """
-    venues = quotes.select(*K).distinct()
-    probe_rows = probes.join(venues, ["trade_dt", "symbol"]).withColumn("_role", F.lit(1))
+    # The join key (day, symbol) can be hot, so positions are spread over salts and
+    # the few venues of each symbol-day are repeated once per salt.
+    venues = (quotes.select(*K).distinct()
+              .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1)))))
+    salted = probes.withColumn("_salt", F.pmod(F.xxhash64(*probe_cols), F.lit(JOIN_SALTS)).cast("int"))
+    probe_rows = (salted.join(venues, ["trade_dt", "symbol", "_salt"]).drop("_salt")
+                  .withColumn("_role", F.lit(1)))
     timeline = _exchange_states(quotes).unionByName(probe_rows, allowMissingColumns=True)
     carried = carry_last(timeline, K, _bucket(bucket_us), order, {"_state": "_venue_state"})
     return (carried.where(F.col("_role") == 1)
