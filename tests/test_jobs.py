@@ -95,3 +95,26 @@ def test_export_round_trip(spark, small_dir):
                    r.last_mov_avg_pr) for r in report.collect())
     assert [g[:3] for g in got] == [w[:3] for w in want]
     assert all((g[3] == "" and w[3] is None) or float(g[3]) == w[3] for g, w in zip(got, want))
+
+
+def test_nightly_rerun_gives_same_outputs(spark, small_dir):
+    from ticktape.plans.nightly import nightly_run
+    from ticktape.plans.report import read_report
+    from ticktape.schemas import JOB_TRACKER_SCHEMA, QUOTE_SCHEMA
+
+    run = catalog._Run(spark, "nightly-rerun")
+    catalog._seed_stores(spark, small_dir, run)
+    csv_lines, json_lines = read_table(spark, small_dir, "feed_csv"), read_table(spark, small_dir, "feed_json")
+
+    def snapshot():
+        return (sorted(read_store(spark, run.trades, TRADE_SCHEMA).collect()),
+                sorted(read_store(spark, run.quotes, QUOTE_SCHEMA).collect()),
+                sorted(read_report(spark, run.report).collect()))
+
+    nightly_run(spark, csv_lines, json_lines, D29, "Data_Ingestion0000120260529", run)
+    first = snapshot()
+    nightly_run(spark, csv_lines, json_lines, D29, "Data_Ingestion0000120260529", run)
+    assert snapshot() == first
+    statuses = [r.job_status for r in spark.read.schema(JOB_TRACKER_SCHEMA).parquet(run.status).collect()]
+    assert statuses == ["Successful EOD Load.", "Successful EOD Load."]
+    assert spark.read.schema(LOAD_AUDIT_SCHEMA).parquet(run.audit).count() == 2

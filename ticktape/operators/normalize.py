@@ -6,10 +6,12 @@ row path:
 * CSV lines are split at every comma (no quoting, trimming or header handling).
   Field 2 must be exactly ``Q`` with at least 11 fields, or exactly ``T`` with at
   least 8. Extra fields are ignored, so a CSV trade never carries a size.
-* JSON lines are decoded once into a ``map<string,string>``: key presence tells a
-  missing key from a JSON ``null``, string values arrive decoded and numbers as
-  text of the same value. The line must be a JSON object whose ``event_type`` is
-  exactly ``Q`` or ``T`` and which holds every key of its kind.
+* JSON lines are decoded into a struct of the known keys, each read as text:
+  string values arrive decoded, numbers as text of the same value, and a key given
+  twice keeps its last value. A second decoding into a map tells a missing key
+  from a JSON ``null``. Text that is not strict JSON decodes to no values. The
+  line must be a JSON object whose ``event_type`` is exactly ``Q`` or ``T`` and
+  which holds every key of its kind.
 
 Every other line becomes a bad record: ``partition = 'B'`` and 14 NULLs.
 The input columns are kept, so callers can quarantine the text of bad lines.
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ticktape.schemas import COMMON_EVENT_COLUMNS
 
@@ -32,6 +35,9 @@ JSON_TRADE_KEYS = [
     "price", "execution_id", "size",
 ]
 
+# Every key either kind reads, each decoded as text.
+_JSON_SCHEMA = StructType([StructField(k, StringType()) for k in dict.fromkeys(JSON_QUOTE_KEYS + JSON_TRADE_KEYS)])
+
 # Placeholders written into columns a record kind does not have.
 CSV_UNUSED = "-"
 CSV_NO_EXECUTION = "NA"
@@ -88,21 +94,30 @@ def csv_event_columns(value: Column | str = "value") -> list[Column]:
     return _event(ok, kind, values)
 
 
-def json_event_columns(value: Column | str = "value") -> list[Column]:
-    """Event columns of a JSON feed line held in ``value``."""
+def _json_decoded(value: Column | str) -> list[Column]:
+    """The decoded known keys of a JSON line, and whether it holds every key of each kind."""
     line = F.col(value) if isinstance(value, str) else value
-    doc = F.from_json(line, "map<string,string>", {"allowSingleQuotes": "false"})
-    doc = F.when(line.rlike(_JSON_OBJECT_SHAPE), doc)
-    kind = doc.getItem("event_type")
+    doc = F.when(line.rlike(_JSON_OBJECT_SHAPE),
+                 F.from_json(line, _JSON_SCHEMA, {"allowSingleQuotes": "false"}))
+    present = F.from_json(line, "map<string,string>", {"allowSingleQuotes": "false"})
 
     def has_all(keys: list[str]) -> Column:
         cond = F.lit(True)
         for k in keys:
-            cond = cond & F.map_contains_key(doc, k)
-        return cond
+            cond = cond & F.map_contains_key(present, k)
+        return F.coalesce(cond, F.lit(False))
+
+    return [doc.alias("_doc"), has_all(JSON_QUOTE_KEYS).alias("_quote_keys"),
+            has_all(JSON_TRADE_KEYS).alias("_trade_keys")]
+
 
-    is_q = (kind == F.lit("Q")) & has_all(JSON_QUOTE_KEYS)
-    is_t = (kind == F.lit("T")) & has_all(JSON_TRADE_KEYS)
+def json_event_columns(doc: str = "_doc", quote_keys: str = "_quote_keys",
+                       trade_keys: str = "_trade_keys") -> list[Column]:
+    """Event columns of a JSON feed line from its decoded columns (see ``_json_decoded``)."""
+    d = F.col(doc)
+    kind = d.getField("event_type")
+    is_q = (kind == F.lit("Q")) & F.col(quote_keys)
+    is_t = (kind == F.lit("T")) & F.col(trade_keys)
     ok = F.coalesce(is_q | is_t, F.lit(False))
 
     def quote_or_trade(q: Column, t: Column) -> Column:
@@ -110,19 +125,19 @@ def json_event_columns(value: Column | str = "value") -> list[Column]:
 
     unused = F.lit(JSON_UNUSED)
     values = {
-        "trade_dt": doc.getItem("trade_dt"),
-        "symbol": doc.getItem("symbol"),
-        "exchange": doc.getItem("exchange"),
-        "event_tm": doc.getItem("event_tm"),
-        "event_seq_nb": doc.getItem("event_seq_nb"),
-        "arrival_tm": doc.getItem("file_tm"),
-        "trade_pr": quote_or_trade(unused, doc.getItem("price")),
-        "bid_pr": quote_or_trade(doc.getItem("bid_pr"), unused),
-        "bid_size": quote_or_trade(doc.getItem("bid_size"), unused),
-        "ask_pr": quote_or_trade(doc.getItem("ask_pr"), unused),
-        "ask_size": quote_or_trade(doc.getItem("ask_size"), unused),
-        "execution_id": quote_or_trade(unused, doc.getItem("execution_id")),
-        "trade_size": quote_or_trade(unused, doc.getItem("size")),
+        "trade_dt": d.getField("trade_dt"),
+        "symbol": d.getField("symbol"),
+        "exchange": d.getField("exchange"),
+        "event_tm": d.getField("event_tm"),
+        "event_seq_nb": d.getField("event_seq_nb"),
+        "arrival_tm": d.getField("file_tm"),
+        "trade_pr": quote_or_trade(unused, d.getField("price")),
+        "bid_pr": quote_or_trade(d.getField("bid_pr"), unused),
+        "bid_size": quote_or_trade(d.getField("bid_size"), unused),
+        "ask_pr": quote_or_trade(d.getField("ask_pr"), unused),
+        "ask_size": quote_or_trade(d.getField("ask_size"), unused),
+        "execution_id": quote_or_trade(unused, d.getField("execution_id")),
+        "trade_size": quote_or_trade(unused, d.getField("size")),
     }
     return _event(ok, kind, values)
 
@@ -135,8 +150,8 @@ def classify_csv(lines: DataFrame, value: str = "value") -> DataFrame:
 
 def classify_json(lines: DataFrame, value: str = "value") -> DataFrame:
     """``lines`` with the 15 event columns of each JSON line appended."""
-    return lines.select(*[F.col(c) for c in lines.columns if c not in COMMON_EVENT_COLUMNS],
-                        *json_event_columns(value))
+    keep = [c for c in lines.columns if c not in COMMON_EVENT_COLUMNS]
+    return lines.select(*keep, *_json_decoded(value)).select(*keep, *json_event_columns())
 
 
 def normalize_csv(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -145,8 +160,12 @@ def normalize_csv(lines: DataFrame, value: str = "value") -> DataFrame:
 
 
 def normalize_json(lines: DataFrame, value: str = "value") -> DataFrame:
-    """One common event per JSON line, in storage column order."""
-    return lines.select(*json_event_columns(value))
+    """One common event per JSON line, in storage column order.
+
+    The line is decoded in a projection of its own, so every event column reads
+    the decoded struct instead of decoding the line again.
+    """
+    return lines.select(*_json_decoded(value)).select(*json_event_columns())
 
 
 def normalize_feeds(csv_lines: DataFrame | None, json_lines: DataFrame | None,
