@@ -14,7 +14,9 @@ row path:
   which holds every key of its kind.
 
 Every other line becomes a bad record: ``partition = 'B'`` and 14 NULLs.
-The input columns are kept, so callers can quarantine the text of bad lines.
+Each line is split or decoded once, in a projection of its own, and every event
+column reads that result. The classify functions keep the input columns, so
+callers can quarantine the text of bad lines.
 """
 
 from __future__ import annotations
@@ -62,10 +64,15 @@ def _event(ok: Column, kind: Column, values: dict[str, Column]) -> list[Column]:
     return cols
 
 
-def csv_event_columns(value: Column | str = "value") -> list[Column]:
-    """Event columns of a CSV feed line held in ``value``."""
+def _csv_fields(value: Column | str) -> Column:
+    """The fields of a CSV line: split at every comma, empty fields kept."""
     line = F.col(value) if isinstance(value, str) else value
-    f = F.split(line, ",", -1)
+    return F.split(line, ",", -1).alias("_fields")
+
+
+def csv_event_columns(fields: str = "_fields") -> list[Column]:
+    """Event columns of a CSV feed line from its split ``fields`` (see ``_csv_fields``)."""
+    f = F.col(fields)
     kind = F.get(f, 2)
     n = F.size(f)
     is_q = (kind == F.lit("Q")) & (n >= 11)
@@ -144,8 +151,8 @@ def json_event_columns(doc: str = "_doc", quote_keys: str = "_quote_keys",
 
 def classify_csv(lines: DataFrame, value: str = "value") -> DataFrame:
     """``lines`` with the 15 event columns of each CSV line appended."""
-    return lines.select(*[F.col(c) for c in lines.columns if c not in COMMON_EVENT_COLUMNS],
-                        *csv_event_columns(value))
+    keep = [c for c in lines.columns if c not in COMMON_EVENT_COLUMNS]
+    return lines.select(*keep, _csv_fields(value)).select(*keep, *csv_event_columns())
 
 
 def classify_json(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -156,7 +163,7 @@ def classify_json(lines: DataFrame, value: str = "value") -> DataFrame:
 
 def normalize_csv(lines: DataFrame, value: str = "value") -> DataFrame:
     """One common event per CSV line, in storage column order."""
-    return lines.select(*csv_event_columns(value))
+    return lines.select(_csv_fields(value)).select(*csv_event_columns())
 
 
 def normalize_json(lines: DataFrame, value: str = "value") -> DataFrame:
