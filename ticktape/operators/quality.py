@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticktape.functions.timecols import utc_date
@@ -28,14 +28,15 @@ def latest_trade_versions(trades: DataFrame) -> DataFrame:
     Rows sharing (trade_dt, exchange, event_seq_nb) keep only those with the
     greatest arrival time (NULL counts as earliest, so an all-NULL group keeps all),
     and exact copies collapse to one. Rows without a sequence number pass through
-    unchanged. The latest arrival per key is a partial aggregate joined back, so
-    a sequence number repeated on many rows never lands whole in one window task.
+    unchanged. Copies are collapsed first, a partial aggregation that absorbs any
+    number of repeats map-side, so the window over a sequence number only sees its
+    distinct versions.
     """
-    keyed = trades.where(F.col("event_seq_nb").isNotNull())
-    latest = keyed.groupBy(*_SEQ_KEY).agg(F.max("arrival_tm").alias("_latest"))
-    kept = (keyed.join(latest, _SEQ_KEY)
+    versions = trades.where(F.col("event_seq_nb").isNotNull()).select(*TRADE_COLUMNS).distinct()
+    latest = F.max("arrival_tm").over(Window.partitionBy(*_SEQ_KEY))
+    kept = (versions.withColumn("_latest", latest)
             .where(F.col("_latest").isNull() | (F.col("arrival_tm") == F.col("_latest")))
-            .select(*TRADE_COLUMNS).distinct())
+            .select(*TRADE_COLUMNS))
     return kept.unionByName(trades.where(F.col("event_seq_nb").isNull()).select(*TRADE_COLUMNS))
 
 
