@@ -63,7 +63,8 @@ def _exchange_states(quotes: DataFrame) -> DataFrame:
                     F.lit(0).alias("_role")))
 
 
-def _best_at(quotes: DataFrame, probes: DataFrame, probe_cols: list[str], order: list, bucket_us: int) -> DataFrame:
+def _best_at(quotes: DataFrame, probes: DataFrame, probe_cols: list[str], order: list, bucket_us: int,
+             states: DataFrame | None = None) -> DataFrame:
     """Best bid and offer over every exchange's latest state at each probe.
 
     ``probes`` holds the distinct probe positions with ``trade_dt`` and ``symbol``;
@@ -71,12 +72,13 @@ def _best_at(quotes: DataFrame, probes: DataFrame, probe_cols: list[str], order:
     """
     # The join key (day, symbol) can be hot, so positions are spread over salts and
     # the few venues of each symbol-day are repeated once per salt.
-    venues = (quotes.select(*K).distinct()
+    states = _exchange_states(quotes) if states is None else states
+    venues = (states.select(*K).distinct()
               .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1)))))
     salted = probes.withColumn("_salt", F.pmod(F.xxhash64(*probe_cols), F.lit(JOIN_SALTS)).cast("int"))
     probe_rows = (salted.join(venues, ["trade_dt", "symbol", "_salt"]).drop("_salt")
                   .withColumn("_role", F.lit(1)))
-    timeline = _exchange_states(quotes).unionByName(probe_rows, allowMissingColumns=True)
+    timeline = states.unionByName(probe_rows, allowMissingColumns=True)
     carried = carry_last(timeline, K, _bucket(bucket_us), order, {"_state": "_venue_state"})
     return (carried.where(F.col("_role") == 1)
             .groupBy(*probe_cols)
@@ -133,8 +135,9 @@ def nbbo(quotes: DataFrame, bucket_us: int = DEFAULT_CARRY_BUCKET_US) -> DataFra
     with pairs of quotes.
     """
     position = ["trade_dt", "symbol", "event_tm", "event_seq_nb"]
-    best = _best_at(quotes, quotes.select(*position).distinct(), position,
-                    [F.col("event_tm"), F.col("event_seq_nb"), F.col("_role")], bucket_us)
+    states = _exchange_states(quotes)
+    best = _best_at(quotes, states.select(*position).distinct(), position,
+                    [F.col("event_tm"), F.col("event_seq_nb"), F.col("_role")], bucket_us, states)
     q, b = quotes.alias("q"), best.alias("b")
     joined = q.join(b, [F.col(f"q.{c}").eqNullSafe(F.col(f"b.{c}")) for c in position], "left")
     return joined.select(*[F.col(f"q.{c}") for c in ["trade_dt", "symbol", "event_tm", "event_seq_nb",
