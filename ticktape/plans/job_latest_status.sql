@@ -1,6 +1,6 @@
 -- Latest outcome of each job and run date in the insert-only status table.
 WITH runs AS (
-  SELECT left(job_id, length(job_id) - 13) AS job_name,
+  SELECT CASE WHEN length(job_id) >= 13 THEN left(job_id, length(job_id) - 13) ELSE '' END AS job_name,
          CAST(try_strptime(right(job_id, 8), '%Y%m%d') AS DATE) AS run_date,
          job_status, update_time
   FROM job_tracker
