@@ -59,28 +59,36 @@ def _exchange_states(quotes: DataFrame) -> DataFrame:
     return (quotes.groupBy(*K, "event_tm", "event_seq_nb")
             .agg(F.max("bid_pr").alias("_bb"), F.min("ask_pr").alias("_bo"))
             .select(*K, "event_tm", "event_seq_nb",
-                    F.struct(F.col("_bb").alias("bid"), F.col("_bo").alias("ask")).alias("_state"),
+                    F.struct(F.col("_bb").alias("bid"), F.col("_bo").alias("ask"),
+                             F.col("event_tm").alias("tm")).alias("_state"),
                     F.lit(0).alias("_role")))
 
 
-def _best_at(quotes: DataFrame, probes: DataFrame, probe_cols: list[str], order: list, bucket_us: int,
-             states: DataFrame | None = None) -> DataFrame:
-    """Best bid and offer over every exchange's latest state at each probe.
+def _venue_states_at(quotes: DataFrame, probes: DataFrame, order: list, bucket_us: int,
+                     states: DataFrame | None = None) -> DataFrame:
+    """Every exchange's latest state at each probe: one row per probe and exchange.
 
-    ``probes`` holds the distinct probe positions with ``trade_dt`` and ``symbol``;
-    each is probed once per exchange quoting its symbol-day.
+    ``probes`` holds distinct probe positions with ``trade_dt`` and ``symbol``;
+    each is probed once per exchange quoting its symbol-day. The result keeps the
+    probe's columns and adds ``_venue_state`` (NULL before the exchange's first quote).
     """
+    states = _exchange_states(quotes) if states is None else states
     # The join key (day, symbol) can be hot, so positions are spread over salts and
     # the few venues of each symbol-day are repeated once per salt.
-    states = _exchange_states(quotes) if states is None else states
     venues = (states.select(*K).distinct()
               .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1)))))
-    salted = probes.withColumn("_salt", F.pmod(F.xxhash64(*probe_cols), F.lit(JOIN_SALTS)).cast("int"))
+    salted = probes.withColumn("_salt", F.pmod(F.xxhash64(*probes.columns), F.lit(JOIN_SALTS)).cast("int"))
     probe_rows = (salted.join(venues, ["trade_dt", "symbol", "_salt"]).drop("_salt")
                   .withColumn("_role", F.lit(1)))
     timeline = states.unionByName(probe_rows, allowMissingColumns=True)
     carried = carry_last(timeline, K, _bucket(bucket_us), order, {"_state": "_venue_state"})
-    return (carried.where(F.col("_role") == 1)
+    return carried.where(F.col("_role") == 1)
+
+
+def _best_at(quotes: DataFrame, probes: DataFrame, probe_cols: list[str], order: list, bucket_us: int,
+             states: DataFrame | None = None) -> DataFrame:
+    """Best bid and offer over every exchange's latest state at each probe."""
+    return (_venue_states_at(quotes, probes, order, bucket_us, states)
             .groupBy(*probe_cols)
             .agg(F.max("_venue_state.bid").alias("nbb_pr"), F.min("_venue_state.ask").alias("nbo_pr")))
 
@@ -120,6 +128,27 @@ def quote_gap_stats(quotes: DataFrame, long_gap_us: int = 5 * 60_000_000,
                  F.count_if(gap > long_gap_us).alias("long_gaps")))
 
 
+def quote_venue_staleness(quotes: DataFrame, bucket_us: int = DEFAULT_CARRY_BUCKET_US) -> DataFrame:
+    """Each quote with how many exchanges have quoted its symbol-day so far, and the oldest of them.
+
+    At the quote's position (event time, sequence number, NULL first), every
+    exchange of the symbol-day that has quoted by then has a latest update;
+    ``venues`` counts them and ``max_stale_us`` is the quote's time minus the
+    oldest of those updates, so a large value flags a venue whose prices are stale.
+    """
+    position = ["trade_dt", "symbol", "event_tm", "event_seq_nb"]
+    states = _exchange_states(quotes)
+    at = _venue_states_at(quotes, states.select(*position).distinct(),
+                          [F.col("event_tm"), F.col("event_seq_nb"), F.col("_role")], bucket_us, states)
+    stale = F.unix_micros("event_tm") - F.unix_micros("_venue_state.tm")
+    summary = (at.groupBy(*position)
+               .agg(F.count("_venue_state").alias("venues"), F.max(stale).alias("max_stale_us")))
+    q, b = quotes.alias("q"), summary.alias("b")
+    joined = q.join(b, [F.col(f"q.{c}").eqNullSafe(F.col(f"b.{c}")) for c in position], "left")
+    return joined.select(*[F.col(f"q.{c}") for c in ["trade_dt", "symbol", "event_tm", "event_seq_nb", "exchange"]],
+                         "venues", "max_stale_us")
+
+
 def nbbo(quotes: DataFrame, bucket_us: int = DEFAULT_CARRY_BUCKET_US) -> DataFrame:
     """Each quote with the best bid and offer across all exchanges of its symbol-day.
 
