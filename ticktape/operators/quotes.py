@@ -111,6 +111,23 @@ def trades_with_nbbo(trades: DataFrame, quotes: DataFrame, bucket_us: int = DEFA
                          "nbb_pr", "nbo_pr", through.alias("through"))
 
 
+def trade_throughs_daily(trades: DataFrame, quotes: DataFrame,
+                         bucket_us: int = DEFAULT_CARRY_BUCKET_US) -> DataFrame:
+    """Per instrument-day: trades, those printed outside the best bid and offer, and their share.
+
+    Only trades with a price and a best bid or offer at their time can be judged;
+    ``judged`` counts them and ``share`` is ``throughs / judged`` (NULL when none).
+    """
+    flagged = trades_with_nbbo(trades, quotes, bucket_us)
+    judged = F.col("trade_pr").isNotNull() & (F.col("nbb_pr").isNotNull() | F.col("nbo_pr").isNotNull())
+    counts = flagged.groupBy(*K).agg(
+        F.count(F.lit(1)).alias("trades"),
+        F.count_if(judged).alias("judged"),
+        F.count_if(F.col("through").isNotNull()).alias("throughs"))
+    return counts.select(*K, "trades", "judged", "throughs",
+                         F.when(F.col("judged") > 0, F.col("throughs") / F.col("judged")).alias("share"))
+
+
 def quote_gap_stats(quotes: DataFrame, long_gap_us: int = 5 * 60_000_000,
                     bucket_us: int = DEFAULT_CARRY_BUCKET_US) -> DataFrame:
     """Per instrument-day: quote count, longest time between consecutive quotes, long gaps.

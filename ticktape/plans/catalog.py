@@ -338,6 +338,11 @@ def trades_with_nbbo(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote_ops.trades_with_nbbo(_t(spark, data_dir), _q(spark, data_dir))
 
 
+def trade_throughs_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instrument-day, how many trades printed outside the best bid and offer."""
+    return quote_ops.trade_throughs_daily(_t(spark, data_dir), _q(spark, data_dir))
+
+
 def quote_venue_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quote with the number of exchanges quoting its symbol so far and the stalest of them."""
     return quote_ops.quote_venue_staleness(_q(spark, data_dir))
