@@ -32,6 +32,10 @@ def tables(spark, small_dir):
     lambda t, q: quote_ops.quote_mid_moving_avg(q),
     lambda t, q: summaries.ohlc_bars(t),
     lambda t, q: quality.latest_trade_versions(t),
+    lambda t, q: quote_ops.trades_with_nbbo(t, q),
+    lambda t, q: quote_ops.trade_throughs_daily(t, q),
+    lambda t, q: quote_ops.quote_venue_staleness(q),
+    lambda t, q: quote_ops.quote_gap_stats(q),
 ])
 def test_no_python_and_no_pair_joins(tables, build):
     plan = _plan(build(*tables))
@@ -39,6 +43,12 @@ def test_no_python_and_no_pair_joins(tables, build):
         assert op not in plan
 
 
+def test_venue_join_is_salted(tables):
+    t, q = tables
+    plan = _plan(quote_ops.nbbo(q))
+    assert "_salt" in plan
+
+
 def test_window_partitions_include_time_bucket(tables):
     t, q = tables
     plan = _plan(market.quote_trade_report(q, t))
