@@ -182,7 +182,10 @@ def nbbo(quotes: DataFrame, bucket_us: int = DEFAULT_CARRY_BUCKET_US) -> DataFra
     """
     position = ["trade_dt", "symbol", "event_tm", "event_seq_nb"]
     states = _exchange_states(quotes)
-    best = _best_at(quotes, states.select(*position).distinct(), position,
+    # Each exchange state marks a quoted position; a position quoted on several
+    # exchanges is probed once per state, and the per-position aggregate below
+    # absorbs the repeats, which saves a distinct over all positions.
+    best = _best_at(quotes, states.select(*position), position,
                     [F.col("event_tm"), F.col("event_seq_nb"), F.col("_role")], bucket_us, states)
     q, b = quotes.alias("q"), best.alias("b")
     joined = q.join(b, [F.col(f"q.{c}").eqNullSafe(F.col(f"b.{c}")) for c in position], "left")
