@@ -14,7 +14,8 @@ bucket needs from earlier buckets explicitly:
 * ``carry_last`` finds, for every row, the last non-null value of some columns at
   or before it (an as-of lookup). Each bucket is scanned on its own, and the value
   a bucket inherits comes from a small table with one row per (key, bucket): a
-  parallel prefix scan. Rows, not pairs of rows, flow through every step.
+  parallel prefix scan. Rows, not pairs of rows, flow through every step, and the
+  full rows are shuffled once.
 """
 
 from __future__ import annotations
@@ -111,17 +112,28 @@ def carry_last(df: DataFrame, keys: Sequence[str], bucket: Column, order: Sequen
     scanned = rows.select("*", *[
         F.last(F.col(src), ignorenulls=True).over(in_bucket).alias(f"_tt_own_{i}")
         for i, src in enumerate(values)])
-    # Last value of each column inside each bucket, read off the scan itself: the
-    # scan is already hash-partitioned and sorted by (key, bucket), so this
-    # aggregate runs in the same stage, and both uses share one shuffle of rows.
-    last_in_bucket = scanned.groupBy(*part).agg(*[
+
+    # The small per-bucket table: each bucket's last value of every column, read
+    # from the rows that carry one, and every bucket that holds rows at all. Both
+    # come from the input, not from the scan above: rows that carry no value
+    # (constant NULLs) drop out of the first at planning time, and the second is a
+    # partial aggregate of a few columns, so the full rows are shuffled only once.
+    carries = F.lit(False)
+    for src in values:
+        carries = carries | F.col(src).isNotNull()
+    last_in_bucket = rows.where(carries).groupBy(*part).agg(*[
         F.max_by(F.col(src), F.when(F.col(src).isNotNull(), rank)).alias(f"_tt_last_{i}")
-        for i, src in enumerate(values)])
-    # Value inherited from earlier buckets: a prefix scan over that small table.
-    earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    inherited = last_in_bucket.select(*part, *[
-        F.last(F.col(f"_tt_last_{i}"), ignorenulls=True).over(earlier).alias(f"_tt_in_{i}")
-        for i in range(len(values))])
+        for i, src in enumerate(values)]).withColumn("_tt_kind", F.lit(1))
+    buckets = rows.select(*part).distinct().withColumn("_tt_kind", F.lit(0))
+    # Value inherited from earlier buckets: a prefix scan over that small table. A
+    # bucket's own key row sorts before its values, so it sees earlier buckets only.
+    earlier = (Window.partitionBy(*keys).orderBy(_BUCKET, "_tt_kind")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    inherited = (buckets.unionByName(last_in_bucket, allowMissingColumns=True)
+                 .select(*part, "_tt_kind", *[
+                     F.last(F.col(f"_tt_last_{i}"), ignorenulls=True).over(earlier).alias(f"_tt_in_{i}")
+                     for i in range(len(values))])
+                 .where(F.col("_tt_kind") == 0).drop("_tt_kind"))
     extra: list[str] = []
     if attach is not None:
         extra = [c for c in attach.columns if c not in keys]
