@@ -71,3 +71,17 @@ def test_instrument_filter_reaches_scan(spark, small_dir):
 
     plan = _plan(instrument_report(spark, small_dir))
     assert "PushedFilters: [IsNotNull(symbol), IsNotNull(exchange), EqualTo(symbol,SYMH)" in plan
+
+
+def test_report_reads_full_quotes_once(spark, tables):
+    t, q = tables
+    old = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(market.quote_trade_report(q, t))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", old)
+    scans = [line for line in plan.split("\n") if "FileScan" in line and "bid_size" in line]
+    # One scan with the quote values, feeding the only full shuffle of quotes; the
+    # per-bucket table reads key columns alone.
+    assert len(scans) == 1
