@@ -81,7 +81,10 @@ def test_report_reads_full_quotes_once(spark, tables):
         plan = _plan(market.quote_trade_report(q, t))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", old)
-    scans = [line for line in plan.split("\n") if "FileScan" in line and "bid_size" in line]
-    # One scan with the quote values, feeding the only full shuffle of quotes; the
-    # per-bucket table reads key columns alone.
-    assert len(scans) == 1
+    lines = plan.split("\n")
+    full = [line for line in lines if "FileScan" in line and "bid_size" in line]
+    rows = [line for line in lines if "FileScan" in line and "quotes.parquet" in line and "event_seq_nb" in line]
+    # Quote rows are read, and so shuffled, once: the per-bucket table needs only
+    # trades and the key columns of quotes (no sequence numbers, no prices).
+    assert len(full) == 1
+    assert len(rows) == 1
