@@ -96,3 +96,26 @@ def test_report_ignores_input_order_and_partitioning(spark, small_dir):
     base = quote_trade_report(quotes, trades)
     shuffled = quote_trade_report(quotes.repartition(7, F.rand(1)), trades.repartition(3, F.rand(2)))
     assert base.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(base).count() == 0
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(0, 24).map(lambda k: k * 15), st.integers(-1, 1),
+                          st.one_of(st.none(), st.integers(1, 50))), min_size=1, max_size=30),
+       st.sampled_from([30, 45, 60, 240]))
+def test_moving_average_matches_brute_force(spark, raw, bucket_minutes):
+    from ticktape.operators.market import trade_moving_avg
+
+    # Times sit on quarter hours, one microsecond either side, so rows fall exactly on
+    # bucket starts and exactly 30 minutes apart.
+    base = dt.datetime(2024, 1, 2, 9, 0, tzinfo=UTC)
+    rows = [(DAYS[1], "SYMA", "NYSE", base + m * MINUTE + dt.timedelta(microseconds=e), i, base,
+             None if p is None else Decimal(p), None, 1) for i, (m, e, p) in enumerate(raw)]
+    df = spark.createDataFrame(rows, TRADE_SCHEMA)
+    got = {r.event_seq_nb: r.mov_avg_pr for r in
+           trade_moving_avg(df, bucket_us=bucket_minutes * 60_000_000).collect()}
+    for _, _, _, tm, i, _, _, _, _ in rows:
+        frame = [r[6] for r in rows if tm - 30 * MINUTE <= r[3] <= tm and r[6] is not None]
+        want = float(sum(frame)) / len(frame) if frame else None
+        assert (got[i] is None) == (want is None)
+        if want is not None:
+            assert abs(got[i] - want) < 1e-9
