@@ -118,3 +118,27 @@ def test_nightly_rerun_gives_same_outputs(spark, small_dir):
     statuses = [r.job_status for r in spark.read.schema(JOB_TRACKER_SCHEMA).parquet(run.status).collect()]
     assert statuses == ["Successful EOD Load.", "Successful EOD Load."]
     assert spark.read.schema(LOAD_AUDIT_SCHEMA).parquet(run.audit).count() == 2
+
+
+def test_ingest_from_text_files_equals_line_tables(spark, scratch, small_dir):
+    from pyspark.sql import functions as F
+
+    from tests.compare import rows_of_spark
+    from ticktape.sources.feeds import read_feed_files
+
+    tables = {name: read_table(spark, small_dir, name) for name in ("feed_csv", "feed_json")}
+    for name, lines in tables.items():
+        (lines.withColumn("k", F.regexp_replace("file_name", "[^A-Za-z0-9]", "_"))
+         .repartition("k").sortWithinPartitions("k", "line_no").select("k", "value")
+         .write.partitionBy("k").text(os.path.join(scratch, name)))
+    from_files = {name: read_feed_files(spark, os.path.join(scratch, name)) for name in tables}
+    events = os.path.join(scratch, "events")
+    ingest.ingest_feeds(spark, from_files["feed_csv"], from_files["feed_json"], events,
+                        os.path.join(scratch, "audit"), "files-1")
+    got = ingest.read_events(spark, events)
+    want = catalog.conform_events(spark, small_dir)
+    assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)
+    # Line numbers of bad lines survive the trip through files.
+    bad = ingest.stored_bad_lines(spark, events).select("feed", "line_no", "value")
+    expected = ingest.quarantine_bad_lines(tables["feed_csv"], tables["feed_json"]).select("feed", "line_no", "value")
+    assert rows_of_spark(bad, bad.columns) == rows_of_spark(expected, bad.columns)
