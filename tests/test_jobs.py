@@ -142,3 +142,25 @@ def test_ingest_from_text_files_equals_line_tables(spark, scratch, small_dir):
     bad = ingest.stored_bad_lines(spark, events).select("feed", "line_no", "value")
     expected = ingest.quarantine_bad_lines(tables["feed_csv"], tables["feed_json"]).select("feed", "line_no", "value")
     assert rows_of_spark(bad, bad.columns) == rows_of_spark(expected, bad.columns)
+
+
+def test_replace_partition_keys_two_levels(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from ticktape.sinks import replace_partition_keys
+
+    # Made-up rows: two sessions, two instrument buckets each.
+    rows = [(dt.date(2026, 5, 28), b, i) for b in (0, 1) for i in range(3)] + \
+           [(dt.date(2026, 5, 29), b, i) for b in (0, 1) for i in range(2)]
+    df = spark.createDataFrame(rows, "trade_dt date, ibucket int, n int")
+    root = os.path.join(scratch, "two")
+    df.write.partitionBy("trade_dt", "ibucket").parquet(root)
+    update = spark.createDataFrame([(dt.date(2026, 5, 28), 1, 99)], "trade_dt date, ibucket int, n int")
+    keys = [(dt.date(2026, 5, 28), 1), (dt.date(2026, 5, 29), 0)]
+    empty = replace_partition_keys(update, root, ["trade_dt", "ibucket"], keys)
+    assert empty == [(dt.date(2026, 5, 29), 0)]
+    got = spark.read.parquet(root)
+    assert sorted(r.n for r in got.where((F.col("trade_dt") == "2026-05-28") & (F.col("ibucket") == 1)).collect()) == [99]
+    assert got.where((F.col("trade_dt") == "2026-05-29") & (F.col("ibucket") == 0)).count() == 0
+    assert got.where((F.col("trade_dt") == "2026-05-28") & (F.col("ibucket") == 0)).count() == 3
+    assert got.where((F.col("trade_dt") == "2026-05-29") & (F.col("ibucket") == 1)).count() == 2
