@@ -6,7 +6,6 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -15,31 +14,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticktape.llm.packing_plan import plan_sequences
+from ticktape.llm.remembered_ids import RememberedIds
 from ticktape.llm.tables import read_corpus, stored
 
 CAPACITY = 2048
-#: A worker forgets the words it has tokenised when it holds this many.
-WORDS_KEPT = 1_000_000
 
 
-class _Numbered(dict):
-    """Numbers for words in order of their first look-up; ``new`` has those to be tokenised."""
+class WordTokens(RememberedIds):
+    """Token ids of texts for a vocabulary that ignores case and whose tokens hold no blanks.
 
-    def __init__(self) -> None:
-        self.new: list[bytes] = []
-
-    def __missing__(self, word: bytes) -> int:
-        self.new.append(word)
-        self[word] = number = len(self)
-        return number
-
-
-class WordTokens:
-    """Token ids of texts, tokenising each distinct word once.
-
-    Blanks never lie inside a token of this vocabulary, so the ids of a text are those of its
-    words. The vocabulary ignores case, so words are remembered in lower case. A full stop or
-    comma behind a letter starts a token of its own.
+    The ids of a text are then those of its words, which are remembered in lower case. A full
+    stop or comma behind a letter starts a token of its own.
     """
 
     def __init__(self, path: str) -> None:
@@ -47,46 +32,18 @@ class WordTokens:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
-        self.forget()
-
-    def forget(self) -> None:
-        self.words = _Numbered()
-        self.start = np.zeros(1, np.int64)
-        self.ids = np.zeros(0, np.uint32)
-
-    def learn(self) -> None:
-        """Tokenise the words that were looked up for the first time."""
-        old, whole, parts = len(self.start) - 1, [], []
-        for word in self.words.new:  # grows by the parts of its words
-            stem = word.rstrip(b".,")
-            if len(stem) < len(word) and stem[-1:].isalpha():
-                parts.append((self.words[stem], self.words[word[len(stem):]]))
-            else:
-                parts.append(())
-                whole.append(word.decode())
-        asked = (x.ids for x in self.tokenizer.encode_batch_fast(whole, add_special_tokens=False))
-        found = [None if p else next(asked) for p in parts]
-        ids_of = lambda n: found[n - old] if n >= old else self.ids[self.start[n]:self.start[n + 1]].tolist()
-        found = [ids_of(p[0]) + ids_of(p[1]) if p else own for p, own in zip(parts, found)]
-        self.start = np.concatenate([self.start, self.start[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
-        self.words.new.clear()
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """The ids of each text; texts should come in groups, as new words are tokenised together."""
-        if len(self.words) > WORDS_KEPT:
-            self.forget()
-        numbers = []
-        for text in texts:
-            # "<|" may begin a special token, whose spelling must stay
-            words = (text.encode() if "<|" in text else text.encode().lower()).split()
-            numbers.append(np.fromiter(map(self.words.__getitem__, words), np.int64, len(words)))
-        if self.words.new:
-            self.learn()
-        for at in numbers:
-            first, size = self.start[at], self.start[at + 1] - self.start[at]
-            ends = np.cumsum(size)
-            yield self.ids[np.repeat(first - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
+        super().__init__()
+
+    def split(self, text: str) -> list[bytes]:
+        # "<|" may begin a special token, whose spelling must stay
+        return (text.encode() if "<|" in text else text.encode().lower()).split()
+
+    def parts(self, word: bytes) -> tuple[bytes, ...]:
+        stem = word.rstrip(b".,")
+        return (stem, word[len(stem):]) if len(stem) < len(word) and stem[-1:].isalpha() else ()
+
+    def tokenise(self, words: list[bytes]) -> Iterator[list[int]]:
+        return (x.ids for x in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False))
 
 
 @lru_cache(maxsize=2)
