@@ -9,7 +9,7 @@
 
 Documents with equal sets are one node throughout. In each tile every node is first compared
 with the smallest one only, which links most copies at a cost in proportion to their number.
-Pairs inside a tile are compared only where a tile still holds more than one component.
+Other pairs are compared only where a tile still holds more than one component.
 """
 
 from __future__ import annotations
@@ -98,23 +98,28 @@ def may_be_similar(one: np.ndarray, n: int, maps: np.ndarray, sizes: np.ndarray,
     return 100 * most_shared >= percent * (n + sizes - most_shared)
 
 
-def _bits_for(sizes: list[int]) -> int:
-    return 1 << max(6, int(8 * max(sizes, default=1) - 1).bit_length())
+def _bits_for(size: int) -> int:
+    return 1 << max(6, int(4 * size - 1).bit_length())
 
 
-def _agree(sets: list[np.ndarray], group: list, percent: int) -> list[tuple[int, int]]:
-    """Links that join the different ``group`` s of ``sets``; each link makes two groups one."""
-    sizes, group = np.array([len(s) for s in sets]), np.unique(np.array(group), return_inverse=True)[1]
-    maps = np.array([bitmap(s, _bits_for(sizes.tolist())) for s in sets])
-    links = []
+def alike_widths(maps: list[np.ndarray]) -> np.ndarray:
+    """Bitmaps folded to the width of the narrowest, as if their sets had been hashed to that width."""
+    width = min(map(len, maps))
+    return np.array([np.bitwise_or.reduce(m.reshape(-1, width)) for m in maps])
+
+
+def _candidates(maps: np.ndarray, sizes: np.ndarray, group: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+    """Pairs of different groups that the bitmaps don't dismiss; ``group`` may change in between."""
     largest = np.bincount(group).argmax()
-    for i in np.flatnonzero(group != largest):
+    for i in np.flatnonzero(group != largest).tolist():
         others = np.flatnonzero(group != group[i])
-        for j in others[may_be_similar(maps[i], sizes[i], maps[others], sizes[others], percent)]:
-            if group[i] != group[j] and similar(sets[i], sets[j], percent):
-                links.append((int(i), int(j)))
-                group[group == group[i]] = group[j]
-    return links
+        for j in others[may_be_similar(maps[i], sizes[i], maps[others], sizes[others], percent)].tolist():
+            if group[i] != group[j]:
+                yield i, j
+
+
+def _numbered(labels: pa.ChunkedArray) -> np.ndarray:
+    return np.unique(np.array(labels.to_pylist()), return_inverse=True)[1]
 
 
 def _sets_of(docs: DataFrame, width: int) -> DataFrame:
@@ -185,7 +190,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
                 left = dict(zip((names[i] for i in first), shingle_sets(part["text_a"].take(pa.array(first)), width)))
                 keep = []
                 for a, right in zip(names, shingle_sets(part["text_b"], width)):
-                    bits = _bits_for([len(left[a]), len(right)])
+                    bits = _bits_for(min(len(left[a]), len(right)))
                     keep.append(bool(may_be_similar(bitmap(left[a], bits), len(left[a]), bitmap(right, bits)[None, :],
                                                     np.array([len(right)]), percent)[0]) and similar(left[a], right, percent))
                 yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -195,25 +200,54 @@ def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
     return both.mapInArrow(verify, pairs.schema)
 
 
-def _links_in_tiles(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links between different components in tiles (``tile, node, component, n``).
+def _bitmaps(texts: DataFrame, width: int) -> DataFrame:
+    """``node, size, bits``: the bitmap of each text's shingles."""
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = list(shingle_sets(batch["text"], width))
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(map(len, sets), pa.int64()),
+                                              pa.array([bitmap(s, _bits_for(len(s))).tobytes() for s in sets], pa.binary())],
+                                             ["node", "size", "bits"])
+
+    return texts.mapInArrow(draw, f"node {texts.schema['id'].dataType.simpleString()}, size bigint, bits binary")
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """Members of tiles (``tile, node, component, n``) in groups ``tile, low, high`` that can be compared at once.
 
     A tile of more than ``BLOCK`` nodes is split; each pair of its splits is one group.
     """
     splits = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), splits).cast("int")
-    placed = (members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), splits - 1)))
-              .select("tile", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "component")
-              .join(texts.toDF("node", "text"), "node"))
+    return (members.withColumn("own", F.pmod(F.xxhash64("node"), splits).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), splits - 1)))
+            .select("tile", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "component"))
+
+
+def _links_in_tiles(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between different components in tiles. Texts are only sent where bitmaps leave a pair."""
+    blocks = _blocks(members)
+    keys = ["tile", "low", "high"]
+
+    def undecided(table: pa.Table) -> pa.Table:
+        maps = alike_widths([np.frombuffer(x.as_py(), np.uint64) for x in table["bits"]])
+        left = next(_candidates(maps, table["size"].to_numpy(), _numbered(table["component"]), percent), None)
+        return table.select(keys).slice(0, left is not None)
 
     def compare(table: pa.Table) -> pa.Table:
-        nodes, text = table["node"], table["text"].combine_chunks()
-        links = _agree(list(shingle_sets(text, width)), table["component"].to_pylist(), percent)
-        a, b = (pa.array([x[k] for x in links], pa.int64()) for k in (0, 1))
-        return pa.table({"a": nodes.take(a), "b": nodes.take(b)})
+        sets, group = list(shingle_sets(table["text"].combine_chunks(), width)), _numbered(table["component"])
+        links = []
+        maps = alike_widths([bitmap(s, _bits_for(len(s))) for s in sets])
+        for i, j in _candidates(maps, np.array([len(s) for s in sets]), group, percent):
+            if similar(sets[i], sets[j], percent):
+                links.append((i, j))
+                group[group == group[i]] = group[j]  # one link makes two components one
+        return pa.table({name: table["node"].take(pa.array([x[k] for x in links], pa.int64())) for k, name in enumerate("ab")})
 
     kind = texts.schema["id"].dataType.simpleString()
-    return placed.groupBy("tile", "low", "high").applyInArrow(compare, f"a {kind}, b {kind}")
+    open_ = stored(blocks.join(stored(_bitmaps(texts, width), "bitmaps"), "node").groupBy(keys)
+                   .applyInArrow(undecided, "tile bigint, low int, high int"), "undecided-tiles")
+    return (blocks.join(open_, keys, "left_semi").join(texts.toDF("node", "text"), "node").groupBy(keys)
+            .applyInArrow(compare, f"a {kind}, b {kind}"))
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
