@@ -16,7 +16,7 @@ from ticktape.llm.exact_dedup import without_copies
 from ticktape.llm.jaccard_join import similar_groups
 from ticktape.llm.packing import pack, token_pieces
 from ticktape.llm.secret_scan import redact_secrets
-from ticktape.llm.tables import read_corpus, stored
+from ticktape.llm.tables import read_corpus, rows_without_ids, stored
 from ticktape.llm.toxicity import without_toxic
 
 
@@ -34,8 +34,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """The document with the smallest id of each group of near copies: five-word shingles, similarity of
     at least 0.8. Rows without an id can't be grouped and stay."""
     groups = similar_groups(docs)
-    others = groups.where("component_id != id").select(F.col("id").alias("_other"))
-    return docs.join(others, docs["doc_id"] == others["_other"], "left_anti")
+    return rows_without_ids(docs, "doc_id", stored(groups.where("component_id != id").select("id"), "near-copies"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticktape.llm.tables import ascii_lower, read_corpus, stored
+from ticktape.llm.tables import ascii_lower, read_corpus, rows_with_ids, rows_without_ids, stored
 
 
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest",
@@ -44,11 +44,16 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    keep: str = "largest") -> DataFrame:
-    """``docs`` reduced to one row per distinct text, all columns as they were."""
-    stay = (exact_groups(docs, id_col, text_col, keep).where("kept")
-            .select(F.col("id").alias("_keep_id")).distinct())
-    return (docs.join(stay, docs[id_col].eqNullSafe(stay["_keep_id"]), "left_semi")
-            .dropDuplicates([id_col]))
+    """``docs`` reduced to one row per distinct text, all columns as they were.
+
+    Of rows that repeat an id with the same text one stays. Rows with a NULL id all
+    stay, as nothing tells them apart.
+    """
+    groups = stored(exact_groups(docs, id_col, text_col, keep).groupBy("id", "text_sha256")
+                    .agg(F.max("kept").alias("kept"), F.count("*").alias("n")), "copies")
+    gone, repeated = groups.where("NOT kept").select("id"), groups.where("kept AND n > 1").select("id")
+    once = rows_without_ids(docs, id_col, gone.union(repeated))
+    return once.unionByName(rows_with_ids(docs, id_col, repeated).dropDuplicates([id_col]))
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ticktape.llm.components import connected_components
 from ticktape.llm.shingles import mix, shingle_sets
-from ticktape.llm.tables import read_corpus, stored
+from ticktape.llm.tables import read_corpus, rows_with_ids, stored
 
 WIDTH, PERCENT = 5, 80
 #: Each size band reaches up to this many times its smallest size.
@@ -270,7 +270,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     members = stored(members.join(about.where("n > 1").groupBy("a", "n", "mix").agg(F.min("tile").alias("tile")), "tile"), "tile-members")
     pairs = members.where("a != node").select("a", F.col("node").alias("b")).distinct()
     wanted = members.select(F.col("node").alias("id")).distinct()
-    texts = stored(rows.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "texts-in-tiles")
+    texts = stored(rows_with_ids(rows, "id", stored(wanted, "ids-in-tiles")).dropDuplicates(["id"]), "texts-in-tiles")
     links = stored(_linked(pairs, texts, width, percent), "links")
     labels = connected_components(links)
 
