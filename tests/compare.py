@@ -1,7 +1,7 @@
 """Order-insensitive comparison of a Spark result with rows from DuckDB or plain Python.
 
 Values are brought to one canonical form: instants as UTC ISO text, dates as ISO
-text, numbers as floats rounded to 10 significant digits, NaN and missing as None.
+text, whole numbers exactly, others rounded to 12 significant digits, NaN and missing as None.
 Results are compared as multisets of rows, so repeated rows must match in number.
 """
 
@@ -29,7 +29,7 @@ def canon(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, (int, float, decimal.Decimal)):
-        return float(f"{float(v):.10g}")
+        return int(v) if v == int(v) else float(f"{float(v):.12g}")
     if hasattr(v, "item"):
         return canon(v.item())
     if isinstance(v, (list, tuple)):

@@ -6,10 +6,11 @@ All feed lines here are made up for the test.
 from __future__ import annotations
 
 import json
+from decimal import Decimal
 
 import pytest
 
-from ticktape.operators.normalize import normalize_csv, normalize_json
+from ticktape.operators.normalize import classify_json, normalize_csv, normalize_json
 from ticktape.schemas import COMMON_EVENT_COLUMNS
 
 Q_CSV = "2024-01-02,2024-01-02 09:30:00,Q,SYMA,2024-01-02 09:30:05,1,NYSE,100.50,10,101.50,20"
@@ -115,3 +116,24 @@ def test_every_line_counts_once(spark, medium_dir):
         classes = {r["partition"]: r["count"] for r in fn(lines).groupBy("partition").count().collect()}
         assert set(classes) <= {"Q", "T", "B"}
         assert sum(classes.values()) == lines.count()
+
+
+def _json_trade(price: str, rest: str = "") -> str:
+    """A made-up trade line with the given text as its price."""
+    return ('{"trade_dt":"2026-05-29","event_type":"T","symbol":"SYMA","exchange":"BATS","event_tm":"2026-05-29 10:00:00",'
+            f'"event_seq_nb":1,"file_tm":"2026-05-29 10:00:01","price":{price},"execution_id":"e1","size":5}}{rest}')
+
+
+def test_json_lines_must_hold_one_strict_object(spark):
+    # deliberately malformed lines, made up for this test
+    bad = [_json_trade("1.5", _json_trade("2.5")), _json_trade("1.5", " junk }"), _json_trade("1.5", ",{}"),
+           _json_trade("NaN"), _json_trade("Infinity"), _json_trade("'1.5'"), "null", "{}"]
+    lines = spark.createDataFrame([(x,) for x in [*bad, _json_trade("1.5", "  ")]], "value string")
+    assert [r.partition for r in classify_json(lines).collect()] == ["B"] * len(bad) + ["T"]
+
+
+def test_json_prices_keep_every_digit(spark):
+    prices = ["123456789012.123456", "0.123456789012345678", "12.5", '"12.50"', "1e3"]
+    lines = spark.createDataFrame([(_json_trade(p),) for p in prices], "value string")
+    got = [Decimal(r.trade_pr) for r in classify_json(lines).collect()]
+    assert got == [Decimal(p.strip('"')) for p in prices]

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from ticktape.schemas import COMMON_EVENT_COLUMNS
 
@@ -46,7 +46,16 @@ CSV_NO_EXECUTION = "NA"
 JSON_UNUSED = "-"
 
 # A JSON text that is one object, allowing only JSON white space around it.
-_JSON_OBJECT_SHAPE = r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$"
+_JSON_OBJECT_SHAPE = r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*\z"
+
+# Only strict JSON is decoded: no single quotes, no NaN or Infinity.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Stands behind the line's object; the decoder finds it there only if nothing else follows the object.
+_JSON_END = "_end"
+
+# Text of a number that may have lost digits in decoding: an exponent, or as many digits as a double holds.
+_ROUNDED_NUMBER = r"^-?[0-9.]+E-?[0-9]+\z|^-?[0-9.]{16,}\z"
 
 _B = "B"
 
@@ -102,11 +111,14 @@ def csv_event_columns(fields: str = "_fields") -> list[Column]:
 
 
 def _json_decoded(value: Column | str) -> list[Column]:
-    """The decoded known keys of a JSON line, and whether it holds every key of each kind."""
+    """A JSON line, its decoded known keys, and whether it holds every key of each kind."""
     line = F.col(value) if isinstance(value, str) else value
-    doc = F.when(line.rlike(_JSON_OBJECT_SHAPE),
-                 F.from_json(line, _JSON_SCHEMA, {"allowSingleQuotes": "false"}))
-    present = F.from_json(line, "map<string,string>", {"allowSingleQuotes": "false"})
+    marked = F.concat(F.lit("["), line, F.lit(f',{{"{_JSON_END}":"1"}}]'))
+    listed = F.from_json(marked, ArrayType(StructType([*_JSON_SCHEMA.fields, StructField(_JSON_END, StringType())])), _STRICT_JSON)
+    alone = F.filter(F.array(F.when(line.rlike(_JSON_OBJECT_SHAPE), listed)),
+                     lambda x: (F.size(x) == 2) & (F.get(x, 1).getField(_JSON_END) == "1"))
+    doc = F.get(F.get(alone, 0), 0)
+    present = F.from_json(line, "map<string,string>", _STRICT_JSON)
 
     def has_all(keys: list[str]) -> Column:
         cond = F.lit(True)
@@ -114,13 +126,13 @@ def _json_decoded(value: Column | str) -> list[Column]:
             cond = cond & F.map_contains_key(present, k)
         return F.coalesce(cond, F.lit(False))
 
-    return [doc.alias("_doc"), has_all(JSON_QUOTE_KEYS).alias("_quote_keys"),
+    return [line.alias("_line"), doc.alias("_doc"), has_all(JSON_QUOTE_KEYS).alias("_quote_keys"),
             has_all(JSON_TRADE_KEYS).alias("_trade_keys")]
 
 
 def json_event_columns(doc: str = "_doc", quote_keys: str = "_quote_keys",
                        trade_keys: str = "_trade_keys") -> list[Column]:
-    """Event columns of a JSON feed line from its decoded columns (see ``_json_decoded``)."""
+    """Event columns of a JSON feed line from its text and decoded columns (see ``_json_decoded``)."""
     d = F.col(doc)
     kind = d.getField("event_type")
     is_q = (kind == F.lit("Q")) & F.col(quote_keys)
@@ -130,6 +142,12 @@ def json_event_columns(doc: str = "_doc", quote_keys: str = "_quote_keys",
     def quote_or_trade(q: Column, t: Column) -> Column:
         return F.when(is_q, q).otherwise(t)
 
+    def price(key: str) -> Column:
+        """The number with all its digits; long ones are read again, as decoding rounds to a double."""
+        text = d.getField(key)
+        exact = F.try_variant_get(F.try_parse_json("_line"), f"$.{key}", "string")
+        return F.coalesce(F.when(text.rlike(_ROUNDED_NUMBER), exact), text)
+
     unused = F.lit(JSON_UNUSED)
     values = {
         "trade_dt": d.getField("trade_dt"),
@@ -138,10 +156,10 @@ def json_event_columns(doc: str = "_doc", quote_keys: str = "_quote_keys",
         "event_tm": d.getField("event_tm"),
         "event_seq_nb": d.getField("event_seq_nb"),
         "arrival_tm": d.getField("file_tm"),
-        "trade_pr": quote_or_trade(unused, d.getField("price")),
-        "bid_pr": quote_or_trade(d.getField("bid_pr"), unused),
+        "trade_pr": quote_or_trade(unused, price("price")),
+        "bid_pr": quote_or_trade(price("bid_pr"), unused),
         "bid_size": quote_or_trade(d.getField("bid_size"), unused),
-        "ask_pr": quote_or_trade(d.getField("ask_pr"), unused),
+        "ask_pr": quote_or_trade(price("ask_pr"), unused),
         "ask_size": quote_or_trade(d.getField("ask_size"), unused),
         "execution_id": quote_or_trade(unused, d.getField("execution_id")),
         "trade_size": quote_or_trade(unused, d.getField("size")),

@@ -12,8 +12,9 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, TimestampType
 
 
 def partition_path(root: str, column: str, value: date | str) -> str:
@@ -74,15 +75,14 @@ def write_headerless_csv(df: DataFrame, path: str) -> None:
     Values are written as they are: no quoting, no trimming, NULL as an empty
     field, timestamps in UTC with six fractional digits and dates as YYYY-MM-DD.
     """
-    (df.write.mode("overwrite")
-     .option("header", "false")
-     .option("quote", "")
-     .option("escape", "")
-     .option("ignoreLeadingWhiteSpace", "false")
-     .option("ignoreTrailingWhiteSpace", "false")
-     .option("nullValue", "")
-     .option("emptyValue", "")
-     .option("timeZone", "UTC")
-     .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-     .option("dateFormat", "yyyy-MM-dd")
-     .csv(path))
+    def text(field: StructField) -> Column:
+        value = F.col(field.name)
+        if isinstance(field.dataType, TimestampType):
+            micros = F.unix_micros(value)
+            seconds = F.floor(micros / 1_000_000)
+            clock = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+            value = F.concat(F.substring(clock.cast("string"), 1, 19), F.lit("."),
+                             F.lpad(F.pmod(micros, F.lit(1_000_000)).cast("string"), 6, "0"))
+        return F.coalesce(value.cast("string"), F.lit(""))
+
+    df.select(F.concat_ws(",", *[text(f) for f in df.schema]).alias("value")).write.mode("overwrite").text(path)
