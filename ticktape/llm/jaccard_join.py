@@ -99,7 +99,7 @@ def may_be_similar(one: np.ndarray, n: int, maps: np.ndarray, sizes: np.ndarray,
 
 
 def _bits_for(size: int) -> int:
-    return 1 << max(6, int(4 * size - 1).bit_length())
+    return 1 << max(6, int(8 * size - 1).bit_length())
 
 
 def alike_widths(maps: list[np.ndarray]) -> np.ndarray:
@@ -109,13 +109,12 @@ def alike_widths(maps: list[np.ndarray]) -> np.ndarray:
 
 
 def _candidates(maps: np.ndarray, sizes: np.ndarray, group: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
-    """Pairs of different groups that the bitmaps don't dismiss; ``group`` may change in between."""
+    """Pairs of different groups that the bitmaps don't dismiss."""
     largest = np.bincount(group).argmax()
     for i in np.flatnonzero(group != largest).tolist():
-        others = np.flatnonzero(group != group[i])
+        others = np.flatnonzero((group != group[i]) & ((group == largest) | (np.arange(len(group)) > i)))
         for j in others[may_be_similar(maps[i], sizes[i], maps[others], sizes[others], percent)].tolist():
-            if group[i] != group[j]:
-                yield i, j
+            yield i, j
 
 
 def _numbered(labels: pa.ChunkedArray) -> np.ndarray:
@@ -179,8 +178,25 @@ def _shared_tiles(rows: DataFrame) -> DataFrame:
     return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(runs, rows.schema)
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a, b``) whose texts are similar."""
+def _undismissed(pairs: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a, b``) that the bitmaps leave."""
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for n, m, *bits in zip(*(batch[c].to_pylist() for c in ("size_a", "size_b", "bits_a", "bits_b"))):
+                both = alike_widths([np.frombuffer(x, np.uint64) for x in bits])
+                keep.append(bool(may_be_similar(both[0], n, both[1:], np.array([m]), percent)[0]))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return (pairs.join(maps.toDF("b", "size_b", "bits_b"), "b").join(maps.toDF("a", "size_a", "bits_a"), "a")
+            .select("a", "b", "size_a", "size_b", "bits_a", "bits_b").mapInArrow(bound, pairs.schema))
+
+
+def _linked(pairs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of the stored ``pairs`` (``a, b``) whose texts are similar, stored."""
+    nodes = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    texts = stored(rows_with_ids(rows, "id", nodes).dropDuplicates(["id"]), "texts")
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 500):
@@ -188,16 +204,12 @@ def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
                 names = part["a"].to_pylist()
                 first = [i for i, a in enumerate(names) if not i or a != names[i - 1]]
                 left = dict(zip((names[i] for i in first), shingle_sets(part["text_a"].take(pa.array(first)), width)))
-                keep = []
-                for a, right in zip(names, shingle_sets(part["text_b"], width)):
-                    bits = _bits_for(min(len(left[a]), len(right)))
-                    keep.append(bool(may_be_similar(bitmap(left[a], bits), len(left[a]), bitmap(right, bits)[None, :],
-                                                    np.array([len(right)]), percent)[0]) and similar(left[a], right, percent))
+                keep = [similar(left[a], right, percent) for a, right in zip(names, shingle_sets(part["text_b"], width))]
                 yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     both = (pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
             .select("a", "b", "text_a", "text_b"))
-    return both.mapInArrow(verify, pairs.schema)
+    return stored(both.mapInArrow(verify, pairs.schema), "links")
 
 
 def _bitmaps(texts: DataFrame, width: int) -> DataFrame:
@@ -223,31 +235,17 @@ def _blocks(members: DataFrame) -> DataFrame:
             .select("tile", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "component"))
 
 
-def _links_in_tiles(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links between different components in tiles. Texts are only sent where bitmaps leave a pair."""
-    blocks = _blocks(members)
-    keys = ["tile", "low", "high"]
-
-    def undecided(table: pa.Table) -> pa.Table:
-        maps = alike_widths([np.frombuffer(x.as_py(), np.uint64) for x in table["bits"]])
-        left = next(_candidates(maps, table["size"].to_numpy(), _numbered(table["component"]), percent), None)
-        return table.select(keys).slice(0, left is not None)
-
+def _pairs_in_tiles(members: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of different components in one tile that the bitmaps leave."""
     def compare(table: pa.Table) -> pa.Table:
-        sets, group = list(shingle_sets(table["text"].combine_chunks(), width)), _numbered(table["component"])
-        links = []
-        maps = alike_widths([bitmap(s, _bits_for(len(s))) for s in sets])
-        for i, j in _candidates(maps, np.array([len(s) for s in sets]), group, percent):
-            if similar(sets[i], sets[j], percent):
-                links.append((i, j))
-                group[group == group[i]] = group[j]  # one link makes two components one
-        return pa.table({name: table["node"].take(pa.array([x[k] for x in links], pa.int64())) for k, name in enumerate("ab")})
-
-    kind = texts.schema["id"].dataType.simpleString()
-    open_ = stored(blocks.join(stored(_bitmaps(texts, width), "bitmaps"), "node").groupBy(keys)
-                   .applyInArrow(undecided, "tile bigint, low int, high int"), "undecided-tiles")
-    return (blocks.join(open_, keys, "left_semi").join(texts.toDF("node", "text"), "node").groupBy(keys)
-            .applyInArrow(compare, f"a {kind}, b {kind}"))
+        bits = alike_widths([np.frombuffer(x.as_py(), np.uint64) for x in table["bits"]])
+        found = list(_candidates(bits, table["size"].to_numpy(), _numbered(table["component"]), percent))
+        a, b = (table["node"].take(pa.array([x[k] for x in found], pa.int64())) for k in (0, 1))
+        return pa.table({"a": a, "b": b})
+
+    kind = maps.schema["node"].dataType.simpleString()
+    pairs = _blocks(members).join(maps, "node").groupBy("tile", "low", "high").applyInArrow(compare, f"a {kind}, b {kind}")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -269,15 +267,17 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # tiles with the same members are one
     members = stored(members.join(about.where("n > 1").groupBy("a", "n", "mix").agg(F.min("tile").alias("tile")), "tile"), "tile-members")
     pairs = members.where("a != node").select("a", F.col("node").alias("b")).distinct()
-    wanted = members.select(F.col("node").alias("id")).distinct()
-    texts = stored(rows_with_ids(rows, "id", stored(wanted, "ids-in-tiles")).dropDuplicates(["id"]), "texts-in-tiles")
-    links = stored(_linked(pairs, texts, width, percent), "links")
+    wanted = stored(members.select(F.col("node").alias("id")).distinct(), "ids-in-tiles")
+    maps = stored(_bitmaps(rows_with_ids(rows, "id", wanted), width).dropDuplicates(["node"]), "bitmaps")
+    pairs = stored(_undismissed(pairs, maps, percent), "pairs")
+    links = _linked(pairs, rows, width, percent)
     labels = connected_components(links)
 
     # the pairs of a tile of two are decided already
     labelled = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = labelled.where("n > 2").groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    more = stored(_links_in_tiles(labelled.join(mixed.select("tile"), "tile", "left_semi"), texts, width, percent), "links")
+    others = labelled.join(mixed.select("tile"), "tile", "left_semi")
+    more = _linked(stored(_pairs_in_tiles(others, maps, percent), "pairs"), rows, width, percent)
     if not more.isEmpty():
         labels = connected_components(links.union(more))
     return (nodes.join(labels, "node", "left")
