@@ -364,7 +364,7 @@ def quote_trade_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report over all sessions, stored by session and read back."""
     run = _Run(spark, "report")
     rep = market.quote_trade_report(_q(spark, data_dir), _t(spark, data_dir))
-    (rep.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rep.hint("rebalance", "trade_dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("trade_dt").parquet(run.report))
     return report.read_report(spark, run.report)
 
@@ -401,7 +401,7 @@ def quote_trade_report_prior_session(spark: SparkSession, data_dir: str) -> Data
     trades, quotes = _t(spark, data_dir), _q(spark, data_dir)
     closes = market.prior_session_close(trades, quotes)
     rep = market.quote_trade_report(quotes, trades, closes=closes)
-    (rep.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rep.hint("rebalance", "trade_dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("trade_dt").parquet(run.report))
     return report.read_report(spark, run.report)
 

@@ -23,8 +23,11 @@ def partition_path(root: str, column: str, value: date | str) -> str:
 
 
 def write_partitioned(df: DataFrame, root: str, column: str) -> None:
-    """Replace the whole dataset at ``root`` with ``df``, split into folders by ``column``."""
-    df.write.mode("overwrite").partitionBy(column).parquet(root)
+    """Replace the whole dataset at ``root`` with ``df``, split into folders by ``column``.
+
+    Rows of one folder are brought together first, and large folders split, for few, even files.
+    """
+    df.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(root)
 
 
 def replace_partitions(df: DataFrame, root: str, column: str, values: Iterable) -> list:
