@@ -10,15 +10,18 @@ import os
 import re
 from decimal import Decimal
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of_spark
 from ticktape.operators.normalize import normalize_csv, normalize_json
 from ticktape.operators.summaries import ohlc_bars
-from ticktape.schemas import COMMON_EVENT_SCHEMA, TRADE_SCHEMA
+from ticktape.schemas import COMMON_EVENT_SCHEMA, QUOTE_SCHEMA, TRADE_SCHEMA
 from ticktape.streaming.bars import start_bar_stream
 from ticktape.streaming.dedup import start_trade_dedup
 from ticktape.streaming.ingest import start_feed_ingestion
+from ticktape.streaming.report import (last_trade_values, start_watermarked_enrichment, trades_in_order,
+                                       trades_still_needed)
 
 UTC = dt.timezone.utc
 DAY = dt.date(2024, 1, 2)
@@ -114,3 +117,53 @@ def test_feed_files_are_numbered_across_splits(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     want = {(p, n + 1, v) for p, lines in texts.items() for n, v in enumerate(lines)}
     assert {(re.sub(r"^file:(//)?", "", r.file_name), r.line_no, r.value) for r in got} == want
+
+
+def _brute_force_values(trades, at, window):
+    """Last price and last average at a time, by going through all trades."""
+    price = average = None
+    for us, _, p in sorted(trades, key=lambda t: (t[0], -1 if t[1] is None else t[1], Decimal(t[2] or 0))):
+        if us <= at:
+            price = Decimal(p) if p else price
+            frame = [Decimal(x) for u, _, x in trades if us - window <= u <= us and x]
+            average = float(sum(frame) / len(frame)) if frame else average
+    return price, average
+
+
+def test_last_trade_values_equal_brute_force_also_after_trimming():
+    draw = np.random.default_rng(5)
+    for _ in range(150):
+        trades = [(int(draw.integers(0, 40)), [None, 1, 2][draw.integers(3)], [None, "1.5", "2", "7.25"][draw.integers(4)])
+                  for _ in range(draw.integers(0, 12))]
+        window, since = int(draw.integers(0, 15)), int(draw.integers(0, 45))
+        table = trades_in_order(*([t[k] for t in trades] for k in range(3)))
+        for rows, times in ((table, range(-1, 50)), (trades_still_needed(table, since, window), range(since, 50))):
+            price, average = last_trade_values(rows.reset_index(drop=True), np.array(times), window)
+            for at, p, a in zip(times, price, average):
+                want_price, want_average = _brute_force_values(trades, at, window)
+                assert p == want_price
+                assert np.isnan(a) if want_average is None else abs(a - want_average) < 1e-9
+
+
+def test_watermarked_quotes_keep_their_own_last_trade(spark, scratch):
+    """Trades and quotes out of order across micro-batches, with a restart between them."""
+    def quote(h, m, seq, day=DAY):
+        return (day, "SYMA", "NYSE", _t(h, m), seq, None, Decimal(99), 1, None, None)
+
+    steps = [
+        ([_trade(10, 5, None, 1, "105")], [quote(10, 4, 1)]),
+        ([_trade(10, 2, None, 2, "102")], [quote(10, 6, 2), quote(10, 3, 3)]),
+        ([_trade(11, 0, None, 3, None), _trade(12, 30, None, 4, "110")], [quote(10, 1, 4), quote(11, 30, 5)]),
+        ([_trade(10, 10, None, 5, "1")], [quote(10, 20, 6), quote(10, 30, 7)]),   # this trade is behind the watermark
+        ([_trade(15, 0, None, 6, "120")], [quote(15, 0, 8)]),
+        ([], [quote(12, 40, 9), quote(14, 0, 10), quote(16, 0, 11)]),            # the first one is older than the history kept
+    ]
+    trades, quotes, out, ckpt = (os.path.join(scratch, x) for x in ("trades", "quotes", "out", "ckpt"))
+    for t, q in steps:
+        spark.createDataFrame(t, TRADE_SCHEMA).coalesce(1).write.mode("append").parquet(trades)
+        spark.createDataFrame(q, QUOTE_SCHEMA).coalesce(1).write.mode("append").parquet(quotes)
+        start_watermarked_enrichment(spark, trades, quotes, out, ckpt).awaitTermination()
+    got = {r.event_seq_nb: (r.last_trade_pr and int(r.last_trade_pr), r.last_mov_avg_pr) for r in spark.read.parquet(out).collect()}
+    assert got == {1: (None, None), 2: (105, 103.5), 3: (102, 102.0), 4: (None, None), 5: (105, 103.5),
+                   6: (105, 103.5), 7: (105, 103.5), 8: (120, 120.0), 9: (None, None), 10: (110, 110.0), 11: (120, 120.0)}
+    assert spark.read.parquet(out).count() == 11

@@ -15,8 +15,8 @@ partition overwrite, so a batch replayed after a failure rewrites its own files
 instead of adding them twice; the report recomputation is deterministic. The
 checkpoint records the files read, so restarts neither lose nor repeat rows.
 
-``start_watermarked_enrichment`` is the low-latency variant: it enriches quotes
-as they arrive with bounded per-instrument state and drops trades that arrive
+``start_watermarked_enrichment`` is the low-latency variant: it enriches every quote
+as it arrives from bounded per-instrument state, and drops only trades that arrive
 behind an event-time watermark.
 """
 
@@ -26,6 +26,7 @@ from collections.abc import Iterator
 from datetime import timedelta
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,79 +129,100 @@ def start_report_stream(spark: SparkSession, trades_landing: str, quotes_landing
 # Low-latency enrichment with bounded state ------------------------------------------------
 
 _ENRICH_KEY = ["trade_dt", "symbol", "exchange"]
-_ENRICH_STATE = ("last_trade_pr string, last_mov_avg_pr double, window_us array<long>, "
-                 "window_pr array<string>")
+_ENRICH_STATE = "trade_us array<long>, trade_seq array<long>, trade_pr array<string>"
 _ENRICH_OUT = ("trade_dt date, symbol string, event_tm_us long, event_seq_nb long, exchange string, "
                "bid_pr decimal(18,6), bid_size long, ask_pr decimal(18,6), ask_size long, "
                "last_trade_pr decimal(18,6), last_mov_avg_pr double")
 
 
-def _count(v):
-    return None if v is None or pd.isna(v) else int(v)
+def trades_in_order(us: list[int], seq: list[int | None], price: list[str | None]) -> pd.DataFrame:
+    """Trades of one instrument-day by time, then sequence number (unknown first) and price."""
+    trades = pd.DataFrame({"us": np.array(us, np.int64), "seq": np.array(seq, float),
+                           "price": pd.Series([None if pd.isna(p) else Decimal(p) for p in price], dtype=object)})
+    return trades.sort_values(["us", "seq", "price"], na_position="first", ignore_index=True)
 
 
-def _enrich_step(window_us: int):
-    def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        trade_dt, symbol, exchange = key
+def last_trade_values(trades: pd.DataFrame, times: np.ndarray, window_us: int) -> tuple[np.ndarray, np.ndarray]:
+    """The last price and the last moving average at or before each of ``times``, over ordered trades."""
+    us, priced = trades["us"].to_numpy(), trades["price"].notna().to_numpy()
+    total = np.concatenate([[Decimal(0)], np.cumsum(trades["price"].where(priced, Decimal(0)).to_numpy(object))])
+    count = np.concatenate([[0], np.cumsum(priced)])
+    first, end = np.searchsorted(us, us - window_us, "left"), np.searchsorted(us, us, "right")
+    n = count[end] - count[first]
+    average = (total[end] - total[first]).astype(float) / np.maximum(n, 1)
+
+    at = np.searchsorted(us, times, "right")
+    def latest(values: np.ndarray, usable: np.ndarray, missing) -> np.ndarray:
+        last = np.maximum.accumulate(np.concatenate([[0], np.where(usable, np.arange(1, len(us) + 1), 0)]))
+        return np.concatenate([np.array([missing], values.dtype), values])[last[at]]
+
+    return latest(trades["price"].to_numpy(object), priced, None), latest(average, n > 0, np.nan)
+
+
+def trades_still_needed(trades: pd.DataFrame, since_us: int, window_us: int) -> pd.DataFrame:
+    """The trades that decide the values of any quote at ``since_us`` or later."""
+    before = trades["us"][(trades["us"] <= since_us) & trades["price"].notna()]
+    return trades[trades["us"] >= (before.max() - window_us if len(before) else since_us)]
+
+
+def _enrich_step(window_us: int, history_us: int):
+    def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        last_pr, last_avg, win_us, win_pr = state.get if state.exists else (None, None, [], [])
-        win = list(zip(win_us or [], [Decimal(p) for p in (win_pr or [])]))
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if len(pdf) == 0:
-            return
-        pdf = pdf.assign(_seq_known=pdf["event_seq_nb"].notna(), _seq=pdf["event_seq_nb"].fillna(0))
-        pdf = pdf.sort_values(["event_us", "role", "_seq_known", "_seq"], kind="stable")
-        out = []
-        for us, group in pdf.groupby("event_us", sort=True):
-            trades = group[group["role"] == 0]
-            for p in trades["trade_pr"]:
-                if p is not None and not (isinstance(p, float) and pd.isna(p)):
-                    win.append((int(us), Decimal(p)))
-                    last_pr = p
-            if len(trades):
-                win = [(u, p) for u, p in win if u >= int(us) - window_us]
-                if win:
-                    last_avg = float(sum(p for _, p in win)) / len(win)
-            for q in group[group["role"] == 1].itertuples(index=False):
-                out.append({"trade_dt": trade_dt, "symbol": symbol, "event_tm_us": int(us),
-                            "event_seq_nb": None if pd.isna(q.event_seq_nb) else int(q.event_seq_nb),
-                            "exchange": exchange, "bid_pr": q.bid_pr, "bid_size": _count(q.bid_size),
-                            "ask_pr": q.ask_pr, "ask_size": _count(q.ask_size),
-                            "last_trade_pr": None if last_pr is None else Decimal(last_pr),
-                            "last_mov_avg_pr": last_avg})
-        # The session's state is dropped once the watermark passes the end of its
-        # day (plus a day of slack for events just after midnight).
-        expiry_ms = ((pd.Timestamp(trade_dt).value // 1000) + 2 * MICROS_PER_DAY) // 1000
-        if expiry_ms > state.getCurrentWatermarkMs():
-            state.update((last_pr, last_avg, [u for u, _ in win], [str(p) for _, p in win]))
+        rows = pd.concat(list(frames), ignore_index=True)
+        new = rows[(rows["role"] == 0) & rows["event_us"].notna()]
+        kept = state.get if state.exists else ([], [], [])
+        trades = trades_in_order(*(list(old) + new[c].tolist() for old, c in zip(kept, ("event_us", "event_seq_nb", "trade_pr"))))
+        watermark_ms = state.getCurrentWatermarkMs()
+        since_us = watermark_ms * 1000 - history_us
+
+        quotes = rows[rows["role"] == 1]
+        if len(quotes):
+            times = quotes["event_us"].to_numpy(float)
+            known = times >= since_us  # not so for a quote without a time
+            price, average = last_trade_values(trades, np.where(known, times, 0).astype(np.int64), window_us)
+            out = quotes[["event_seq_nb", "bid_pr", "bid_size", "ask_pr", "ask_size"]].assign(
+                event_tm_us=quotes["event_us"], last_trade_pr=np.where(known, price, None),
+                last_mov_avg_pr=np.where(known, average, np.nan))
+            for name, value in zip(_ENRICH_KEY, key):
+                out[name] = pd.Series([value] * len(out), index=out.index, dtype=object)
+            yield out[[field.split()[0] for field in _ENRICH_OUT.split(", ")]]
+
+        trades = trades_still_needed(trades, since_us, window_us)
+        # A day after the last trade no quote of its session is due any more.
+        expiry_ms = (int(trades["us"].max()) + history_us + MICROS_PER_DAY) // 1000 if len(trades) else 0
+        if expiry_ms > max(watermark_ms, 0):
+            state.update((trades["us"].tolist(), [None if pd.isna(x) else int(x) for x in trades["seq"]],
+                          [None if p is None else str(p) for p in trades["price"]]))
             state.setTimeoutTimestamp(expiry_ms)
         elif state.exists:
             state.remove()
-        if out:
-            yield pd.DataFrame(out)
     return step
 
 
 def watermarked_enrichment(trades: DataFrame, quotes: DataFrame, delay: str = "10 minutes",
-                           window_minutes: int = 30) -> DataFrame:
-    """Streaming quotes with last trade price and 30-minute average, from bounded state.
-
-    Trades and quotes behind the event-time watermark (``delay`` behind the latest
-    event time seen) are dropped. Per instrument-day the state keeps only the last
-    price, the last average and the priced trades of the trailing window.
+                           window_minutes: int = 30, history_minutes: int = 120) -> DataFrame:
+    """Every streamed quote with the last trade price and 30-minute average at its own time.
+
+    A quote comes out in the micro-batch that brings it, with the values that the trades
+    received by then give. Trades more than ``delay`` behind the latest trade time seen (the
+    watermark) are dropped; quotes never are. Per instrument-day the state keeps the trades
+    that quotes up to ``history_minutes`` behind the watermark need. Older quotes, and quotes
+    without a time, have NULL trade values.
     """
-    t = (trades.withWatermark("event_tm", delay)
-         .select(*_ENRICH_KEY, "event_tm", "event_seq_nb", F.col("trade_pr").cast("string").alias("trade_pr"),
-                 F.lit(0).alias("role")))
-    q = (quotes.withWatermark("event_tm", delay)
-         .select(*_ENRICH_KEY, "event_tm", "event_seq_nb", "bid_pr", "bid_size", "ask_pr", "ask_size",
-                 F.lit(1).alias("role")))
-    rows = t.unionByName(q, allowMissingColumns=True).withColumn("event_us", F.unix_micros("event_tm"))
+    t = trades.select(*_ENRICH_KEY, "event_tm", "event_seq_nb", F.col("trade_pr").cast("string").alias("trade_pr"),
+                      F.lit(0).alias("role"))
+    q = quotes.select(*_ENRICH_KEY, "event_tm", "event_seq_nb", "bid_pr", "bid_size", "ask_pr", "ask_size",
+                      F.lit(1).alias("role"))
+    # Only trades have a time on the watermark's clock, so no quote can be late.
+    rows = (t.unionByName(q, allowMissingColumns=True)
+            .select("*", F.unix_micros("event_tm").alias("event_us"),
+                    F.when(F.col("role") == 0, F.col("event_tm")).alias("trade_clock"))
+            .drop("event_tm").withWatermark("trade_clock", delay))
     enriched = rows.groupBy(*_ENRICH_KEY).applyInPandasWithState(
-        _enrich_step(window_minutes * MICROS_PER_MINUTE), _ENRICH_OUT, _ENRICH_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
+        _enrich_step(window_minutes * MICROS_PER_MINUTE, history_minutes * MICROS_PER_MINUTE), _ENRICH_OUT,
+        _ENRICH_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     return enriched.select("trade_dt", "symbol", F.timestamp_micros("event_tm_us").alias("event_tm"),
                            "event_seq_nb", "exchange", "bid_pr", "bid_size", "ask_pr", "ask_size",
                            "last_trade_pr", "last_mov_avg_pr")
