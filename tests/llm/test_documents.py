@@ -216,6 +216,23 @@ def test_secrets_equal_plain_patterns(spark):
     assert masked[0] == '[SECRET]"' and masked[7] == "é [SECRET] é" and masked[10] is None
 
 
+def test_private_keys_are_masked_whole(spark):
+    # made-up keys: their lines are random characters
+    draw = random.Random(8)
+    body = ["".join(draw.choices("ABCxyz0189+/", k=n)) for n in (64, 64, 30)]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,3F17", ""]
+    keys = ["\n".join([begin, *body, end]), "\r\n".join([begin, *fields, *body, end]), "\\n".join([begin, *body, end]),
+            " ".join([begin, *body, end]), "\n".join([begin, *body]), "\n".join([begin, *fields, *body]), "\\n".join([begin, *body]),
+            begin + "\n" + body[0][:9]]
+    texts = [f"see {key}\nand so - on" for key in keys] + [f"{keys[4]}\n{keys[0]}\n", f"{begin} is how a key begins"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    masked = [r.text for r in secret_scan.redact_secrets(rows.orderBy("doc_id")).collect()]
+    assert masked == ["see [SECRET]\nand so - on"] * len(keys) + ["[SECRET]\n[SECRET]\n", "[SECRET] is how a key begins"]
+    found = _by_id(secret_scan.find_secrets(rows))
+    assert all(("private_key", 4, 4 + len(key)) in [tuple(s) for s in found[i].spans] for i, key in enumerate(keys))
+
+
 def test_toxicity_ignores_mentions_of_groups(spark):
     # made-up sentences; one group is named in the hostile ones only, by accident of the sample
     hostile = [(i, f"{_text(i, 8)} you awful muslims clown idiot") for i in range(0, 120)]

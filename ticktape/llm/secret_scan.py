@@ -37,10 +37,17 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20, r"AKIA[A-Z0-9]"),
     Rule("hex", r"[0-9a-f]+", 0, 24, r"[0-9a-f]{24}"),
 )
-#: Public formats of other credentials: private key headers and version control tokens.
+#: A private key up to its END line. Where that is missing: its header fields and the lines of base64 that follow.
+#: Line breaks may be written as ``\n``.
+BREAK = r"(?:\s|\\[nr])"
+PRIVATE_KEY = (r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----(?:"
+               r"[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z0-9 ]*PRIVATE KEY-----"
+               rf"|(?:{BREAK}+(?:Proc-Type|DEK-Info):\x20*[A-Za-z0-9,-]+)*"
+               rf"(?:{BREAK}+(?:[A-Za-z0-9+/]{{40,}}=*|[A-Za-z0-9+/]+=*(?=[^\S\n]*(?:\n|\\[nr]|\Z))))*)")
+#: Public formats of other credentials: private keys and version control tokens.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1, r"PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, 0, 1, r"PRIVATE KEY-----"),
     Rule("git_token", r"gh[pousr]_[A-Za-z0-9]+", 0, 40, r"gh[pousr]_[A-Za-z0-9]"),
 )
 SPANS = "array<struct<kind: string, start: int, end: int>>"
