@@ -33,10 +33,45 @@ def pages(spark):
 
 def test_main_text(pages):
     got = {r.id: r.text for r in html_extraction.extract_text(pages).collect()}
-    assert got == {1: "First & own story", 2: "Site of the year Second story All rights reserved", 3: got[2], 4: "Title Text",
+    assert got == {1: "First & own story", 2: "Second story", 3: "Second story", 4: "Title Text out",
                    5: "", 6: "", 7: "plain < text", 8: " ".join(["long"] * 50_000)}
 
 
+def test_copies_are_compared_with_other_content(spark):
+    frame = "<div>Site of the year</div>{}<div>All rights reserved</div>"
+    story = [f"<p>Part {i} of a long story that fills many lines" for i in range(12)]
+    changed = ["".join([*story[:i], f"<p>Changed {i}", *story[i + 1:]]) for i in range(12)]
+    bodies = [(f"/a/{i:02}?page={i}", x) for i, x in enumerate(changed)] + [("/b", "<p>Other"), ("/c", "<p>Third")]
+    teasers = "<article>Teaser {}</article><div>The body of page {}</div><article>By our staff</article>"
+    rows = [(i, f"http://a.org{path}", _page(frame.format(x))) for i, (path, x) in enumerate(bodies)]
+    rows += [(100 + i, f"http://b.org/{i}", _page(frame.format(teasers.format(i, i)))) for i in range(3)]
+    df = spark.createDataFrame(rows, "page_id int, url string, html string")
+    want = {i: " ".join(t for t in x.split("<p>") if t) for i, (_, x) in enumerate(bodies)}
+    want |= {100: "Teaser 0 The body of page 0 By our staff", 101: "Teaser 1 The body of page 1", 102: "Teaser 2 The body of page 2 By our staff"}
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in (1, 8):  # the cuts between slabs must not matter
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            assert {r.id: r.text for r in html_extraction.extract_text(df).collect()} == want
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_slabs_know_the_pages_beyond_them():
+    draw = random.Random(3)
+    page = lambda host, text: html_extraction.Page(host, "/", [text], [9], [])
+    for _ in range(300):
+        pages = sorted(page(draw.choice("ab"), draw.randint(0, 1)) for _ in range(draw.randint(1, 12)))
+        draw.shuffle(pages)
+        pages.sort(key=lambda x: x.host)
+        cuts = sorted({0, len(pages), *(draw.randint(0, len(pages)) for _ in range(4))})
+        slabs = {i: pages[a:b] for i, (a, b) in enumerate(zip(cuts, cuts[1:]))}
+        other = html_extraction.other_content
+        beyond = html_extraction._beyond({i: html_extraction.slab_ends(x) for i, x in slabs.items()})
+        assert [y for i, x in slabs.items() for y in other(x, beyond[i][0])] == other(pages, None)
+        assert [y for i, x in slabs.items() for y in other(x[::-1], beyond[i][1])[::-1]] == other(pages[::-1], None)[::-1]
+
+
 def test_common_lines_are_longest():
     draw = random.Random(1)
     for _ in range(500):

@@ -12,6 +12,14 @@ from pyspark.sql import functions as F
 KEYS_PER_SLAB = 16
 
 
+def slab_cuts(rows: DataFrame, key: str) -> list:
+    """Existing keys that cut the order of ``key`` into even slabs, from a bounded sample."""
+    slabs = 3 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = rows.select(F.col(key).alias("k"))
+    drawn = sorted(r.k for r in keys.orderBy(F.xxhash64("k")).limit(slabs * KEYS_PER_SLAB).collect())
+    return sorted(set(drawn[KEYS_PER_SLAB::KEYS_PER_SLAB]))
+
+
 def with_next(rows: DataFrame, key: str, carry: list[str], wrap: bool = False) -> DataFrame:
     """Add ``next``: a struct of the ``carry`` columns of the row that follows in order of ``key``.
 
@@ -21,12 +29,8 @@ def with_next(rows: DataFrame, key: str, carry: list[str], wrap: bool = False) -
     otherwise its ``next`` is NULL. Keys must not be NULL; rows with equal keys follow each
     other in order of the carried columns.
     """
-    spark = rows.sparkSession
-    slabs = 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = rows.select(F.col(key).alias("k"))
-    drawn = sorted(r.k for r in keys.orderBy(F.xxhash64("k")).limit(slabs * KEYS_PER_SLAB).collect())
-    low = keys.agg(F.min("k").alias("k")).first().k
-    cuts = sorted(set(drawn[KEYS_PER_SLAB::KEYS_PER_SLAB]) - {low})
+    low = rows.agg(F.min(key).alias("k")).first().k
+    cuts = [k for k in slab_cuts(rows, key) if k != low]
     visits = set(cuts)
 
     @F.pandas_udf("array<int>")
