@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,11 +104,34 @@ def test_url_models_tell_held_out_urls_apart(spark):
     draw = random.Random(6)
     url = lambda good: f"http://{draw.choice(['news', 'river', 'school'] if good else ['cheap', 'bets', 'pills'])}-{draw.choice(['one', 'town', 'blog'])}.org/{draw.randint(0, 999)}"
     rows = [(url(i % 2), bool(i % 2)) for i in range(3000)]
-    models = url_filter.fit_urls(spark.createDataFrame(rows[:2000], "url string, accepted boolean"))
-    import pyarrow as pa
-
-    scores = url_filter.url_scores(pa.array([u for u, _ in rows[2000:]]), models.counts)
-    assert sum((s >= models.threshold) == good for s, (_, good) in zip(scores, rows[2000:])) > 980
+    urls = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "id int, url string, accepted boolean")
+    fitted = urls.where("id < 2000")
+    counts = url_filter.url_counts(fitted.where(~url_filter.held_out_url()))
+    scored = url_filter.with_url_scores(urls, counts).persist()
+    threshold = url_filter.score_threshold(scored.where("id < 2000").where(url_filter.held_out_url()))
+    assert sum((r.score >= threshold) == r.accepted for r in scored.where("id >= 2000").collect()) > 980
+
+
+def test_url_scores_are_exact_for_many_contexts(spark):
+    draw = random.Random(7)
+    rows = [(i, "".join(draw.choices("abcdefghijklmnopqrstuvwxyz/.-é", k=40)), bool(i % 2)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "id int, url string, accepted boolean")
+    got = {r.id: r.score for r in url_filter.with_url_scores(df, url_filter.url_counts(df)).collect()}
+    seen = {False: Counter(), True: Counter()}
+    grams = lambda url: [[(s[i - n:i], s[i:i + 1]) for n in range(min(i, 5) + 1)] for s in [b"\0" + url.encode()] for i in range(1, len(s))]
+    for _, url, accepted in rows:
+        for place in grams(url):
+            for context, char in place:
+                seen[accepted].update([(context, char), context])
+    assert len(seen[True]) > 1 << 18
+    for i, url, _ in rows[:100]:
+        total = 0
+        for place in grams(url):
+            p = {False: 1 / 256, True: 1 / 256}
+            for context, char in place:
+                p = {m: (seen[m][context, char] + 2 * p[m]) / (seen[m][context] + 2) for m in p}
+            total += math.log(p[True] / p[False])
+        assert abs(got[i] - total / len(url.encode())) < 1e-9
 
 
 def test_archives_round_trip(spark, pages, scratch):

@@ -10,13 +10,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticktape.llm.shingles import mix, text_bytes
-from ticktape.llm.tables import LOWER, UPPER, read_corpus
+from ticktape.llm.shingles import text_bytes
+from ticktape.llm.tables import LOWER, UPPER, read_corpus, stored
 
 #: Longest context, in bytes, that a character is predicted from.
 ORDER = 5
-#: Counts are kept in this many slots by hash, which bounds the models for any number of URLs.
-SLOTS = 1 << 18
+#: Bits of a character in a key: 256 bytes and the mark before the first one.
+BITS = 9
+#: URLs are scored in blocks of about this many; each block fetches the counts that it needs once.
+BLOCK = 500
 #: How many observations the next shorter context counts for.
 PRIOR = 2.0
 
@@ -53,93 +55,100 @@ def rule_for(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     return found
 
 
-class UrlModels(NamedTuple):
-    """``counts[m, 0]`` how often a context and character came in model m, ``counts[m, 1]`` the context
-    (0 rejected, 1 accepted); URLs that score below ``threshold`` are rejected."""
-
-    counts: np.ndarray
-    threshold: float
-
-
-def _slots(urls: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slots of every character with its context, and of the context alone, by context length; and each
-    character's URL. -1: the URL has no such context there. Digits count alike."""
+def _keys(urls: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of every character with its context, and of the context alone, by context length; and each
+    character's URL. Keys hold the characters themselves, so different contexts never share one.
+    -1: the URL has no such context there. Digits count alike."""
     data, at = text_bytes(urls)
-    data = np.where((data >= 48) & (data <= 57), 48, data).astype(np.uint64) + np.uint64(1)
+    data = np.where((data >= 48) & (data <= 57), 48, data).astype(np.int64) + 1
     owner = np.repeat(np.arange(len(at) - 1), np.diff(at))
     place = np.arange(len(data)) - at[owner]
-    context = np.zeros(len(data), np.uint64)
+    context = np.zeros(len(data), np.int64)
     both, alone = [], []
     for length in range(ORDER + 1):
         if length:
-            before = np.zeros(len(data), np.uint64)
+            before = np.zeros(len(data), np.int64)
             before[length:] = data[:-length]
             before[place < length] = 0  # one mark stands before the first character
-            context = mix(context + before + np.uint64(length))
-        usable = place >= length - 1
-        for out, key in ((both, mix(context ^ (data << np.uint64(40)))), (alone, context)):
-            out.append(np.where(usable, (mix(key + np.uint64(length)) % np.uint64(SLOTS)).astype(np.int64), -1))
+            context = context | before << BITS * (length - 1)
+        usable, kind = place >= length - 1, length << BITS * (ORDER + 1)
+        both.append(np.where(usable, context << BITS | data | kind, -1))
+        alone.append(np.where(usable, context | kind | 1 << 60, -1))
     return np.array(both), np.array(alone), owner
 
 
-def url_scores(urls: pa.Array, counts: np.ndarray) -> np.ndarray:
+def url_counts(urls: DataFrame) -> DataFrame:
+    """``key, n0, n1``: how often each context, and each character after it, came in rejected and in accepted
+    URLs (``url, accepted``). The table has a row for every distinct one."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both, alone, owner = _keys(batch["url"])
+            keys, at = np.unique(np.concatenate([both, alone]), return_inverse=True)
+            accepted = np.tile(batch["accepted"].to_numpy()[owner], 2 * (ORDER + 1))
+            n = [np.bincount(at.ravel(), accepted == model, len(keys)).astype(np.int64) for model in (0, 1)]
+            yield pa.RecordBatch.from_arrays([pa.array(x[keys >= 0]) for x in (keys, *n)], ["key", "n0", "n1"])
+
+    return stored(urls.select("url", F.col("accepted").cast("int").alias("accepted"))
+                  .mapInArrow(count, "key bigint, n0 bigint, n1 bigint")
+                  .groupBy("key").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")), "url-counts")
+
+
+def _scores(urls: pa.Array, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Mean log-likelihood ratio per character, accepted against rejected; 0 for an empty URL."""
-    both, alone, owner = _slots(urls)
-    logs = []
-    for own, context in counts:
-        p = np.full(len(owner), 1 / 256)
-        for b, a in zip(both, alone):
-            p = np.where(b >= 0, (own[b] + PRIOR * p) / (np.maximum(context[a], own[b]) + PRIOR), p)
-        logs.append(np.log(p))
-    total = np.bincount(owner, logs[1] - logs[0], len(urls)) if len(owner) else np.zeros(len(urls))
+    both, alone, owner = _keys(urls)
+    order = np.argsort(keys)
+    keys, counts = np.append(keys[order], 1 << 62), np.append(counts[:, order], [[0], [0]], 1)
+
+    def look_up(wanted: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(keys, wanted)
+        return np.where(keys[at] == wanted, counts[:, at], 0)
+
+    p = np.full((2, len(owner)), 1 / 256)
+    for b, a in zip(both, alone):
+        p = np.where(b >= 0, (look_up(b) + PRIOR * p) / (look_up(a) + PRIOR), p)
+    total = np.bincount(owner, np.log(p[1]) - np.log(p[0]), len(urls)) if len(owner) else np.zeros(len(urls))
     return total / np.maximum(1, np.bincount(owner, minlength=len(urls)))
 
 
-def fit_urls(urls: DataFrame) -> UrlModels:
-    """Count the characters of all labelled URLs (``url, accepted``) and calibrate the threshold.
+def with_url_scores(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """``rows`` (``id, url`` and others) with the ``score`` of each URL by ``url_counts``."""
+    blocks = rows.count() // BLOCK + 1
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", "url"), F.lit(blocks)))
 
-    A fifth of the URLs, by hash, is kept out of the counts; the threshold is where the error
-    rates of both classes there add up to the least. Without URLs of both classes nothing is
-    rejected.
-    """
-    labelled = urls.select(F.coalesce("url", F.lit("")).alias("url"), F.col("accepted").cast("int").alias("accepted"))
-    aside = F.crc32("url") % 5 == 0
+    def needed(table: pa.Table) -> pa.Table:
+        both, alone, _ = _keys(table["url"].combine_chunks())
+        keys = np.unique(np.concatenate([both, alone]))
+        return pa.table({"block": np.full(len(keys), table["block"][0].as_py()), "key": keys})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, 2, SLOTS), np.int64)
-        for batch in batches:
-            accepted = batch["accepted"].to_numpy()
-            both, alone, owner = _slots(batch["url"])
-            for model in (0, 1):
-                own = accepted[owner] == model
-                for part, slots in enumerate((both[:, own], alone[:, own])):
-                    sums[model, part] += np.bincount(slots[slots >= 0], minlength=SLOTS)
-        filled = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_pydict({"slot": filled, "n": sums.ravel()[filled]})
-
-    found = (labelled.where(~aside).mapInArrow(count, "slot bigint, n bigint")
-             .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())  # at most 4 * SLOTS rows
-    counts = np.zeros(4 * SLOTS)
-    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
-    counts = counts.reshape(2, 2, SLOTS)
-
-    bins = (labelled.where(aside).withColumn("score", F.round(_score_column(counts)("url"), 2))
-            .groupBy("score").agg(F.sum("accepted").alias("good"), F.count("*").alias("n")).orderBy("score").collect())
+    def score(urls: pa.Table, known: pa.Table) -> pa.Table:
+        n = np.array([known["n0"].to_numpy(), known["n1"].to_numpy()], float)
+        found = _scores(urls["url"].combine_chunks(), known["key"].to_numpy(), n)
+        return urls.drop_columns(["block"]).append_column("score", pa.array(found, pa.float64()))
+
+    known = (dealt.select("block", "url").groupBy("block").applyInArrow(needed, "block bigint, key bigint")
+             .join(counts, "key").select("block", "key", "n0", "n1"))
+    return (dealt.groupBy("block").cogroup(known.groupBy("block"))
+            .applyInArrow(score, rows.withColumn("score", F.lit(None).cast("double")).schema))
+
+
+def held_out_url():
+    """A fifth of all URLs, by hash, which is kept out of the counts."""
+    return F.crc32("url") % 5 == 0
+
+
+def score_threshold(scored: DataFrame) -> float:
+    """URLs that score less are rejected: where the error rates of both classes of held-out URLs
+    (``score, accepted``) add up to the least. Without URLs of both classes nothing is rejected."""
+    bins = (scored.withColumn("score", F.round("score", 2)).groupBy("score")
+            .agg(F.sum(F.col("accepted").cast("int")).alias("good"), F.count("*").alias("n")).orderBy("score").collect())
     good, bad = (np.array([x for x in y], float) for y in ([r.good for r in bins], [r.n - r.good for r in bins]))
     if not good.sum() or not bad.sum():
-        return UrlModels(counts, float("-inf"))
+        return float("-inf")
     wrong = np.append(0, np.cumsum(good)) / good.sum() + 1 - np.append(0, np.cumsum(bad)) / bad.sum()
     cut = int(wrong.argmin())
     edges = [r.score for r in bins]
-    return UrlModels(counts, float("-inf") if not cut else edges[-1] + 0.01 if cut == len(edges) else (edges[cut - 1] + edges[cut]) / 2)
-
-
-def _score_column(counts: np.ndarray):
-    @F.arrow_udf("double")
-    def score(urls: pa.Array) -> pa.Array:
-        return pa.array(url_scores(urls, counts))
-
-    return score
+    return float("-inf") if not cut else edges[-1] + 0.01 if cut == len(edges) else (edges[cut - 1] + edges[cut]) / 2
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
@@ -152,10 +161,12 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str =
     rows = pages.select(F.col(id_col).alias("id"), url.alias("url"))
     host, path = host_and_path(F.col("url"))
     rows = rows.withColumns({"host": host, "path": path}).withColumn("said", rule_for(F.col("host"), F.col("path"), rules))
-    models = fit_urls(rows.where("said IS NOT NULL").select("url", (F.col("said.verdict") == "allow").alias("accepted")))
-    own = F.when(F.col("score") >= models.threshold, "allow").otherwise("block")
-    return (rows.withColumn("score", _score_column(models.counts)("url"))
-            .select("id", "host", "path", "said.rule", F.coalesce("said.verdict", own).alias("verdict"), "score"))
+    accepted = (F.col("said.verdict") == "allow").alias("accepted")
+    counts = url_counts(rows.where("said IS NOT NULL").where(~held_out_url()).select("url", accepted))
+    scored = stored(with_url_scores(rows, counts), "url-scores")
+    threshold = score_threshold(scored.where("said IS NOT NULL").where(held_out_url()).select("score", accepted))
+    own = F.when(F.col("score") >= threshold, "allow").otherwise("block")
+    return scored.select("id", "host", "path", "said.rule", F.coalesce("said.verdict", own).alias("verdict"), "score")
 
 
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
