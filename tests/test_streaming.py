@@ -20,8 +20,7 @@ from ticktape.schemas import COMMON_EVENT_SCHEMA, QUOTE_SCHEMA, TRADE_SCHEMA
 from ticktape.streaming.bars import start_bar_stream
 from ticktape.streaming.dedup import start_trade_dedup
 from ticktape.streaming.ingest import start_feed_ingestion
-from ticktape.streaming.report import (last_trade_values, start_watermarked_enrichment, trades_in_order,
-                                       trades_still_needed)
+from ticktape.streaming.report import last_trade_values, start_watermarked_enrichment, trades_in_order
 
 UTC = dt.timezone.utc
 DAY = dt.date(2024, 1, 2)
@@ -130,19 +129,18 @@ def _brute_force_values(trades, at, window):
     return price, average
 
 
-def test_last_trade_values_equal_brute_force_also_after_trimming():
+def test_last_trade_values_equal_brute_force():
     draw = np.random.default_rng(5)
     for _ in range(150):
         trades = [(int(draw.integers(0, 40)), [None, 1, 2][draw.integers(3)], [None, "1.5", "2", "7.25"][draw.integers(4)])
                   for _ in range(draw.integers(0, 12))]
-        window, since = int(draw.integers(0, 15)), int(draw.integers(0, 45))
+        window = int(draw.integers(0, 15))
         table = trades_in_order(*([t[k] for t in trades] for k in range(3)))
-        for rows, times in ((table, range(-1, 50)), (trades_still_needed(table, since, window), range(since, 50))):
-            price, average = last_trade_values(rows.reset_index(drop=True), np.array(times), window)
-            for at, p, a in zip(times, price, average):
-                want_price, want_average = _brute_force_values(trades, at, window)
-                assert p == want_price
-                assert np.isnan(a) if want_average is None else abs(a - want_average) < 1e-9
+        price, average = last_trade_values(table, np.arange(-1, 50), window)
+        for at, p, a in zip(range(-1, 50), price, average):
+            want_price, want_average = _brute_force_values(trades, at, window)
+            assert p == want_price
+            assert np.isnan(a) if want_average is None else abs(a - want_average) < 1e-9
 
 
 def test_watermarked_quotes_keep_their_own_last_trade(spark, scratch):
@@ -156,7 +154,7 @@ def test_watermarked_quotes_keep_their_own_last_trade(spark, scratch):
         ([_trade(11, 0, None, 3, None), _trade(12, 30, None, 4, "110")], [quote(10, 1, 4), quote(11, 30, 5)]),
         ([_trade(10, 10, None, 5, "1")], [quote(10, 20, 6), quote(10, 30, 7)]),   # this trade is behind the watermark
         ([_trade(15, 0, None, 6, "120")], [quote(15, 0, 8)]),
-        ([], [quote(12, 40, 9), quote(14, 0, 10), quote(16, 0, 11)]),            # the first one is older than the history kept
+        ([], [quote(12, 40, 9), quote(14, 0, 10), quote(16, 0, 11)]),            # the first one is over two hours behind the watermark
     ]
     trades, quotes, out, ckpt = (os.path.join(scratch, x) for x in ("trades", "quotes", "out", "ckpt"))
     for t, q in steps:
@@ -165,5 +163,5 @@ def test_watermarked_quotes_keep_their_own_last_trade(spark, scratch):
         start_watermarked_enrichment(spark, trades, quotes, out, ckpt).awaitTermination()
     got = {r.event_seq_nb: (r.last_trade_pr and int(r.last_trade_pr), r.last_mov_avg_pr) for r in spark.read.parquet(out).collect()}
     assert got == {1: (None, None), 2: (105, 103.5), 3: (102, 102.0), 4: (None, None), 5: (105, 103.5),
-                   6: (105, 103.5), 7: (105, 103.5), 8: (120, 120.0), 9: (None, None), 10: (110, 110.0), 11: (120, 120.0)}
+                   6: (105, 103.5), 7: (105, 103.5), 8: (120, 120.0), 9: (110, 110.0), 10: (110, 110.0), 11: (120, 120.0)}
     assert spark.read.parquet(out).count() == 11

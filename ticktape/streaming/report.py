@@ -23,7 +23,7 @@ behind an event-time watermark.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -159,13 +159,13 @@ def last_trade_values(trades: pd.DataFrame, times: np.ndarray, window_us: int) -
     return latest(trades["price"].to_numpy(object), priced, None), latest(average, n > 0, np.nan)
 
 
-def trades_still_needed(trades: pd.DataFrame, since_us: int, window_us: int) -> pd.DataFrame:
-    """The trades that decide the values of any quote at ``since_us`` or later."""
-    before = trades["us"][(trades["us"] <= since_us) & trades["price"].notna()]
-    return trades[trades["us"] >= (before.max() - window_us if len(before) else since_us)]
+def session_expiry_us(day: date | None, trades: pd.DataFrame, open_us: int) -> int:
+    """When a session expires: ``open_us`` after the end of its date or after its last trade, if that is later."""
+    day_end = 0 if pd.isna(day) else ((day - date(1970, 1, 1)).days + 1) * MICROS_PER_DAY
+    return max(day_end, int(trades["us"].max())) + open_us
 
 
-def _enrich_step(window_us: int, history_us: int):
+def _enrich_step(window_us: int, open_us: int):
     def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
@@ -174,14 +174,11 @@ def _enrich_step(window_us: int, history_us: int):
         new = rows[(rows["role"] == 0) & rows["event_us"].notna()]
         kept = state.get if state.exists else ([], [], [])
         trades = trades_in_order(*(list(old) + new[c].tolist() for old, c in zip(kept, ("event_us", "event_seq_nb", "trade_pr"))))
-        watermark_ms = state.getCurrentWatermarkMs()
-        since_us = watermark_ms * 1000 - history_us
 
         quotes = rows[rows["role"] == 1]
         if len(quotes):
-            times = quotes["event_us"].to_numpy(float)
-            known = times >= since_us  # not so for a quote without a time
-            price, average = last_trade_values(trades, np.where(known, times, 0).astype(np.int64), window_us)
+            known = quotes["event_us"].notna().to_numpy()
+            price, average = last_trade_values(trades, quotes["event_us"].fillna(0).to_numpy(np.int64), window_us)
             out = quotes[["event_seq_nb", "bid_pr", "bid_size", "ask_pr", "ask_size"]].assign(
                 event_tm_us=quotes["event_us"], last_trade_pr=np.where(known, price, None),
                 last_mov_avg_pr=np.where(known, average, np.nan))
@@ -189,10 +186,8 @@ def _enrich_step(window_us: int, history_us: int):
                 out[name] = pd.Series([value] * len(out), index=out.index, dtype=object)
             yield out[[field.split()[0] for field in _ENRICH_OUT.split(", ")]]
 
-        trades = trades_still_needed(trades, since_us, window_us)
-        # A day after the last trade no quote of its session is due any more.
-        expiry_ms = (int(trades["us"].max()) + history_us + MICROS_PER_DAY) // 1000 if len(trades) else 0
-        if expiry_ms > max(watermark_ms, 0):
+        expiry_ms = session_expiry_us(key[0], trades, open_us) // 1000 if len(trades) else 0
+        if expiry_ms > max(state.getCurrentWatermarkMs(), 0):
             state.update((trades["us"].tolist(), [None if pd.isna(x) else int(x) for x in trades["seq"]],
                           [None if p is None else str(p) for p in trades["price"]]))
             state.setTimeoutTimestamp(expiry_ms)
@@ -202,14 +197,14 @@ def _enrich_step(window_us: int, history_us: int):
 
 
 def watermarked_enrichment(trades: DataFrame, quotes: DataFrame, delay: str = "10 minutes",
-                           window_minutes: int = 30, history_minutes: int = 120) -> DataFrame:
+                           window_minutes: int = 30, open_days: int = 7) -> DataFrame:
     """Every streamed quote with the last trade price and 30-minute average at its own time.
 
     A quote comes out in the micro-batch that brings it, with the values that the trades
     received by then give. Trades more than ``delay`` behind the latest trade time seen (the
-    watermark) are dropped; quotes never are. Per instrument-day the state keeps the trades
-    that quotes up to ``history_minutes`` behind the watermark need. Older quotes, and quotes
-    without a time, have NULL trade values.
+    watermark) are dropped; quotes never are. The state keeps all trades of an instrument-day
+    until the watermark is ``open_days`` past its session. Quotes that come later still, and
+    quotes without a time, have NULL trade values.
     """
     t = trades.select(*_ENRICH_KEY, "event_tm", "event_seq_nb", F.col("trade_pr").cast("string").alias("trade_pr"),
                       F.lit(0).alias("role"))
@@ -221,7 +216,7 @@ def watermarked_enrichment(trades: DataFrame, quotes: DataFrame, delay: str = "1
                     F.when(F.col("role") == 0, F.col("event_tm")).alias("trade_clock"))
             .drop("event_tm").withWatermark("trade_clock", delay))
     enriched = rows.groupBy(*_ENRICH_KEY).applyInPandasWithState(
-        _enrich_step(window_minutes * MICROS_PER_MINUTE, history_minutes * MICROS_PER_MINUTE), _ENRICH_OUT,
+        _enrich_step(window_minutes * MICROS_PER_MINUTE, open_days * MICROS_PER_DAY), _ENRICH_OUT,
         _ENRICH_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     return enriched.select("trade_dt", "symbol", F.timestamp_micros("event_tm_us").alias("event_tm"),
                            "event_seq_nb", "exchange", "bid_pr", "bid_size", "ask_pr", "ask_size",
