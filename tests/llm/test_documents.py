@@ -216,6 +216,12 @@ def test_secrets_equal_plain_patterns(spark):
     assert masked[0] == '[SECRET]"' and masked[7] == "é [SECRET] é" and masked[10] is None
 
 
+def test_texts_of_a_repeated_id_are_told_apart(spark):
+    rows = [(1, "copy"), (1, "own"), (2, "copy"), (3, "x"), (3, "x"), (3, "y"), (4, "z")]
+    kept = exact_dedup.without_copies(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert sorted(map(tuple, kept.collect())) == [(1, "own"), (2, "copy"), (3, "x"), (3, "y"), (4, "z")]
+
+
 def test_private_keys_are_masked_whole(spark):
     # made-up keys: their lines are random characters
     draw = random.Random(8)

@@ -51,9 +51,13 @@ def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     groups = stored(exact_groups(docs, id_col, text_col, keep).groupBy("id", "text_sha256")
                     .agg(F.max("kept").alias("kept"), F.count("*").alias("n")), "copies")
-    gone, repeated = groups.where("NOT kept").select("id"), groups.where("kept AND n > 1").select("id")
-    once = rows_without_ids(docs, id_col, gone.union(repeated))
-    return once.unionByName(rows_with_ids(docs, id_col, repeated).dropDuplicates([id_col]))
+    ids = groups.groupBy("id").agg(F.max("kept").alias("some"), F.min("kept").alias("every"), F.count("*").alias("texts"), F.max("n").alias("n"))
+    apart = ids.where("some AND (texts > 1 OR n > 1)").select("id")  # here the id alone can't tell which rows stay
+    once = rows_without_ids(docs, id_col, ids.where("NOT every").select("id").union(apart))
+    stay = groups.where("kept").select(F.col("id").alias("_id"), F.col("text_sha256").alias("_sha"))
+    told = (rows_with_ids(docs, id_col, apart).withColumn("_text", F.sha2(ascii_lower(F.col(text_col)), 256))
+            .join(stay, (F.col(id_col) == F.col("_id")) & (F.col("_text") == F.col("_sha")), "left_semi"))
+    return once.unionByName(told.dropDuplicates([id_col, "_text"]).drop("_text"))
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
