@@ -1,4 +1,4 @@
-"""The next row in a global order, without sorting everything in one task."""
+"""Places and next rows in a global order, without sorting everything in one task."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticktape.llm.tables import stored
+
 #: Keys drawn for each slab; more make slabs more even.
 KEYS_PER_SLAB = 16
 
@@ -48,3 +50,20 @@ def with_next(rows: DataFrame, key: str, carry: list[str], wrap: bool = False) -
     order = Window.partitionBy("_slab").orderBy("_guest", key, *carry)
     return (placed.withColumn("next", F.lead(F.struct(*carry)).over(order))
             .where(~F.col("_guest")).drop("_place", "_guest", "_slab"))
+
+
+def with_places(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Add ``place`` (from 0, by ``order`` within ``tree``) and ``n``, the rows of the tree.
+
+    ``rows`` should be a stored table with a non-NULL ``tree``. A tree may reach over many sorted files; each is
+    counted on its own.
+    """
+    ranked = stored(rows.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
+                    .withColumn("_at", F.monotonically_increasing_id()), "order")
+    ranked = ranked.withColumn("_file", F.shiftright("_at", 33))
+    files = ranked.groupBy("tree", "_file").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    tree = Window.partitionBy("tree")
+    before = tree.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select("tree", "_file", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"),
+                         F.sum("_n").over(tree).alias("n"))
+    return ranked.join(files, ["tree", "_file"]).withColumn("place", F.col("_at") + F.col("_shift")).drop("_at", "_file", "_shift")
