@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import repeat
 from typing import NamedTuple
 
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticktape.llm.neighbours import with_places
-from ticktape.llm.tables import read_corpus, stored
+from ticktape.llm.tables import read_corpus, slices, stored
 
 #: A word, or a mark that no phrase reaches over.
 TOKEN = re.compile(rb"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]")
@@ -36,8 +36,6 @@ MARK = re.compile(r"[.,;:!?\n-\r]")
 LEAST_COUNT, MOST_WORDS, TOP = 100, 5, 2000
 #: Words, or steps of a trie, that are broadcast at once.
 PART = 1_000_000
-#: Texts that a task handles at once.
-ROWS = 500
 
 
 class TriePart(NamedTuple):
@@ -89,16 +87,10 @@ def _lists(values: np.ndarray, offsets: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.array(values))
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, len(batch), ROWS):
-            yield batch.slice(at, ROWS)
-
-
 def count_words(texts: DataFrame) -> DataFrame:
     """``lang, word, a`` of ``texts`` (``lang, text``)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _slices(batches):
+        for part in slices(batches):
             found: dict[str, Counter] = defaultdict(Counter)
             for lang, text in zip(part["lang"].to_pylist(), part["text"].to_pylist()):
                 found[lang].update(TOKEN.findall(text.encode().lower()))
@@ -125,7 +117,7 @@ def number_words(texts: DataFrame, words: DataFrame, n_words: int) -> DataFrame:
         known, last = spark.sparkContext.broadcast(dict(numbers)), low + PART > n_words
 
         def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in _slices(batches):
+            for part in slices(batches):
                 found = []
                 for lang, text in zip(part["lang"].to_pylist(), part["text"].to_pylist()):
                     tokens = TOKEN.findall(text.encode().lower())
@@ -154,7 +146,7 @@ def _ahead(values: np.ndarray, by: int) -> np.ndarray:
 def count_candidates(rows: DataFrame, level: int, least: int) -> DataFrame:
     """``parent, word, a`` of the frequent phrases of ``level`` words, from the states of the level before."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _slices(batches):
+        for part in slices(batches):
             words, states = (part[c].flatten().to_numpy() for c in ("words", "states"))
             at = np.flatnonzero((states > 0) & (_ahead(states, 1) > 0))
             order = np.lexsort((words[at + level - 1], states[at]))
@@ -200,7 +192,7 @@ def advance(rows: DataFrame, level: int, trie: DataFrame, parts: list[tuple[int,
         part_of = spark.sparkContext.broadcast(TriePart(low, first, base, check))
 
         def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in _slices(batches):
+            for part in slices(batches):
                 words, states = (part[c].flatten().to_numpy() for c in ("words", "states"))
                 following = part_of.value.step(states, _ahead(words, level - 1))
                 if part["next"].null_count < len(part):

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ticktape.llm.components import connected_components
 from ticktape.llm.shingles import mix, shingle_sets
-from ticktape.llm.tables import read_corpus, rows_with_ids, stored
+from ticktape.llm.tables import read_corpus, rows_with_ids, slices, stored
 
 WIDTH, PERCENT = 5, 80
 #: Each size band reaches up to this many times its smallest size.
@@ -124,10 +124,10 @@ def _numbered(labels: pa.ChunkedArray) -> np.ndarray:
 def _sets_of(docs: DataFrame, width: int) -> DataFrame:
     """``id, n_shingles, set_key`` of each row; equal sets have equal keys."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(shingle_sets(batch["text"], width))
+        for part in slices(batches):
+            sets = list(shingle_sets(part["text"], width))
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(map(len, sets), pa.int64()),
+                [part["id"], pa.array(map(len, sets), pa.int64()),
                  pa.array([hashlib.blake2b(s, digest_size=16).digest() if len(s) else None for s in sets], pa.binary())],
                 ["id", "n_shingles", "set_key"])
 
@@ -138,21 +138,19 @@ def _tile_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``tile, id``: the tiles of each distinct set, once per task."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                owner, found = [], []
-                for i, s in enumerate(shingle_sets(part["text"], width)):
-                    key = hashlib.blake2b(s, digest_size=16).digest()
-                    if key not in seen:
-                        seen.add(key)
-                        found.append(tiles_of(s, percent))
-                        owner.append(np.full(len(found[-1]), i))
-                if len(seen) > SETS_KEPT:
-                    seen.clear()
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), part["id"].take(pa.array(np.concatenate(owner)))],
-                                                     ["tile", "id"])
+        for part in slices(batches):
+            owner, found = [], []
+            for i, s in enumerate(shingle_sets(part["text"], width)):
+                key = hashlib.blake2b(s, digest_size=16).digest()
+                if key not in seen:
+                    seen.add(key)
+                    found.append(tiles_of(s, percent))
+                    owner.append(np.full(len(found[-1]), i))
+            if len(seen) > SETS_KEPT:
+                seen.clear()
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), part["id"].take(pa.array(np.concatenate(owner)))],
+                                                 ["tile", "id"])
 
     return docs.mapInArrow(emit, f"tile bigint, id {docs.schema['id'].dataType.simpleString()}")
 
@@ -198,14 +196,12 @@ def _linked(pairs: DataFrame, rows: DataFrame, width: int, percent: int) -> Data
     texts = stored(rows_with_ids(rows, "id", nodes).dropDuplicates(["id"]), "texts")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                names = part["a"].to_pylist()
-                first = [i for i, a in enumerate(names) if not i or a != names[i - 1]]
-                left = dict(zip((names[i] for i in first), shingle_sets(part["text_a"].take(pa.array(first)), width)))
-                keep = [similar(left[a], right, percent) for a, right in zip(names, shingle_sets(part["text_b"], width))]
-                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        for part in slices(batches):
+            names = part["a"].to_pylist()
+            first = [i for i, a in enumerate(names) if not i or a != names[i - 1]]
+            left = dict(zip((names[i] for i in first), shingle_sets(part["text_a"].take(pa.array(first)), width)))
+            keep = [similar(left[a], right, percent) for a, right in zip(names, shingle_sets(part["text_b"], width))]
+            yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     both = (pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
             .select("a", "b", "text_a", "text_b"))
@@ -215,9 +211,9 @@ def _linked(pairs: DataFrame, rows: DataFrame, width: int, percent: int) -> Data
 def _bitmaps(texts: DataFrame, width: int) -> DataFrame:
     """``node, size, bits``: the bitmap of each text's shingles."""
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(shingle_sets(batch["text"], width))
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(map(len, sets), pa.int64()),
+        for part in slices(batches):
+            sets = list(shingle_sets(part["text"], width))
+            yield pa.RecordBatch.from_arrays([part["id"], pa.array(map(len, sets), pa.int64()),
                                               pa.array([bitmap(s, _bits_for(len(s))).tobytes() for s in sets], pa.binary())],
                                              ["node", "size", "bits"])
 
@@ -254,8 +250,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     ``component_id`` is the smallest id that can be reached over links. A text without words,
     or NULL, has no shingles and is linked with nothing. Ids must be distinct and not NULL;
-    rows that repeat an id share its group.
+    rows that repeat an id share its group. ``percent`` must be 67 or more, as similar sets are looked for in
+    neighbouring size bands only.
     """
+    if percent * BAND_RATIO < 100:
+        raise ValueError("percent must be at least 67")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sets = stored(_sets_of(rows, width), "shingle-sets")
     first = stored(sets.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("id").alias("node")), "distinct-sets")

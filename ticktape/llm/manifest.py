@@ -22,16 +22,15 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from ticktape.llm.neighbours import with_places
 from ticktape.llm.tables import ascii_lower, read_corpus, stored
 
 RUN = 16
-#: Levels of the subtree that one block holds, and the leaves of such a block.
+#: Levels of the subtree that one block holds.
 BLOCK_LEVELS = 3
-BLOCK = RUN ** BLOCK_LEVELS
 PATH = "array<struct<left: string, right: string>>"
 
 
@@ -75,70 +74,71 @@ def send_down(nodes: dict[tuple[int, int], str], levels: int, path: list[tuple[s
     return {place: found for (level, place), found in rest.items() if not level}
 
 
-def _in_order(block: pa.Table) -> tuple[pa.Table, int]:
+def _in_order(block: pa.Table, most: int) -> tuple[pa.Table, int]:
     """A block's rows by place, and its levels."""
     block = block.take(pa.array(np.argsort(block["place"].to_numpy())))
-    return block, min(BLOCK_LEVELS, height(block["n"][0].as_py()))
+    return block, min(most, height(block["n"][0].as_py()))
 
 
-def _blocks(nodes: DataFrame):
-    return nodes.groupBy("tree", F.floor(F.col("place") / BLOCK).cast("long").alias("block"))
+def _blocks(nodes: DataFrame, most: int) -> GroupedData:
+    return nodes.groupBy("tree", F.floor(F.col("place") / RUN ** most).cast("long").alias("block"))
 
 
-def climb(leaves: DataFrame) -> list[DataFrame]:
+def climb(leaves: DataFrame, most: int) -> list[DataFrame]:
     """``tree, n, place, digest`` of the leaves, of the tops of their blocks, and so on up to one node per tree."""
     def top(key: tuple, block: pa.Table) -> pa.Table:
-        block, levels = _in_order(block)
+        block, levels = _in_order(block, most)
         digest = send_up(block["digest"].to_pylist(), levels)[levels, 0]
-        n = -(-block["n"][0].as_py() // BLOCK)
+        n = -(-block["n"][0].as_py() // RUN ** most)
         return pa.table({"tree": [key[0].as_py()], "n": [n], "place": [key[1].as_py()], "digest": [digest]})
 
     stages = [leaves.select("tree", "n", "place", "digest")]
     while True:
-        stages.append(stored(_blocks(stages[-1]).applyInArrow(top, "tree string, n bigint, place bigint, digest string"), "manifest-nodes"))
+        stages.append(stored(_blocks(stages[-1], most).applyInArrow(top, "tree string, n bigint, place bigint, digest string"), "manifest-nodes"))
         if stages[-1].where("n > 1").isEmpty():
             return stages
 
 
-def descend(stages: list[DataFrame], paths: DataFrame) -> DataFrame:
+def descend(stages: list[DataFrame], paths: DataFrame, most: int) -> DataFrame:
     """``tree, place, path`` of the nodes of the first stage from those of the last."""
     def pass_on(key: tuple, block: pa.Table, path: pa.Table) -> pa.Table:
-        block, levels = _in_order(block)
+        block, levels = _in_order(block, most)
         found = send_down(send_up(block["digest"].to_pylist(), levels), levels, [(p["left"], p["right"]) for p in path["path"][0].as_py()])
         sides = [[{"left": a, "right": b} for a, b in found[i]] for i in range(len(block))]
         kind = pa.list_(pa.struct([("left", pa.string()), ("right", pa.string())]))
         return pa.table({"tree": block["tree"], "place": block["place"], "path": pa.array(sides, kind)})
 
     for nodes in reversed(stages[:-1]):
-        paths = stored(_blocks(nodes).cogroup(paths.groupBy("tree", "place")).applyInArrow(pass_on, f"tree string, place bigint, path {PATH}"),
+        paths = stored(_blocks(nodes, most).cogroup(paths.groupBy("tree", "place")).applyInArrow(pass_on, f"tree string, place bigint, path {PATH}"),
                        "manifest-paths")
     return paths
 
 
-def manifest(rows: DataFrame, id_type: str = "bigint") -> DataFrame:
+def manifest(rows: DataFrame, most: int = BLOCK_LEVELS) -> DataFrame:
     """``id, leaf, subroot, root, proof_sha256, folded_root, verified`` of leaves (``id, source, leaf, seen``).
 
     ``leaf`` is the digest of a row as it was recorded. ``seen`` is that of the row as it is found now, NULL if it was
     not looked at again; ``folded_root`` is worked out from it and the recorded siblings, and ``verified`` tells
     whether it is the root. A NULL source is one of its own and comes first. Rows of a source are ordered by id (NULL
-    first), rows that repeat an id by their digests. An empty table has no root and gives no rows.
+    first), rows that repeat an id by their digests. An empty table has no root and gives no rows. A task holds
+    subtrees of ``most`` levels.
     """
     leaves = stored(rows.select(F.coalesce(F.concat(F.lit("="), "source"), F.lit("-")).alias("tree"), "id", F.col("leaf").alias("digest"), "seen"), "leaves")
     placed = stored(with_places(leaves, ["id", "digest", "seen"]), "leaves")
-    stages = climb(placed)
+    stages = climb(placed, most)
     tops = stages[-1].select(F.lit("").alias("tree"), F.col("tree").alias("source"), "digest")
     sources = stored(with_places(tops, ["source"]), "sources")
-    over = climb(sources)
+    over = climb(sources, most)
     start = over[-1].select("tree", "place", F.array().cast(PATH).alias("path"))
     root = over[-1].select(F.col("tree"), F.col("digest").alias("root"))  # one row
-    of_source = (descend(over, start).join(sources, ["tree", "place"]).join(root, "tree")
+    of_source = (descend(over, start, most).join(sources, ["tree", "place"]).join(root, "tree")
                  .select(F.col("source").alias("tree"), F.lit(0).cast("long").alias("place"), "path", F.col("digest").alias("subroot"), "root"))
     of_source = stored(of_source, "sources")
-    upper = descend(stages[1:], of_source.select("tree", "place", "path"))
+    upper = descend(stages[1:], of_source.select("tree", "place", "path"), most)
     of_block = upper.join(of_source.select("tree", "subroot", "root"), "tree")
 
     def prove(key: tuple, block: pa.Table, top: pa.Table) -> pa.Table:
-        block, levels = _in_order(block)
+        block, levels = _in_order(block, most)
         recorded, seen = block["digest"].to_pylist(), block["seen"].to_pylist()
         above, root = [(p["left"], p["right"]) for p in top["path"][0].as_py()], top["root"][0].as_py()
         path_of = send_down(send_up(recorded, levels), levels, above)
@@ -153,8 +153,8 @@ def manifest(rows: DataFrame, id_type: str = "bigint") -> DataFrame:
         return pa.table({"id": block["id"], "leaf": block["digest"], "subroot": same("subroot"), "root": same("root"),
                          "proof_sha256": proofs, "folded_root": folded, "verified": [f == root for f in folded]})
 
-    return _blocks(placed).cogroup(of_block.groupBy("tree", "place")).applyInArrow(
-        prove, f"id {id_type}, leaf string, subroot string, root string, proof_sha256 string, folded_root string, verified boolean")
+    return _blocks(placed, most).cogroup(of_block.groupBy("tree", "place")).applyInArrow(
+        prove, f"id {rows.schema['id'].dataType.simpleString()}, leaf string, subroot string, root string, proof_sha256 string, folded_root string, verified boolean")
 
 
 def row_digest(*values: Column) -> Column:
@@ -170,4 +170,4 @@ def audited_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     changed = F.when(F.col("text").isNotNull(), ascii_lower(F.col("text")))
     checked = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     leaves = docs.select(F.col("doc_id").alias("id"), "source", row(F.col("text")).alias("leaf"), F.when(checked, row(changed)).alias("seen"))
-    return manifest(leaves, docs.schema["doc_id"].dataType.simpleString()).withColumnRenamed("id", "doc_id")
+    return manifest(leaves).withColumnRenamed("id", "doc_id")

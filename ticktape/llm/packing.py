@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ticktape.llm.packing_plan import plan_sequences
 from ticktape.llm.remembered_ids import RememberedIds
-from ticktape.llm.tables import read_corpus, stored
+from ticktape.llm.tables import read_corpus, slices, stored
 
 CAPACITY = 2048
 
@@ -62,21 +62,19 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = word_tokens(tokenizer_path)
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                owner, found = [], []
-                for i, ids in enumerate(tokens.encode(part["text"].to_pylist())):
-                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
-                    for piece, start in enumerate(range(0, len(ids), capacity)):
-                        own = ids[start:start + capacity]
-                        owner.append(i)
-                        found.append((piece, start, len(own), zlib.crc32(own.tobytes())))
-                piece, start, length, crc = zip(*found)
-                yield pa.RecordBatch.from_arrays(
-                    [part["id"].take(pa.array(owner)), pa.array(piece, pa.int32()),
-                     *(pa.array(x, pa.int64()) for x in (start, length, crc))],
-                    ["id", "piece", "start", "length", "ids_crc32"])
+        for part in slices(batches):
+            owner, found = [], []
+            for i, ids in enumerate(tokens.encode(part["text"].to_pylist())):
+                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+                for piece, start in enumerate(range(0, len(ids), capacity)):
+                    own = ids[start:start + capacity]
+                    owner.append(i)
+                    found.append((piece, start, len(own), zlib.crc32(own.tobytes())))
+            piece, start, length, crc = zip(*found)
+            yield pa.RecordBatch.from_arrays(
+                [part["id"].take(pa.array(owner)), pa.array(piece, pa.int32()),
+                 *(pa.array(x, pa.int64()) for x in (start, length, crc))],
+                ["id", "piece", "start", "length", "ids_crc32"])
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(cut, f"id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint")

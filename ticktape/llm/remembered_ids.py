@@ -7,8 +7,10 @@ from itertools import chain
 
 import numpy as np
 
-#: A worker forgets its words when it holds this many.
-WORDS_KEPT = 1_000_000
+#: A worker forgets its words when they may take this many bytes.
+BYTES_KEPT = 48 << 20
+#: About what a word takes beside its own letters and ids: its number, its entry and its place.
+BYTES_OF_A_WORD = 180
 
 
 class _Numbers(dict):
@@ -43,12 +45,18 @@ class RememberedIds:
         self.words = _Numbers()
         self.start = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.uint32)
+        self.letters = 0
+
+    def bytes_kept(self) -> int:
+        """About the memory that the remembered words take."""
+        return len(self.words) * BYTES_OF_A_WORD + self.letters + self.ids.nbytes
 
     def learn(self) -> None:
         """Work out the ids of words that were looked up for the first time."""
         old, whole, parts = len(self.start) - 1, [], []
         for word in self.words.new:  # grows by the parts of its words
             parts.append(tuple(self.words[p] for p in self.parts(word)))
+            self.letters += len(word)
             if not parts[-1]:
                 whole.append(word)
         asked = iter(self.tokenise(whole))
@@ -61,7 +69,7 @@ class RememberedIds:
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text; texts should come in groups, as new words are worked out together."""
-        if len(self.words) > WORDS_KEPT:
+        if self.bytes_kept() > BYTES_KEPT:
             self.forget()
         numbers = []
         for text in texts:

@@ -24,12 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticktape.llm.remembered_ids import RememberedIds
-from ticktape.llm.tables import read_corpus
+from ticktape.llm.tables import read_corpus, slices
 
 BLANK = "▁"
 #: Pieces hold a blank only at their start and no line break beside other characters.
 WORD = re.compile(f"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n")
 
+#: About what a remembered pair of pieces takes.
+BYTES_OF_A_PAIR = 250
+
 
 class PieceTransducer(RememberedIds):
     """Encoder and decoder for a model of ranked merges with byte fallback and no further normalisation."""
@@ -50,9 +53,15 @@ class PieceTransducer(RememberedIds):
             self.written[i] = bytes([byte])
         self.longest = max(map(len, self.id_of))
         self.joined = {pair for p in self.id_of for pair in zip(p, p[1:])}
-        self.weight: dict[tuple[str, str], bool] = {}
         super().__init__()
 
+    def forget(self) -> None:
+        super().forget()
+        self.weight: dict[tuple[str, str], bool] = {}
+
+    def bytes_kept(self) -> int:
+        return super().bytes_kept() + len(self.weight) * BYTES_OF_A_PAIR
+
     def split(self, text: str) -> list[str]:
         return WORD.findall(BLANK + text.replace(" ", BLANK)) if text else []
 
@@ -120,21 +129,24 @@ def piece_transducer(path: str) -> PieceTransducer:
     return PieceTransducer(path)
 
 
-def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, ids`` of each row: the piece ids of the whole text. A NULL or empty text has none."""
+def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
+    """``id, ids`` of each row: the piece ids of the whole text. A NULL or empty text has none.
+
+    With ``decoded`` a column of that name holds the text that the ids decode to.
+    """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = piece_transducer(model_path)
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                found = list(pieces.encode(part["text"].to_pylist()))
-                ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([part["id"], ids], ["id", "ids"])
+        for part in slices(batches):
+            found = list(pieces.encode(part["text"].to_pylist()))
+            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).astype(np.int32)))
+            texts = [pa.array([pieces.decode(x.tolist()) for x in found], pa.string())] if decoded else []
+            yield pa.RecordBatch.from_arrays([part["id"], ids, *texts], ["id", "ids", "decoded"][:2 + decoded])
 
-    return rows.mapInArrow(encode, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>")
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(encode, f"id {kind}, ids array<int>" + ", decoded string" * decoded)
 
 
 def decode_pieces(tokens: DataFrame, model_path: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -150,7 +162,6 @@ def decode_pieces(tokens: DataFrame, model_path: str, ids_col: str = "ids", text
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's piece ids, with length and digest of the text that they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    tokens = encode_pieces(read_corpus(spark, data_dir, "documents"), path)
-    return (decode_pieces(tokens, path)
+    return (encode_pieces(read_corpus(spark, data_dir, "documents"), path, decoded=True)
             .select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_ids"), "ids",
                     F.length("decoded").cast("long").alias("n_chars"), F.sha2("decoded", 256).alias("text_sha256")))

@@ -39,7 +39,8 @@ N_FEATURES = 4000
 #: Weight penalties: on size, and on each score change under swapped terms.
 SIZE_PENALTY, SWAP_PENALTY = 1.0, 20.0
 MOST_OF_A_FEATURE = 9
-WORDS_KEPT = 500_000
+#: Words whose weights a task remembers.
+WORDS_KEPT = 200_000
 
 
 class Model(NamedTuple):
@@ -182,6 +183,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, text_col: str = "text", least: float = 0.5) -> DataFrame:
-    """``docs`` without those that score ``least`` or more."""
-    scored = toxicity_scores(docs, fit_toxicity(docs, labels, text_col=text_col), text_col, "_toxicity")
+    """``docs`` without those that score ``least`` or more. All stay unless there are labels of both classes."""
+    model = fit_toxicity(docs, labels, text_col=text_col)
+    if not any(model.weights.values()):
+        return docs
+    scored = toxicity_scores(docs, model, text_col, "_toxicity")
     return scored.where(F.col("_toxicity") < least).drop("_toxicity")
