@@ -83,8 +83,8 @@ def place_steps(parents: np.ndarray, words: np.ndarray) -> np.ndarray:
     return slots
 
 
-def _lists(values: np.ndarray, offsets: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays(offsets, pa.array(values))
+def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def number_words(texts: DataFrame, words: DataFrame, n_words: int) -> DataFrame:
     Every list ends with 0. The first states are the words themselves.
     """
     spark = texts.sparkSession
-    rows = texts.withColumn("words", F.lit(None).cast("array<bigint>"))
+    rows = texts.withColumn("words", F.lit(None).cast("array<int>"))
     for low in range(1, max(n_words, 1) + 1, PART):
         numbers: dict[str, dict[bytes, int]] = defaultdict(dict)
         chosen = words.where(F.col("state").between(low, low + PART - 1)).select("lang", "word", "state").toArrow()  # ``PART`` rows at most
@@ -122,17 +122,19 @@ def number_words(texts: DataFrame, words: DataFrame, n_words: int) -> DataFrame:
                 for lang, text in zip(part["lang"].to_pylist(), part["text"].to_pylist()):
                     tokens = TOKEN.findall(text.encode().lower())
                     tokens.append(b".")
-                    found.append(np.fromiter(map(known.value.get(lang, {}).get, tokens, repeat(0)), np.int64, len(tokens)))
-                offsets = pa.array(np.cumsum([0, *map(len, found)], dtype=np.int32))
+                    found.append(np.fromiter(map(known.value.get(lang, {}).get, tokens, repeat(0)), np.int32, len(tokens)))
+                ends = np.cumsum([0, *map(len, found)])
                 flat = np.concatenate(found)
                 if part["words"].null_count < len(part):
                     flat += part["words"].flatten().to_numpy()
                 if last:
-                    yield pa.RecordBatch.from_arrays([_lists(flat, offsets)] * 2, ["words", "states"])
+                    keep = (flat > 0) | np.r_[True, flat[:-1] > 0]  # one 0 parts words as well as many
+                    flat, ends = flat[keep], np.r_[0, np.cumsum(keep)][ends]
+                    yield pa.RecordBatch.from_arrays([_lists(flat, ends), _lists(flat.astype(np.int64), ends)], ["words", "states"])
                 else:
-                    yield pa.RecordBatch.from_arrays([part["lang"], part["text"], _lists(flat, offsets)], ["lang", "text", "words"])
+                    yield pa.RecordBatch.from_arrays([part["lang"], part["text"], _lists(flat, ends)], ["lang", "text", "words"])
 
-        kind = "words array<bigint>, states array<bigint>" if last else "lang string, text string, words array<bigint>"
+        kind = "words array<int>, states array<bigint>" if last else "lang string, text string, words array<int>"
         rows = stored(rows.mapInArrow(number, kind), "numbered-words")
         known.destroy()
     return rows
@@ -155,7 +157,7 @@ def count_candidates(rows: DataFrame, level: int, least: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (parent[first], word[first], np.diff(np.r_[first, len(at)]))],
                                              ["parent", "word", "a"])
 
-    return (rows.mapInArrow(count, "parent bigint, word bigint, a bigint").groupBy("parent", "word")
+    return (rows.mapInArrow(count, "parent bigint, word int, a bigint").groupBy("parent", "word")
             .agg(F.sum("a").alias("a")).where(F.col("a") >= least))
 
 
@@ -169,7 +171,7 @@ def build_trie(steps: DataFrame, n_states: int) -> tuple[DataFrame, list[tuple[i
         return table.append_column("slot", pa.array(place_steps(table["parent"].to_numpy(), table["word"].to_numpy())))
 
     placed = stored(steps.withColumn("part", F.floor(F.col("parent") / span).cast("int")).groupBy("part")
-                    .applyInArrow(build, "parent bigint, word bigint, a bigint, part int, slot bigint"), "trie-slots")
+                    .applyInArrow(build, "parent bigint, word int, a bigint, part int, slot bigint"), "trie-slots")
     found, first = [], 1
     for r in placed.groupBy("part").agg(F.max("slot").alias("top")).orderBy("part").collect():  # one row for each part
         found.append((r.part, r.part * span, first, r.top + 1))
@@ -185,11 +187,11 @@ def advance(rows: DataFrame, level: int, trie: DataFrame, parts: list[tuple[int,
     spark = rows.sparkSession
     moved = rows.withColumn("next", F.lit(None).cast("array<bigint>"))
     for number, low, first, slots in parts:
-        steps = trie.where(F.col("part") == number).select("parent", "word", "slot").toArrow()
+        steps = trie.where(F.col("part") == number).select("parent", "word", "slot").toArrow()  # about ``PART`` rows at most
         parent, word, slot = (c.to_numpy() for c in steps.columns)
         base, check = np.full(int(parent.max()) - low + 1, -1 << 40), np.zeros(slots, np.int64)
         base[parent - low], check[slot] = slot - word, parent
-        part_of = spark.sparkContext.broadcast(TriePart(low, first, base, check))
+        part_of, last = spark.sparkContext.broadcast(TriePart(low, first, base, check)), number == parts[-1][0]
 
         def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in slices(batches):
@@ -197,12 +199,13 @@ def advance(rows: DataFrame, level: int, trie: DataFrame, parts: list[tuple[int,
                 following = part_of.value.step(states, _ahead(words, level - 1))
                 if part["next"].null_count < len(part):
                     following = following + part["next"].flatten().to_numpy()
-                offsets = pa.array(np.cumsum(np.r_[0, part["words"].value_lengths().to_numpy()], dtype=np.int32))
-                yield pa.RecordBatch.from_arrays([part["words"], part["states"], _lists(following, offsets)], ["words", "states", "next"])
+                following = _lists(following, np.cumsum(np.r_[0, part["words"].value_lengths().to_numpy()]))
+                yield (pa.RecordBatch.from_arrays([part["words"], following], ["words", "states"]) if last else
+                       pa.RecordBatch.from_arrays([part["words"], part["states"], following], ["words", "states", "next"]))
 
-        moved = stored(moved.mapInArrow(step, "words array<bigint>, states array<bigint>, next array<bigint>"), "phrase-states")
+        moved = stored(moved.mapInArrow(step, "words array<int>, states array<bigint>" + ", next array<bigint>" * (not last)), "phrase-states")
         part_of.destroy()
-    return moved.select("words", F.col("next").alias("states"))
+    return moved
 
 
 def frequent_phrases(texts: DataFrame, least: int = LEAST_COUNT, most_words: int = MOST_WORDS) -> tuple[DataFrame, DataFrame]:
