@@ -14,7 +14,7 @@ from tests.compare import diff, rows_of_pandas, rows_of_spark
 from ticktape.plans import catalog
 from ticktape.plans.duckdb_sql import duckdb_sql
 
-TABLES = ["feed_csv", "feed_json", "trades", "quotes", "job_tracker"]
+TABLES = ["feed_csv", "feed_json", "trades", "quotes", "job_tracker", "load_audits"]
 SQL = duckdb_sql()
 
 

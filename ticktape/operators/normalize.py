@@ -73,14 +73,14 @@ def _event(ok: Column, kind: Column, values: dict[str, Column]) -> list[Column]:
     return cols
 
 
-def _csv_fields(value: Column | str) -> Column:
+def csv_fields(value: Column | str) -> Column:
     """The fields of a CSV line: split at every comma, empty fields kept."""
     line = F.col(value) if isinstance(value, str) else value
     return F.split(line, ",", -1).alias("_fields")
 
 
 def csv_event_columns(fields: str = "_fields") -> list[Column]:
-    """Event columns of a CSV feed line from its split ``fields`` (see ``_csv_fields``)."""
+    """Event columns of a CSV feed line from its split ``fields`` (see ``csv_fields``)."""
     f = F.col(fields)
     kind = F.get(f, 2)
     n = F.size(f)
@@ -110,7 +110,7 @@ def csv_event_columns(fields: str = "_fields") -> list[Column]:
     return _event(ok, kind, values)
 
 
-def _json_decoded(value: Column | str) -> list[Column]:
+def json_decoded(value: Column | str) -> list[Column]:
     """A JSON line, its decoded known keys, and whether it holds every key of each kind."""
     line = F.col(value) if isinstance(value, str) else value
     marked = F.concat(F.lit("["), line, F.lit(f',{{"{_JSON_END}":"1"}}]'))
@@ -132,7 +132,7 @@ def _json_decoded(value: Column | str) -> list[Column]:
 
 def json_event_columns(doc: str = "_doc", quote_keys: str = "_quote_keys",
                        trade_keys: str = "_trade_keys") -> list[Column]:
-    """Event columns of a JSON feed line from its text and decoded columns (see ``_json_decoded``)."""
+    """Event columns of a JSON feed line from its text and decoded columns (see ``json_decoded``)."""
     d = F.col(doc)
     kind = d.getField("event_type")
     is_q = (kind == F.lit("Q")) & F.col(quote_keys)
@@ -170,18 +170,18 @@ def json_event_columns(doc: str = "_doc", quote_keys: str = "_quote_keys",
 def classify_csv(lines: DataFrame, value: str = "value") -> DataFrame:
     """``lines`` with the 15 event columns of each CSV line appended."""
     keep = [c for c in lines.columns if c not in COMMON_EVENT_COLUMNS]
-    return lines.select(*keep, _csv_fields(value)).select(*keep, *csv_event_columns())
+    return lines.select(*keep, csv_fields(value)).select(*keep, *csv_event_columns())
 
 
 def classify_json(lines: DataFrame, value: str = "value") -> DataFrame:
     """``lines`` with the 15 event columns of each JSON line appended."""
     keep = [c for c in lines.columns if c not in COMMON_EVENT_COLUMNS]
-    return lines.select(*keep, *_json_decoded(value)).select(*keep, *json_event_columns())
+    return lines.select(*keep, *json_decoded(value)).select(*keep, *json_event_columns())
 
 
 def normalize_csv(lines: DataFrame, value: str = "value") -> DataFrame:
     """One common event per CSV line, in storage column order."""
-    return lines.select(_csv_fields(value)).select(*csv_event_columns())
+    return lines.select(csv_fields(value)).select(*csv_event_columns())
 
 
 def normalize_json(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -190,7 +190,7 @@ def normalize_json(lines: DataFrame, value: str = "value") -> DataFrame:
     The line is decoded in a projection of its own, so every event column reads
     the decoded struct instead of decoding the line again.
     """
-    return lines.select(*_json_decoded(value)).select(*json_event_columns())
+    return lines.select(*json_decoded(value)).select(*json_event_columns())
 
 
 def normalize_feeds(csv_lines: DataFrame | None, json_lines: DataFrame | None,

@@ -7,7 +7,7 @@ time buckets, so the busiest instrument is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticktape.operators.timeseries import (
@@ -54,6 +54,41 @@ def trades_with_prevailing_quote(trades: DataFrame, quotes: DataFrame,
                     F.col("_prevailing.ask_pr").alias("ask_pr")))
 
 
+def execution_quality_daily(trades: DataFrame, quotes: DataFrame, later_us: int = 5 * 60_000_000,
+                            bucket_us: int = DEFAULT_CARRY_BUCKET_US) -> DataFrame:
+    """Per instrument-day: mean effective spread, realized spread and price impact of its trades.
+
+    A trade's side tells whether it printed above or below the midpoint of the last two-sided quote. The effective
+    spread is twice its distance from that midpoint, the realized one that from the midpoint ``later_us`` later,
+    and the impact is the difference. Trades without a price or a midpoint don't count.
+
+    Trades of one time and price are one row with a count. Each asks for the midpoint twice, now and later, as two
+    positions of the same timeline, so both answers come from one as-of pass.
+    """
+    quote_rows = (quotes.where(F.col("bid_pr").isNotNull() & F.col("ask_pr").isNotNull())
+                  .select(*K, "event_tm", F.col("event_seq_nb").alias("_q_seq"), F.col("bid_pr").alias("_q_bid"), F.col("ask_pr").alias("_q_ask"),
+                          (F.col("bid_pr") + F.col("ask_pr")).alias("_both"), F.lit(0).alias("_role")))
+    prints = trades.where(F.col("trade_pr").isNotNull()).groupBy(*K, "event_tm", "trade_pr").agg(F.count("*").alias("_n"))
+    probes = (prints.withColumnRenamed("event_tm", "_at").withColumn("_later", F.explode(F.array(F.lit(0), F.lit(later_us))))
+              .withColumn("event_tm", F.timestamp_micros(F.unix_micros("_at") + F.col("_later"))).withColumn("_role", F.lit(1)))
+    order = [F.col("event_tm"), F.col("_role"), F.col("_q_seq"), F.col("_q_bid"), F.col("_q_ask")]
+    carried = carry_last(quote_rows.unionByName(probes, allowMissingColumns=True), K, _bucket(bucket_us), order, {"_both": "_twice_mid"})
+    at = (carried.where(F.col("_role") == 1).groupBy(*K, "_at", "trade_pr", "_n")
+          .agg(F.max(F.when(F.col("_later") == 0, F.col("_twice_mid"))).alias("_now"),
+               F.max(F.when(F.col("_later") != 0, F.col("_twice_mid"))).alias("_then"))
+          .where(F.col("_now").isNotNull()))
+    twice = F.col("trade_pr") * 2
+    side = F.when(twice > F.col("_now"), 1).when(twice < F.col("_now"), -1).otherwise(0)
+
+    def mean(difference) -> Column:
+        total = F.sum((side * F.col("_n")).cast("decimal(12, 0)") * difference.cast("decimal(20, 6)"))
+        return total.cast("double") / F.sum("_n")
+
+    return at.groupBy(*K).agg(F.sum("_n").alias("trade_count"), mean(twice - F.col("_now")).alias("avg_effective_spread"),
+                              mean(twice - F.col("_then")).alias("avg_realized_spread"),
+                              mean(F.col("_then") - F.col("_now")).alias("avg_price_impact"))
+
+
 def _exchange_states(quotes: DataFrame) -> DataFrame:
     """Each exchange's quote state per position: best bid and offer of its tied quotes."""
     return (quotes.groupBy(*K, "event_tm", "event_seq_nb")

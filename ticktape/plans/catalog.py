@@ -14,16 +14,18 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticktape.operators import market, quality, quotes as quote_ops, summaries
+from ticktape.operators import market, quality, quotes as quote_ops, revisions, summaries
 from ticktape.operators.normalize import normalize_csv, normalize_json
 from ticktape.operators.status import job_latest_status as latest_status
-from ticktape.plans import eod, ingest, report
+from ticktape.operators.status import load_audit_history as audit_history
+from ticktape.plans import eod, ingest, late, report
 from ticktape.plans.nightly import nightly_run
 from ticktape.schemas import (
     COMMON_EVENT_SCHEMA,
     LOAD_AUDIT_SCHEMA,
     QUOTE_SCHEMA,
     REPORT_COLUMNS,
+    REPORT_SCHEMA,
     TRADE_SCHEMA,
 )
 from ticktape.sinks import replace_partitions, write_partitioned
@@ -94,14 +96,14 @@ def ingest_feeds(spark: SparkSession, data_dir: str, job_id: str = DEFAULT_JOB_I
 def ingest_csv_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalize the CSV feed alone and store its events by class."""
     run = _Run(spark, "ingest-csv")
-    write_partitioned(normalize_csv(read_table(spark, data_dir, "feed_csv")), run.events, "partition")
+    write_partitioned(normalize_csv(read_table(spark, data_dir, "feed_csv")), run.events, "partition", gather=False)
     return spark.read.schema(COMMON_EVENT_SCHEMA).parquet(run.events)
 
 
 def ingest_json_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalize the JSON feed alone and store its events by class."""
     run = _Run(spark, "ingest-json")
-    write_partitioned(normalize_json(read_table(spark, data_dir, "feed_json")), run.events, "partition")
+    write_partitioned(normalize_json(read_table(spark, data_dir, "feed_json")), run.events, "partition", gather=False)
     return spark.read.schema(COMMON_EVENT_SCHEMA).parquet(run.events)
 
 
@@ -137,6 +139,18 @@ def job_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_status(read_table(spark, data_dir, "job_tracker"))
 
 
+def load_audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All ingestion runs with the change in counts from the previous run of the same job."""
+    return audit_history(read_table(spark, data_dir, "load_audits"))
+
+
+def recover_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair rejected lines with misspelt types, dates or times; store and return their events."""
+    run = _Run(spark, "recover")
+    late.recover_rejected_lines(spark, *_feeds(spark, data_dir), f"{run.root}/rejected", run.out, run.quarantine)
+    return spark.read.parquet(run.out)
+
+
 # End-of-day load and merge ---------------------------------------------------------------
 
 def eod_load_trades(spark: SparkSession, data_dir: str, dates: Sequence[date] | None = None) -> DataFrame:
@@ -184,6 +198,18 @@ def merge_day_into_quotes(spark: SparkSession, data_dir: str, dates: Sequence[da
     return _merge(spark, data_dir, "quotes", dates)
 
 
+def backfill_late_events(spark: SparkSession, data_dir: str, trade_date: date = NEXT_SESSION) -> DataFrame:
+    """Add late events to the stores of their sessions; return the reports that were issued again."""
+    run = _Run(spark, "backfill")
+    _seed_stores(spark, data_dir, run)
+    ingest.write_events(ingest.events_with_bad_text(*_feeds(spark, data_dir)), run.events)
+    sessions = late.backfill_late_events(spark, ingest.read_events(spark, run.events, ["Q", "T"]), run.trades, run.quotes,
+                                         run.report, trade_date)
+    if not sessions:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    return report.read_report(spark, run.report, sessions)
+
+
 # Store quality -----------------------------------------------------------------------
 
 def latest_trade_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,6 +384,11 @@ def quote_mid_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote_ops.quote_mid_moving_avg(_q(spark, data_dir))
 
 
+def execution_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instrument-day, the mean effective spread, realized spread and price impact of its trades."""
+    return quote_ops.execution_quality_daily(_t(spark, data_dir), _q(spark, data_dir))
+
+
 # Reports ---------------------------------------------------------------------------------
 
 def quote_trade_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,6 +400,11 @@ def quote_trade_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.read_report(spark, run.report)
 
 
+def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes whose reported values changed after their session's first report."""
+    return revisions.report_revisions(_q(spark, data_dir), _t(spark, data_dir))
+
+
 def instrument_report(spark: SparkSession, data_dir: str, symbol: str = "SYMH",
                       exchange: str = "NYSE") -> DataFrame:
     """The report of one instrument across all sessions.
@@ -457,7 +493,7 @@ def scan_quotes_day(spark: SparkSession, data_dir: str, trade_date: date = LAST_
 def write_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the common events of both feeds by class and read them back."""
     run = _Run(spark, "write-events")
-    write_partitioned(conform_events(spark, data_dir), run.events, "partition")
+    write_partitioned(conform_events(spark, data_dir), run.events, "partition", gather=False)
     return spark.read.schema(COMMON_EVENT_SCHEMA).parquet(run.events)
 
 

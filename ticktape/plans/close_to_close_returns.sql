@@ -9,5 +9,5 @@ WITH closes AS (
   FROM closes WINDOW w AS (PARTITION BY symbol, exchange ORDER BY trade_dt)
 )
 SELECT trade_dt, symbol, exchange, close_pr, prev_dt, prev_close_pr,
-       CASE WHEN prev_close_pr = 0 THEN NULL ELSE CAST(close_pr AS DOUBLE) / CAST(prev_close_pr AS DOUBLE) - 1 END AS ret
+       CASE WHEN prev_close_pr = 0 THEN NULL ELSE CAST(close_pr - prev_close_pr AS DOUBLE) / CAST(prev_close_pr AS DOUBLE) END AS ret
 FROM prev WHERE prev_dt IS NOT NULL

@@ -34,10 +34,10 @@ from ticktape.sources.stores import read_store
 REJECT_COLUMNS = [c for c in COMMON_EVENT_COLUMNS if c != "partition"]
 
 
-def _loadable(dates: Iterable[date]) -> Column:
-    """Whether an event row can be typed into a requested session."""
-    wanted = [d.isoformat() for d in dates]
-    return (F.coalesce(F.col("trade_dt").isin(wanted) & parse_iso_date("trade_dt").isNotNull(), F.lit(False))
+def loadable(dates: Iterable[date] | None = None) -> Column:
+    """Whether an event row can be typed into a requested session; by default into that of its own date."""
+    wanted = F.lit(True) if dates is None else F.col("trade_dt").isin([d.isoformat() for d in dates])
+    return (F.coalesce(wanted & parse_iso_date("trade_dt").isNotNull(), F.lit(False))
             & parse_instant("event_tm").isNotNull()
             & F.coalesce(F.length("symbol") > 0, F.lit(False))
             & F.coalesce(F.length("exchange") > 0, F.lit(False)))
@@ -54,38 +54,47 @@ def _typed_common() -> list[Column]:
     ]
 
 
-def typed_trades(events: DataFrame, dates: Iterable[date]) -> DataFrame:
-    """Trade events of the requested sessions, typed to the trade store schema."""
-    dates = list(dates)
-    rows = events.where((F.col("partition") == "T") & _loadable(dates))
-    return rows.select(
-        *_typed_common(),
+def _typed_trade() -> list[Column]:
+    return [
         to_price(placeholder_to_null("trade_pr")).alias("trade_pr"),
         placeholder_to_null("execution_id").alias("execution_id"),
         to_long(placeholder_to_null("trade_size")).alias("trade_size"),
-    )
-
+    ]
 
-def typed_quotes(events: DataFrame, dates: Iterable[date]) -> DataFrame:
-    """Quote events of the requested sessions, typed to the quote store schema.
 
-    Crossed, locked and one-sided quotes load as they are.
-    """
-    dates = list(dates)
-    rows = events.where((F.col("partition") == "Q") & _loadable(dates))
-    return rows.select(
-        *_typed_common(),
+def _typed_quote() -> list[Column]:
+    return [
         to_price(placeholder_to_null("bid_pr")).alias("bid_pr"),
         to_long(placeholder_to_null("bid_size")).alias("bid_size"),
         to_price(placeholder_to_null("ask_pr")).alias("ask_pr"),
         to_long(placeholder_to_null("ask_size")).alias("ask_size"),
-    )
+    ]
+
+
+def typed_columns() -> list[Column]:
+    """The columns of both stores, typed; those that an event's kind lacks hold placeholders and become NULL."""
+    return [*_typed_common(), *_typed_trade(), *_typed_quote()]
+
+
+def typed_trades(events: DataFrame, dates: Iterable[date] | None = None) -> DataFrame:
+    """Trade events of the requested sessions (by default of all), typed to the trade store schema."""
+    dates = None if dates is None else list(dates)
+    return events.where((F.col("partition") == "T") & loadable(dates)).select(*_typed_common(), *_typed_trade())
+
+
+def typed_quotes(events: DataFrame, dates: Iterable[date] | None = None) -> DataFrame:
+    """Quote events of the requested sessions (by default of all), typed to the quote store schema.
+
+    Crossed, locked and one-sided quotes load as they are.
+    """
+    dates = None if dates is None else list(dates)
+    return events.where((F.col("partition") == "Q") & loadable(dates)).select(*_typed_common(), *_typed_quote())
 
 
 def load_rejects(events: DataFrame, dates: Iterable[date]) -> DataFrame:
     """Q and T events the load cannot type into a requested session, as their 14 strings."""
     dates = list(dates)
-    return (events.where(F.col("partition").isin("Q", "T") & ~_loadable(dates))
+    return (events.where(F.col("partition").isin("Q", "T") & ~loadable(dates))
             .select(*REJECT_COLUMNS))
 
 

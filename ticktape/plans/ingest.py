@@ -52,7 +52,7 @@ def write_events(events: DataFrame, events_path: str) -> LoadCounts:
         F.count_if(F.col("partition") == "T").alias("trade_rows"),
         F.count_if(F.col("partition") == "B").alias("bad_rows"),
     )
-    write_partitioned(observed, events_path, "partition")
+    write_partitioned(observed, events_path, "partition", gather=False)
     got = counts.get
     return LoadCounts(int(got["quote_rows"]), int(got["trade_rows"]), int(got["bad_rows"]))
 

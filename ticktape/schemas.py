@@ -129,4 +129,5 @@ TABLE_SCHEMAS = {
     "trades": TRADE_SCHEMA,
     "quotes": QUOTE_SCHEMA,
     "job_tracker": JOB_TRACKER_SCHEMA,
+    "load_audits": LOAD_AUDIT_SCHEMA,
 }

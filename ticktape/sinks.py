@@ -22,12 +22,13 @@ def partition_path(root: str, column: str, value: date | str) -> str:
     return f"{root.rstrip('/')}/{column}={value}"
 
 
-def write_partitioned(df: DataFrame, root: str, column: str) -> None:
+def write_partitioned(df: DataFrame, root: str, column: str, gather: bool = True) -> None:
     """Replace the whole dataset at ``root`` with ``df``, split into folders by ``column``.
 
-    Rows of one folder are brought together first, and large folders split, for few, even files.
+    With ``gather`` the rows of one folder are brought together first, and large folders split, for few, even files.
+    That costs a shuffle, which a column of a few values doesn't need: each task then writes a file per value.
     """
-    df.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(root)
+    (df.hint("rebalance", column) if gather else df).write.mode("overwrite").partitionBy(column).parquet(root)
 
 
 def replace_partitions(df: DataFrame, root: str, column: str, values: Iterable) -> list:
