@@ -43,10 +43,16 @@ def test_no_python_and_no_pair_joins(tables, build):
         assert op not in plan
 
 
-def test_venue_join_is_salted(tables):
-    t, q = tables
-    plan = _plan(quote_ops.nbbo(q))
-    assert "_salt" in plan
+def test_best_bid_and_offer_shuffles_quotes_once_and_repeats_none(spark, tables):
+    old = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(quote_ops.nbbo(tables[1]))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", old)
+    assert "Generate" not in plan and "_salt" not in plan
+    # each quote meets one row of its bucket, so the one join is to the small per-bucket table
+    assert plan.count("Join") == 1
 
 
 def test_window_partitions_include_time_bucket(tables):

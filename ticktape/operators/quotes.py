@@ -7,7 +7,7 @@ time buckets, so the busiest instrument is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticktape.operators.timeseries import (
@@ -21,8 +21,9 @@ from ticktape.schemas import INSTRUMENT_DAY
 
 K = INSTRUMENT_DAY
 
-# Salts of the join that pairs quoted positions with the exchanges of their symbol-day.
-JOIN_SALTS = 32
+# A quote's position in its symbol-day.
+POSITION = ["event_tm", "event_seq_nb"]
+_BUCKET = "_q_bucket"
 
 
 def _bucket(bucket_us: int):
@@ -89,43 +90,30 @@ def execution_quality_daily(trades: DataFrame, quotes: DataFrame, later_us: int
                               mean(F.col("_then") - F.col("_now")).alias("avg_price_impact"))
 
 
-def _exchange_states(quotes: DataFrame) -> DataFrame:
-    """Each exchange's quote state per position: best bid and offer of its tied quotes."""
-    return (quotes.groupBy(*K, "event_tm", "event_seq_nb")
-            .agg(F.max("bid_pr").alias("_bb"), F.min("ask_pr").alias("_bo"))
-            .select(*K, "event_tm", "event_seq_nb",
-                    F.struct(F.col("_bb").alias("bid"), F.col("_bo").alias("ask"),
-                             F.col("event_tm").alias("tm")).alias("_state"),
-                    F.lit(0).alias("_role")))
+def _with_states(quotes: DataFrame, others: DataFrame | None, order: list[str], bucket_us: int) -> tuple[DataFrame, list[Column]]:
+    """Quotes (``_role`` 0) and ``others`` of a symbol-day on one timeline, and each exchange's latest state there.
 
+    A state is the greatest ``bid`` and least ``ask`` of the exchange's tied quotes at their position, and its ``tm``.
+    Each exchange has a column of its own, so that one running window finds all of them and no row is repeated
+    per exchange. The names of exchanges are few, and a first pass over that column lists them.
+    """
+    exchanges = sorted(r.exchange for r in quotes.select("exchange").distinct().collect())
+    tied = Window.partitionBy("trade_dt", "symbol", _BUCKET, "exchange", *POSITION)
+    state = F.struct(F.max("bid_pr").over(tied).alias("bid"), F.min("ask_pr").over(tied).alias("ask"), F.col("event_tm").alias("tm"))
+    # dealt out by bucket once, for this window and the running one
+    dealt = quotes.withColumn(_BUCKET, _bucket(bucket_us)).repartition("trade_dt", "symbol", _BUCKET)
+    rows = dealt.withColumn("_state", state).withColumn("_role", F.lit(0))
+    if others is not None:
+        rows = rows.unionByName(others.withColumn(_BUCKET, _bucket(bucket_us)).withColumn("_role", F.lit(1)), allowMissingColumns=True)
+    own = {f"_own_{i}": F.when((F.col("_role") == 0) & (F.col("exchange") == e), F.col("_state")) for i, e in enumerate(exchanges)}
+    found = carry_last(rows.select("*", *[value.alias(name) for name, value in own.items()]), ["trade_dt", "symbol"], F.col(_BUCKET), [F.col(c) for c in order],
+                       {name: f"_latest_{i}" for i, name in enumerate(own)}, include_ties=True)
+    return found, [F.col(f"_latest_{i}") for i in range(len(exchanges))]
 
-def _venue_states_at(quotes: DataFrame, probes: DataFrame, order: list, bucket_us: int,
-                     states: DataFrame | None = None) -> DataFrame:
-    """Every exchange's latest state at each probe: one row per probe and exchange.
 
-    ``probes`` holds distinct probe positions with ``trade_dt`` and ``symbol``;
-    each is probed once per exchange quoting its symbol-day. The result keeps the
-    probe's columns and adds ``_venue_state`` (NULL before the exchange's first quote).
-    """
-    states = _exchange_states(quotes) if states is None else states
-    # The join key (day, symbol) can be hot, so positions are spread over salts and
-    # the few venues of each symbol-day are repeated once per salt.
-    venues = (states.select(*K).distinct()
-              .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1)))))
-    salted = probes.withColumn("_salt", F.pmod(F.xxhash64(*probes.columns), F.lit(JOIN_SALTS)).cast("int"))
-    probe_rows = (salted.join(venues, ["trade_dt", "symbol", "_salt"]).drop("_salt")
-                  .withColumn("_role", F.lit(1)))
-    timeline = states.unionByName(probe_rows, allowMissingColumns=True)
-    carried = carry_last(timeline, K, _bucket(bucket_us), order, {"_state": "_venue_state"})
-    return carried.where(F.col("_role") == 1)
-
-
-def _best_at(quotes: DataFrame, probes: DataFrame, probe_cols: list[str], order: list, bucket_us: int,
-             states: DataFrame | None = None) -> DataFrame:
-    """Best bid and offer over every exchange's latest state at each probe."""
-    return (_venue_states_at(quotes, probes, order, bucket_us, states)
-            .groupBy(*probe_cols)
-            .agg(F.max("_venue_state.bid").alias("nbb_pr"), F.min("_venue_state.ask").alias("nbo_pr")))
+def _best(states: list[Column], pick: str, of) -> Column:
+    """The greatest or least value over the exchanges' states; NULLs don't count."""
+    return of(F.array(*[s[pick] for s in states])) if states else F.lit(None)
 
 
 def trades_with_nbbo(trades: DataFrame, quotes: DataFrame, bucket_us: int = DEFAULT_CARRY_BUCKET_US) -> DataFrame:
@@ -136,10 +124,9 @@ def trades_with_nbbo(trades: DataFrame, quotes: DataFrame, bucket_us: int = DEFA
     trade printed above the best offer, ``below_bid`` when below the best bid,
     else NULL.
     """
-    position = ["trade_dt", "symbol", "event_tm"]
-    best = _best_at(quotes, trades.select(*position).distinct(), position,
-                    [F.col("event_tm"), F.col("_role"), F.col("event_seq_nb")], bucket_us)
-    joined = trades.join(best, position, "left")
+    rows, states = _with_states(quotes.select(*K, "event_tm", "event_seq_nb", "bid_pr", "ask_pr"),
+                                trades.select(*K, "event_tm", "event_seq_nb", "trade_pr"), ["event_tm", "_role"], bucket_us)
+    joined = rows.where(F.col("_role") == 1).withColumns({"nbb_pr": _best(states, "bid", F.array_max), "nbo_pr": _best(states, "ask", F.array_min)})
     through = (F.when(F.col("trade_pr") > F.col("nbo_pr"), F.lit("above_offer"))
                .when(F.col("trade_pr") < F.col("nbb_pr"), F.lit("below_bid")))
     return joined.select("trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb", "trade_pr",
@@ -188,17 +175,10 @@ def quote_venue_staleness(quotes: DataFrame, bucket_us: int = DEFAULT_CARRY_BUCK
     ``venues`` counts them and ``max_stale_us`` is the quote's time minus the
     oldest of those updates, so a large value flags a venue whose prices are stale.
     """
-    position = ["trade_dt", "symbol", "event_tm", "event_seq_nb"]
-    states = _exchange_states(quotes)
-    at = _venue_states_at(quotes, states.select(*position).distinct(),
-                          [F.col("event_tm"), F.col("event_seq_nb"), F.col("_role")], bucket_us, states)
-    stale = F.unix_micros("event_tm") - F.unix_micros("_venue_state.tm")
-    summary = (at.groupBy(*position)
-               .agg(F.count("_venue_state").alias("venues"), F.max(stale).alias("max_stale_us")))
-    q, b = quotes.alias("q"), summary.alias("b")
-    joined = q.join(b, [F.col(f"q.{c}").eqNullSafe(F.col(f"b.{c}")) for c in position], "left")
-    return joined.select(*[F.col(f"q.{c}") for c in ["trade_dt", "symbol", "event_tm", "event_seq_nb", "exchange"]],
-                         "venues", "max_stale_us")
+    rows, states = _with_states(quotes.select(*K, "event_tm", "event_seq_nb", "bid_pr", "ask_pr"), None, POSITION, bucket_us)
+    times = F.filter(F.array(*[s["tm"] for s in states]), F.isnotnull)
+    return rows.select("trade_dt", "symbol", "event_tm", "event_seq_nb", "exchange", F.size(times).cast("long").alias("venues"),
+                       (F.unix_micros("event_tm") - F.unix_micros(F.array_min(times))).alias("max_stale_us"))
 
 
 def nbbo(quotes: DataFrame, bucket_us: int = DEFAULT_CARRY_BUCKET_US) -> DataFrame:
@@ -210,22 +190,12 @@ def nbbo(quotes: DataFrame, bucket_us: int = DEFAULT_CARRY_BUCKET_US) -> DataFra
     the exchange's bid. The best bid is the greatest bid over all exchange
     states, the best offer the least offer.
 
-    Every quoted position of a symbol-day is probed once per exchange quoting that
-    symbol-day (as-of lookup into that exchange's states), and the probes are
-    reduced per position. The work grows with positions times exchanges, never
-    with pairs of quotes.
+    All exchanges of a symbol-day are followed in one running window per time bucket. Quotes are shuffled
+    once, and their number never grows with that of the exchanges.
     """
-    position = ["trade_dt", "symbol", "event_tm", "event_seq_nb"]
-    states = _exchange_states(quotes)
-    # Each exchange state marks a quoted position; a position quoted on several
-    # exchanges is probed once per state, and the per-position aggregate below
-    # absorbs the repeats, which saves a distinct over all positions.
-    best = _best_at(quotes, states.select(*position), position,
-                    [F.col("event_tm"), F.col("event_seq_nb"), F.col("_role")], bucket_us, states)
-    q, b = quotes.alias("q"), best.alias("b")
-    joined = q.join(b, [F.col(f"q.{c}").eqNullSafe(F.col(f"b.{c}")) for c in position], "left")
-    return joined.select(*[F.col(f"q.{c}") for c in ["trade_dt", "symbol", "event_tm", "event_seq_nb",
-                                                     "exchange", "bid_pr", "ask_pr"]], "nbb_pr", "nbo_pr")
+    rows, states = _with_states(quotes.select(*K, "event_tm", "event_seq_nb", "bid_pr", "ask_pr"), None, POSITION, bucket_us)
+    return rows.select("trade_dt", "symbol", "event_tm", "event_seq_nb", "exchange", "bid_pr", "ask_pr",
+                       _best(states, "bid", F.array_max).alias("nbb_pr"), _best(states, "ask", F.array_min).alias("nbo_pr"))
 
 
 def quote_mid_moving_avg(quotes: DataFrame, window_us: int = DEFAULT_WINDOW_US,

@@ -88,12 +88,12 @@ def moving_mean(df: DataFrame, keys: Sequence[str], time_col: str, value: str, o
 
 def carry_last(df: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[Column],
                values: dict[str, str], attach: DataFrame | None = None,
-               include_current: bool = True) -> DataFrame:
+               include_current: bool = True, include_ties: bool = False) -> DataFrame:
     """For every row, the last non-null of each source column at or before it within ``keys``.
 
     ``order`` lists the value columns that rank a key's rows, ascending with NULL
     first; ties in all of them must not matter. A row sees the rows ranked before
-    it and, with ``include_current``, itself. ``bucket`` is a non-decreasing
+    it and, with ``include_current``, itself; with ``include_ties`` also all rows of its own rank. ``bucket`` is a non-decreasing
     function of that ranking (a time bucket) that splits each key's timeline.
     ``values`` maps each source column to the name of its carried result.
 
@@ -104,8 +104,9 @@ def carry_last(df: DataFrame, keys: Sequence[str], bucket: Column, order: Sequen
     keys = list(keys)
     rows = df.withColumn(_BUCKET, bucket)
     part = [*keys, _BUCKET]
-    in_bucket = (Window.partitionBy(*part).orderBy(*[o.asc_nulls_first() for o in order])
-                 .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1))
+    in_bucket = Window.partitionBy(*part).orderBy(*[o.asc_nulls_first() for o in order])
+    in_bucket = (in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow) if include_ties
+                 else in_bucket.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1))
     # Structs compare field by field with NULL first, like the window's order.
     rank = F.struct(*order)
 
