@@ -36,6 +36,8 @@ MARK = re.compile(r"[.,;:!?\n-\r]")
 LEAST_COUNT, MOST_WORDS, TOP = 100, 5, 2000
 #: Words, or steps of a trie, that are broadcast at once.
 PART = 1_000_000
+#: Slots of a trie for each of its steps.
+SPARE = 4
 
 
 class TriePart(NamedTuple):
@@ -56,30 +58,29 @@ class TriePart(NamedTuple):
 
 
 def place_steps(parents: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """A slot for each step (sorted by parent) such that the steps of a parent lie as far apart as their words."""
+    """A slot for each step (sorted by parent) such that the steps of a parent lie as far apart as their words.
+
+    Families are placed where all their slots are free, the largest first, at drawn places in an array that
+    stays mostly empty. Single steps then fill the lowest slots that are left.
+    """
     start = np.flatnonzero(np.r_[True, parents[1:] != parents[:-1]])
     sizes = np.diff(np.r_[start, len(parents)])
     slots = np.zeros(len(parents), np.int64)
-    used = np.zeros(2 * len(parents) + int(words.max()) + 2, bool)
-    low = 0
-    for i in np.argsort(-sizes, kind="stable")[:int((sizes > 1).sum())]:  # the largest families first
-        own = words[start[i]:start[i] + sizes[i]] - words[start[i]:start[i] + sizes[i]].min()
-        while low < len(used) and used[low]:
-            low += 1
-        at = low
-        while True:
-            if at + own.max() >= len(used):
-                used = np.append(used, np.zeros(len(used), bool))
-            if not used[own + at].any():
-                break
-            at += 1 + int(np.argmin(used[at + 1:]))
-        used[own + at] = True
-        slots[start[i]:start[i] + sizes[i]] = own + at
+    draw = np.random.default_rng(0)
+    used = np.zeros(SPARE * len(parents) + int(words.max()) + 2, bool)
+    for i in np.argsort(-sizes, kind="stable")[:int((sizes > 1).sum())]:
+        own = words[start[i]:start[i] + sizes[i]].astype(np.int64)
+        own -= own.min()
+        at = np.zeros(0, np.int64)
+        while not len(at):
+            tries = draw.integers(0, len(used) - own.max(), 16)
+            at = tries[~used[tries[:, None] + own].any(axis=1)]
+            if not len(at):
+                used = np.append(used, np.zeros(len(own), bool))  # a family always fits in the end
+        used[own + at[0]] = True
+        slots[start[i]:start[i] + sizes[i]] = own + at[0]
     single = start[sizes == 1]
-    free = np.flatnonzero(~used)
-    if len(free) < len(single):
-        free = np.r_[free, len(used) + np.arange(len(single))]
-    slots[single] = free[:len(single)]
+    slots[single] = np.flatnonzero(~used)[:len(single)]
     return slots
 
 
@@ -163,7 +164,7 @@ def count_candidates(rows: DataFrame, level: int, least: int) -> DataFrame:
 
 def build_trie(steps: DataFrame, n_states: int) -> tuple[DataFrame, list[tuple[int, int, int, int]]]:
     """Give the steps (``parent, word, a``) their ``state``, and list the parts: number, lowest parent, first state, slots."""
-    parts = max(1, -(-max(steps.count(), n_states) // PART))
+    parts = max(1, -(-max(steps.count(), n_states // SPARE) // PART))
     span = -(-(n_states + 1) // parts)
 
     def build(key: tuple, table: pa.Table) -> pa.Table:
