@@ -17,7 +17,7 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 STEP = np.uint64(0x9E3779B97F4A7C15)
 BACK = np.uint64(pow(int(STEP), -1, 1 << 64))
 #: Texts are hashed in pieces of about this many bytes, which bounds memory.
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -48,7 +48,7 @@ def _first_powers(base: int, n: int) -> np.ndarray:
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
-    return _first_powers(int(base), 1 << max(21, n.bit_length()))[:n]
+    return _first_powers(int(base), 1 << max(19, n.bit_length()))[:n]
 
 
 def _hash_piece(data: np.ndarray, at: np.ndarray, width: int) -> Iterator[np.ndarray]:
