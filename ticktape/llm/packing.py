@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ticktape.llm.packing_plan import plan_sequences
 from ticktape.llm.remembered_ids import RememberedIds
-from ticktape.llm.tables import read_corpus, slices, stored
+from ticktape.llm.tables import read_corpus, release_memory, slices, stored
 
 CAPACITY = 2048
 
@@ -75,6 +75,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
                 [part["id"].take(pa.array(owner)), pa.array(piece, pa.int32()),
                  *(pa.array(x, pa.int64()) for x in (start, length, crc))],
                 ["id", "piece", "start", "length", "ids_crc32"])
+        tokens.forget()
+        release_memory()
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(cut, f"id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticktape.llm.remembered_ids import RememberedIds
-from ticktape.llm.tables import read_corpus, slices
+from ticktape.llm.tables import read_corpus, release_memory, slices
 
 BLANK = "▁"
 #: Pieces hold a blank only at their start and no line break beside other characters.
@@ -144,6 +144,8 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).astype(np.int32)))
             texts = [pa.array([pieces.decode(x.tolist()) for x in found], pa.string())] if decoded else []
             yield pa.RecordBatch.from_arrays([part["id"], ids, *texts], ["id", "ids", "decoded"][:2 + decoded])
+        pieces.forget()
+        release_memory()
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(encode, f"id {kind}, ids array<int>" + ", decoded string" * decoded)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,13 +34,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Give free memory back to the system, as Spark keeps Python workers for later tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """The rows of a task in groups of at most ``rows``. At the end, memory that is free again goes back to the system,
-    as Spark keeps Python workers for later tasks."""
+    """The rows of a task in groups of at most ``rows``; releases memory after the last."""
     for batch in batches:
         for at in range(0, len(batch), rows):
             yield batch.slice(at, rows)
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def ascii_lower(text: Column) -> Column:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticktape.llm.tables import read_corpus
+from ticktape.llm.tables import read_corpus, release_memory
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Lengths of the word beginnings that are features beside the words.
@@ -165,6 +165,8 @@ def toxicity_scores(docs: DataFrame, model: Model, text_col: str = "text", score
                 known.clear()
             sums = np.array([sum(map(known.__getitem__, _words(t.as_py()))) for t in part], float)
             yield pa.array(1 / (1 + np.exp(-np.clip(sums + model.bias, -500, 500))))
+        known.clear()
+        release_memory()
 
     return docs.withColumn(score_col, score(text_col))
 
