@@ -4,7 +4,8 @@
    hashes is cut into more parts than two similar sets can differ in, so such sets agree in
    at least one whole part. Documents that agree in a part share a tile.
 2. **Bitmaps.** Within a tile, each shingle set is hashed to a bitmap. The number of bits
-   that differ bounds the overlap of two sets from above, which dismisses most pairs.
+   that differ bounds the overlap of two sets from above, which dismisses most pairs. A
+   folded bitmap decides first, as it is enough for unlike sets and costs less to send.
 3. **Intersection.** What remains is decided by intersecting the sorted hash arrays.
 
 Documents with equal sets are one node throughout. In each tile every node is first compared
@@ -31,6 +32,8 @@ WIDTH, PERCENT = 5, 80
 BAND_RATIO = 1.5
 #: Parts beyond the number in which similar sets can differ; so many agree at least.
 SPARE_PARTS = 3
+#: How many times narrower the bitmaps are that are compared first.
+FOLDS = 4
 #: Nodes of a tile that are compared in one group.
 BLOCK = 500
 #: Sets that a task remembers in order to send the tiles of copies once.
@@ -102,10 +105,15 @@ def _bits_for(size: int) -> int:
     return 1 << max(6, int(8 * size - 1).bit_length())
 
 
+def folded(bits: np.ndarray, times: int = FOLDS) -> np.ndarray:
+    """A bitmap as if its set had been hashed to ``times`` fewer bits (64 at least)."""
+    return np.bitwise_or.reduce(bits.reshape(min(times, len(bits)), -1))
+
+
 def alike_widths(maps: list[np.ndarray]) -> np.ndarray:
     """Bitmaps folded to the width of the narrowest, as if their sets had been hashed to that width."""
     width = min(map(len, maps))
-    return np.array([np.bitwise_or.reduce(m.reshape(-1, width)) for m in maps])
+    return np.array([folded(m, len(m) // width) for m in maps])
 
 
 def _candidates(maps: np.ndarray, sizes: np.ndarray, group: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
@@ -209,15 +217,15 @@ def _linked(pairs: DataFrame, rows: DataFrame, width: int, percent: int) -> Data
 
 
 def _bitmaps(texts: DataFrame, width: int) -> DataFrame:
-    """``node, size, bits``: the bitmap of each text's shingles."""
+    """``node, size, bits, few_bits``: the bitmap of each text's shingles, whole and folded."""
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            sets = list(shingle_sets(part["text"], width))
-            yield pa.RecordBatch.from_arrays([part["id"], pa.array(map(len, sets), pa.int64()),
-                                              pa.array([bitmap(s, _bits_for(len(s))).tobytes() for s in sets], pa.binary())],
-                                             ["node", "size", "bits"])
+            sizes, maps = zip(*((len(s), bitmap(s, _bits_for(len(s)))) for s in shingle_sets(part["text"], width)))
+            yield pa.RecordBatch.from_arrays([part["id"], pa.array(sizes, pa.int64()), pa.array([m.tobytes() for m in maps], pa.binary()),
+                                              pa.array([folded(m).tobytes() for m in maps], pa.binary())],
+                                             ["node", "size", "bits", "few_bits"])
 
-    return texts.mapInArrow(draw, f"node {texts.schema['id'].dataType.simpleString()}, size bigint, bits binary")
+    return texts.mapInArrow(draw, f"node {texts.schema['id'].dataType.simpleString()}, size bigint, bits binary, few_bits binary")
 
 
 def _blocks(members: DataFrame) -> DataFrame:
@@ -268,15 +276,16 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     pairs = members.where("a != node").select("a", F.col("node").alias("b")).distinct()
     wanted = stored(members.select(F.col("node").alias("id")).distinct(), "ids-in-tiles")
     maps = stored(_bitmaps(rows_with_ids(rows, "id", wanted), width).dropDuplicates(["node"]), "bitmaps")
-    pairs = stored(_undismissed(pairs, maps, percent), "pairs")
-    links = _linked(pairs, rows, width, percent)
+    whole, few = maps.select("node", "size", "bits"), maps.select("node", "size", F.col("few_bits").alias("bits"))
+    left = lambda pairs: stored(_undismissed(stored(pairs, "pairs"), whole, percent), "pairs")
+    links = _linked(left(_undismissed(pairs, few, percent)), rows, width, percent)
     labels = connected_components(links)
 
     # the pairs of a tile of two are decided already
     labelled = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = labelled.where("n > 2").groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     others = labelled.join(mixed.select("tile"), "tile", "left_semi")
-    more = _linked(stored(_pairs_in_tiles(others, maps, percent), "pairs"), rows, width, percent)
+    more = _linked(left(_pairs_in_tiles(others, few, percent)), rows, width, percent)
     if not more.isEmpty():
         labels = connected_components(links.union(more))
     return (nodes.join(labels, "node", "left")
