@@ -59,6 +59,21 @@ def test_copies_are_compared_with_other_content(spark):
         spark.conf.set("spark.sql.shuffle.partitions", old)
 
 
+def test_articles_may_quote_the_same_sentence(spark):
+    quote, credit = "A much quoted sentence.", "By our staff"
+    bodies = [f"<p>Story {i}</p>" + f"<p>{quote}</p>" * (2 <= i < 5) + f"<p>{credit}</p>" for i in range(8)]
+    rows = [(i, f"http://a.org/{i}", _page(f"<div>Site of the year</div><article>{x}</article>")) for i, x in enumerate(bodies)]
+    rows += [(10 + i, f"http://b.org/{i}", _page(f"<article>Only {i}<p>{quote}</p></article>")) for i in range(2)]
+    got = {r.id: r.text for r in html_extraction.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    want = {i: f"Story {i}" + f" {quote}" * (2 <= i < 5) + f" {credit}" * (i in (0, 7)) for i in range(8)}
+    assert got == want | {10 + i: f"Only {i} {quote}" for i in range(2)}
+
+
+def test_no_page_gives_no_text(spark):
+    empty = spark.createDataFrame([], "page_id int, url string, html string")
+    assert html_extraction.extract_text(empty).count() == 0
+
+
 def test_slabs_know_the_pages_beyond_them():
     draw = random.Random(3)
     page = lambda host, text: html_extraction.Page(host, "/", [text], [9], [])

@@ -3,6 +3,8 @@
 Pages of a site share their frame. Pages of a host are put in order of their path, where copies
 and near copies in a row form a group. Each page is aligned with the nearest pages of different
 content before and behind it; lines that it shares with the one whose path is most alike are the frame.
+Articles may quote each other, so a line of an article is only part of the frame if both pages have it
+and most pages of the host do.
 """
 
 from __future__ import annotations
@@ -79,18 +81,27 @@ def other_content(pages: list[Page], edge: Edge | None) -> list[Page | None]:
     return found
 
 
-def frame_lines(page: Page, before: Page | None, behind: Page | None) -> list[int]:
-    """The lines shared with the page whose path is more alike (of equals, the one behind). Pages may quote each
-    other, so a line of an article must be shared with both."""
+def frame_lines(page: Page, before: Page | None, behind: Page | None) -> tuple[list[int], list[int]]:
+    """The lines outside an article shared with the page whose path is more alike (of equals, the one behind),
+    and the lines of an article shared with both pages."""
     alike = lambda other: -1 if other is None else len(os.path.commonprefix([page.path, other.path]))
     near, far = (before, behind) if alike(before) > alike(behind) else (behind, before)
     if near is None:
-        return []
+        return [], []
     shared = {i for i, _ in common_lines(page.keys, near.keys)}
     quoted = shared.intersection(page.roots)
-    if quoted and far is not None:
-        quoted -= {i for i, _ in common_lines(page.keys, far.keys)}
-    return sorted(shared - quoted)
+    both = quoted and far is not None and quoted.intersection(i for i, _ in common_lines(page.keys, far.keys))
+    return sorted(shared - quoted), sorted(both or ())
+
+
+def recurring_lines(quoted: DataFrame, lines: DataFrame) -> DataFrame:
+    """``id, recurring``: those of the ``quoted`` lines (``id, host, at, key``) that most pages of their host have."""
+    asked = quoted.select("host", "key").distinct()
+    found = (lines.select("host", F.explode(F.array_distinct("keys")).alias("key")).join(asked, ["host", "key"], "left_semi")
+             .groupBy("host", "key").agg(F.count("*").alias("n")))
+    common = (found.join(lines.groupBy("host").agg(F.count("*").alias("pages")), "host").where(2 * F.col("n") > F.col("pages"))
+              .select("host", "key"))
+    return quoted.join(common, ["host", "key"]).groupBy("id").agg(F.collect_list("at").alias("recurring"))
 
 
 def _pages(table: pa.Table) -> tuple[list, list[Page]]:
@@ -157,9 +168,17 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
         ids, own = _pages(table)
         first, last = beyond[table["slab"][0].as_py()]
         found = [frame_lines(*x) for x in zip(own, other_content(own, first), other_content(own[::-1], last)[::-1])]
-        return pa.table([pa.array(ids, table.schema.field("id").type), pa.array(found, pa.list_(pa.int32()))], ["id", "frame"])
-
-    frames = slabs.applyInArrow(compare, f"id {kind}, frame array<int>")
+        frame, quoted = zip(*found)
+        keys = [[page.keys[i] for i in at] for page, at in zip(own, quoted)]
+        return pa.table([pa.array(ids, table.schema.field("id").type), pa.array([x.host for x in own]),
+                         *(pa.array(x, pa.list_(t)) for x, t in ((frame, pa.int32()), (quoted, pa.int32()), (keys, pa.int64())))],
+                        ["id", "host", "frame", "quoted", "quoted_keys"])
+
+    frames = stored(slabs.applyInArrow(compare, f"id {kind}, host string, frame array<int>, quoted array<int>, quoted_keys array<bigint>"), "frames")
+    quoted = stored(frames.select("id", "host", F.explode(F.arrays_zip("quoted", "quoted_keys")).alias("line"))
+                    .select("id", "host", F.col("line.quoted").alias("at"), F.col("line.quoted_keys").alias("key")), "quoted-lines")
+    frames = (frames.select("id", "frame").join(recurring_lines(quoted, lines), "id", "left")
+              .select("id", F.concat("frame", F.coalesce("recurring", F.array().cast("array<int>"))).alias("frame")))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
