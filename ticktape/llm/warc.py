@@ -21,6 +21,8 @@ from ticktape.workspace import new_run_dir
 
 #: Records per archive file; readers hold one file in memory at a time.
 RECORDS_PER_FILE = 3000
+#: A header of revisits: the capture whose response they refer to.
+CAPTURE_HEADER = "WARC-Refers-To-Capture"
 DATE = "1970-01-01T00:00:00Z"
 
 
@@ -72,7 +74,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
                 if earlier is None:
                     out.append(_record("response", answer, about, http + html))
                 else:
-                    about |= {"WARC-Refers-To": record_id(earlier, "response"),
+                    about |= {"WARC-Refers-To": record_id(earlier, "response"), CAPTURE_HEADER: earlier,
                               "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
                     out.append(_record("revisit", answer, about, http))
                 beside = {**target, "WARC-Concurrent-To": answer}
@@ -98,7 +100,7 @@ def parse_archive(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         at = end + size + 8
 
 
-RECORD = ("answer string, kind string, url string, digest string, refers_to string, payload_bytes bigint, "
+RECORD = ("answer string, kind string, url string, digest string, refers_to string, first_capture string, payload_bytes bigint, "
           "payload binary, request string, capture string")
 
 
@@ -121,7 +123,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                         http, _, payload = block.partition(b"\r\n\r\n")
                         row |= {"url": head.get("WARC-Target-URI"),
                                 "digest": head["WARC-Payload-Digest"].removeprefix("sha1:"),
-                                "refers_to": head.get("WARC-Refers-To"),
+                                "refers_to": head.get("WARC-Refers-To"), "first_capture": head.get(CAPTURE_HEADER),
                                 "payload_bytes": int(http.rpartition(b"Content-Length: ")[2]),
                                 "payload": payload if kind == "response" else None}
                     elif kind == "request":
@@ -140,11 +142,11 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row per capture: ``capture, answer, response, request``.
 
-    ``response`` has kind, url, digest, refers_to, payload_bytes and payload. A missing request
+    ``response`` has kind, url, digest, refers_to, first_capture, payload_bytes and payload. A missing request
     or metadata record leaves its part NULL; a repeated response gives a repeated capture.
     """
     answers = (records.where(F.col("kind").isin("response", "revisit"))
-               .select("answer", F.struct("kind", "url", "digest", "refers_to", "payload_bytes", "payload").alias("response")))
+               .select("answer", F.struct("kind", "url", "digest", "refers_to", "first_capture", "payload_bytes", "payload").alias("response")))
     beside = (records.where(F.col("kind").isin("request", "metadata"))
               .groupBy("answer").agg(F.max("request").alias("request"), F.max("capture").alias("capture")))
     return answers.join(beside, "answer", "left").select("capture", "answer", "response", "request")
@@ -154,8 +156,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to archives, read these back and return what each capture says."""
     path = new_run_dir(spark, "archives")
     write_archives(read_corpus(spark, data_dir, "pages"), path)
-    found = assemble_captures(read_records(spark, path))
-    ids = found.where("response.kind = 'response'").select(F.col("answer").alias("_of"), F.col("capture").cast("long").alias("refers_to"))
-    return (found.join(ids, F.col("response.refers_to") == F.col("_of"), "left")
+    return (assemble_captures(read_records(spark, path))
             .select(F.col("capture").cast("long").alias("page_id"), "response.payload_bytes",
-                    F.col("response.digest").alias("payload_digest"), F.col("response.kind").alias("record_type"), "refers_to"))
+                    F.col("response.digest").alias("payload_digest"), F.col("response.kind").alias("record_type"),
+                    F.col("response.first_capture").cast("long").alias("refers_to")))
