@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from ticktape.workspace import new_run_dir
 
 #: Bits of the filter that keeps rows out of joins on ids; its size bounds what is sent to each task.
 FILTER_BITS = 1 << 23
+#: Bytes of the rows that a Python worker is sent at once while a table is written, and Spark's setting for it.
+BATCH_BYTES, BATCH_SETTING = 4 << 20, "spark.sql.execution.arrow.maxBytesPerBatch"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -28,12 +31,50 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     What follows then reads files instead of recomputing, also after an executor is lost,
     and Spark knows the table's real size when it picks a join.
     """
+    return _written(df, new_run_dir(df.sparkSession, name))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Python workers get small batches meanwhile, so long texts don't add up in memory."""
     spark = df.sparkSession
-    path = new_run_dir(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(BATCH_SETTING, None)
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(BATCH_SETTING)
+        else:
+            spark.conf.set(BATCH_SETTING, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def stored_in_turn(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``stored`` for steps that each need only the table of the step before.
+
+    It removes the table before the one just written, and at the end the last.
+    """
+    made: list[str] = []
+
+    def remove_first() -> None:
+        path = spark._jvm.org.apache.hadoop.fs.Path(made.pop(0))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def store(df: DataFrame) -> DataFrame:
+        made.append(new_run_dir(spark, name))
+        table = _written(df, made[-1])
+        if len(made) > 1:
+            remove_first()
+        return table
+
+    try:
+        yield store
+    finally:
+        while made:
+            remove_first()
+
+
 def release_memory() -> None:
     """Give free memory back to the system, as Spark keeps Python workers for later tasks."""
     pa.default_memory_pool().release_unused()
