@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import repeat
 from typing import NamedTuple
 
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticktape.llm.neighbours import with_places
-from ticktape.llm.tables import read_corpus, slices, stored
+from ticktape.llm.tables import read_corpus, slices, stored, stored_in_turn
 
 #: A word, or a mark that no phrase reaches over.
 TOKEN = re.compile(rb"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]")
@@ -103,7 +103,7 @@ def count_words(texts: DataFrame) -> DataFrame:
     return counts.where(~F.col("word").rlike(f"^{MARK.pattern}$"))
 
 
-def number_words(texts: DataFrame, words: DataFrame, n_words: int) -> DataFrame:
+def number_words(texts: DataFrame, words: DataFrame, n_words: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``words, states`` of each text: the numbers of its frequent ``words`` (``lang, word, state``), else 0.
 
     Every list ends with 0. The first states are the words themselves.
@@ -131,14 +131,13 @@ def number_words(texts: DataFrame, words: DataFrame, n_words: int) -> DataFrame:
                 if last:
                     keep = (flat > 0) | np.r_[True, flat[:-1] > 0]  # one 0 parts words as well as many
                     flat, ends = flat[keep], np.r_[0, np.cumsum(keep)][ends]
-                    yield pa.RecordBatch.from_arrays([_lists(flat, ends), _lists(flat.astype(np.int64), ends)], ["words", "states"])
+                    yield pa.RecordBatch.from_arrays([_lists(flat, ends)], ["words"])
                 else:
                     yield pa.RecordBatch.from_arrays([part["lang"], part["text"], _lists(flat, ends)], ["lang", "text", "words"])
 
-        kind = "words array<int>, states array<bigint>" if last else "lang string, text string, words array<int>"
-        rows = stored(rows.mapInArrow(number, kind), "numbered-words")
+        rows = store(rows.mapInArrow(number, "words array<int>" if last else "lang string, text string, words array<int>"))
         known.destroy()
-    return rows
+    return rows.withColumn("states", F.col("words").cast("array<bigint>"))
 
 
 def _ahead(values: np.ndarray, by: int) -> np.ndarray:
@@ -183,7 +182,8 @@ def build_trie(steps: DataFrame, n_states: int) -> tuple[DataFrame, list[tuple[i
     return placed.withColumn("state", F.col("slot") + offsets), found
 
 
-def advance(rows: DataFrame, level: int, trie: DataFrame, parts: list[tuple[int, int, int, int]]) -> DataFrame:
+def advance(rows: DataFrame, level: int, trie: DataFrame, parts: list[tuple[int, int, int, int]],
+            store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Move the state at every position on to phrases of ``level`` words."""
     spark = rows.sparkSession
     moved = rows.withColumn("next", F.lit(None).cast("array<bigint>"))
@@ -204,7 +204,7 @@ def advance(rows: DataFrame, level: int, trie: DataFrame, parts: list[tuple[int,
                 yield (pa.RecordBatch.from_arrays([part["words"], following], ["words", "states"]) if last else
                        pa.RecordBatch.from_arrays([part["words"], part["states"], following], ["words", "states", "next"]))
 
-        moved = stored(moved.mapInArrow(step, "words array<int>, states array<bigint>" + ", next array<bigint>" * (not last)), "phrase-states")
+        moved = store(moved.mapInArrow(step, "words array<int>, states array<bigint>" + ", next array<bigint>" * (not last)))
         part_of.destroy()
     return moved
 
@@ -216,21 +216,22 @@ def frequent_phrases(texts: DataFrame, least: int = LEAST_COUNT, most_words: int
     words = stored(with_places(counts.where(F.col("a") >= least).withColumn("tree", F.lit("")), ["lang", "word"])
                    .select("lang", "word", "a", (F.col("place") + 1).alias("state")), "frequent-words")
     n_states = words.count()
-    rows = number_words(texts, words, n_states)
     level = words.select("state", "lang", F.array("word").alias("words"), "a")
     found = [level]
-    for size in range(2, most_words + 1):
-        steps = stored(count_candidates(rows, size, least), "frequent-phrases")
-        if steps.isEmpty():
-            break
-        trie, parts = build_trie(steps, n_states)
-        last = words.select(F.col("state").alias("word"), F.col("word").alias("last"))
-        level = stored(trie.join(level.select(F.col("state").alias("parent"), "lang", "words"), "parent").join(last, "word")
-                       .select("state", "lang", F.concat("words", F.array("last")).alias("words"), "a"), "phrases")
-        found.append(level)
-        n_states = parts[-1][2] + parts[-1][3]
-        if size < most_words:
-            rows = advance(rows, size, trie, parts)
+    with stored_in_turn(texts.sparkSession, "phrase-states") as store:
+        rows = number_words(texts, words, n_states, store)
+        for size in range(2, most_words + 1):
+            steps = stored(count_candidates(rows, size, least), "frequent-phrases")
+            if steps.isEmpty():
+                break
+            trie, parts = build_trie(steps, n_states)
+            last = words.select(F.col("state").alias("word"), F.col("word").alias("last"))
+            level = stored(trie.join(level.select(F.col("state").alias("parent"), "lang", "words"), "parent").join(last, "word")
+                           .select("state", "lang", F.concat("words", F.array("last")).alias("words"), "a"), "phrases")
+            found.append(level)
+            n_states = parts[-1][2] + parts[-1][3]
+            if size < most_words:
+                rows = advance(rows, size, trie, parts, store)
     phrases = found[0]
     for more in found[1:]:
         phrases = phrases.unionByName(more)
