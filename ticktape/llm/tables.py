@@ -6,7 +6,6 @@ import ctypes
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,34 +95,28 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
 
 
-def _may_be_among(ids: DataFrame):
-    """A function of an id column: false only for ids that are not in column ``id`` of ``ids``.
+def _told_by_bits(df: DataFrame, id_col: str, ids: DataFrame, how: str) -> DataFrame:
+    """The rows of ``df`` whose id may be in column ``id`` of ``ids`` (``left_semi``), or can't be (``left_anti``).
 
     It looks up one hashed bit, so most rows of a large table are told apart where they are
-    read. With very many ids it lets more rows through, which the exact join behind it sorts out.
+    read. With very many ids more rows may be among them, which an exact join has to sort out.
     """
     place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
-    words = (ids.select(F.shiftright(place, 5).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 32).cast("int")).alias("bit"))
-             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())  # at most FILTER_BITS / 32 rows
-    bits = np.zeros(FILTER_BITS // 32, np.int64)
-    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
-
-    @F.arrow_udf("boolean")
-    def look_up(places: pa.Array) -> pa.Array:
-        at = places.to_numpy()
-        return pa.array((bits[at >> 5] >> (at & 31) & 1).astype(bool))
-
-    return lambda id_: look_up(F.pmod(F.xxhash64(id_), F.lit(FILTER_BITS)))
+    words = (ids.select(F.shiftright(place, 6).alias("_word"), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int")).alias("bit"))
+             .groupBy("_word").agg(F.bit_or("bit").alias("_bits")))  # at most FILTER_BITS / 64 rows
+    at = F.pmod(F.xxhash64(df[id_col]), F.lit(FILTER_BITS))
+    is_set = F.call_function("shiftright", F.col("_bits"), (at % 64).cast("int")).bitwiseAND(1) == 1
+    return df.join(F.broadcast(words), (F.shiftright(at, 6) == F.col("_word")) & is_set, how)
 
 
 def rows_with_ids(df: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
     """The rows of ``df`` whose id is in column ``id`` of ``ids``; only few others are shuffled."""
     wanted = ids.select(F.col("id").alias("_wanted"))
-    return df.where(_may_be_among(ids)(df[id_col])).join(wanted, F.col(id_col) == F.col("_wanted"), "left_semi")
+    return _told_by_bits(df, id_col, ids, "left_semi").join(wanted, F.col(id_col) == F.col("_wanted"), "left_semi")
 
 
 def rows_without_ids(df: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
     """The rows of ``df`` whose id is NULL or not in column ``id`` of ``ids``; only few of them are shuffled."""
-    among, unwanted = _may_be_among(ids), ids.select(F.col("id").alias("_unwanted"))
-    doubtful = df.where(among(df[id_col])).join(unwanted, F.col(id_col) == F.col("_unwanted"), "left_anti")
-    return df.where(~among(df[id_col])).unionByName(doubtful)
+    unwanted = ids.select(F.col("id").alias("_unwanted"))
+    doubtful = _told_by_bits(df, id_col, ids, "left_semi").join(unwanted, F.col(id_col) == F.col("_unwanted"), "left_anti")
+    return _told_by_bits(df, id_col, ids, "left_anti").unionByName(doubtful)
