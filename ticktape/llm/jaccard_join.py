@@ -239,16 +239,30 @@ def _blocks(members: DataFrame) -> DataFrame:
             .select("tile", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "component"))
 
 
-def _pairs_in_tiles(members: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of different components in one tile that the bitmaps leave."""
-    def compare(table: pa.Table) -> pa.Table:
+def _pairs_in_tiles(members: DataFrame, few: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of different components in one tile that the bitmaps leave.
+
+    Folded bitmaps first tell which nodes have such a pair at all, so only these are sent with
+    their whole bitmaps, and no pairs are written that the whole ones dismiss.
+    """
+    def found(table: pa.Table) -> Iterator[tuple[int, int]]:
         bits = alike_widths([np.frombuffer(x.as_py(), np.uint64) for x in table["bits"]])
-        found = list(_candidates(bits, table["size"].to_numpy(), _numbered(table["component"]), percent))
-        a, b = (table["node"].take(pa.array([x[k] for x in found], pa.int64())) for k in (0, 1))
+        return _candidates(bits, table["size"].to_numpy(), _numbered(table["component"]), percent)
+
+    def with_pairs(table: pa.Table) -> pa.Table:
+        nodes = {i for pair in found(table) for i in pair}
+        return table.select(columns).take(pa.array(sorted(nodes), pa.int64()))
+
+    def compare(table: pa.Table) -> pa.Table:
+        ends = list(found(table))
+        a, b = (table["node"].take(pa.array([x[k] for x in ends], pa.int64())) for k in (0, 1))
         return pa.table({"a": a, "b": b})
 
-    kind = maps.schema["node"].dataType.simpleString()
-    pairs = _blocks(members).join(maps, "node").groupBy("tile", "low", "high").applyInArrow(compare, f"a {kind}, b {kind}")
+    kind = whole.schema["node"].dataType.simpleString()
+    blocks = _blocks(members)
+    columns, schema, place = blocks.columns, blocks.schema, ["tile", "low", "high"]
+    left = stored(blocks.join(few, "node").groupBy(place).applyInArrow(with_pairs, schema), "nodes-in-doubt")
+    pairs = left.join(whole, "node").groupBy(place).applyInArrow(compare, f"a {kind}, b {kind}")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -277,15 +291,15 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     wanted = stored(members.select(F.col("node").alias("id")).distinct(), "ids-in-tiles")
     maps = stored(_bitmaps(rows_with_ids(rows, "id", wanted), width).dropDuplicates(["node"]), "bitmaps")
     whole, few = maps.select("node", "size", "bits"), maps.select("node", "size", F.col("few_bits").alias("bits"))
-    left = lambda pairs: stored(_undismissed(stored(pairs, "pairs"), whole, percent), "pairs")
-    links = _linked(left(_undismissed(pairs, few, percent)), rows, width, percent)
+    left = _undismissed(stored(_undismissed(pairs, few, percent), "pairs"), whole, percent)
+    links = _linked(stored(left, "pairs"), rows, width, percent)
     labels = connected_components(links)
 
     # the pairs of a tile of two are decided already
     labelled = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = labelled.where("n > 2").groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     others = labelled.join(mixed.select("tile"), "tile", "left_semi")
-    more = _linked(left(_pairs_in_tiles(others, few, percent)), rows, width, percent)
+    more = _linked(stored(_pairs_in_tiles(others, few, whole, percent), "pairs"), rows, width, percent)
     if not more.isEmpty():
         labels = connected_components(links.union(more))
     return (nodes.join(labels, "node", "left")
