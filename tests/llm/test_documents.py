@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -255,6 +256,15 @@ def test_toxicity_ignores_mentions_of_groups(spark):
     assert {r.toxicity for r in toxicity.toxicity_scores(odd, none).collect()} == {0.5}
 
 
+def test_long_texts_are_scored_with_the_limit_of_the_fit(spark):
+    model = toxicity.Model({"idio": 0.5, "=fine": -0.25}, -3.0)
+    texts = {n: " ".join(f"idio{chr(97 + i)}" for i in range(n)) + " fine fine" for n in (1, 9, 20)}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    got = {r.doc_id: r.toxicity for r in toxicity.toxicity_scores(rows, model).collect()}
+    for n in texts:
+        assert abs(got[n] - 1 / (1 + math.exp(3.0 + 0.25 - 0.5 * min(n, 9)))) < 1e-12
+
+
 def test_id_filters_are_exact(spark):
     rows = spark.createDataFrame([(i,) for i in [*range(1000), None]], "k bigint")
     ids = spark.createDataFrame([(i,) for i in [3, 999, 5000, None]], "id bigint")

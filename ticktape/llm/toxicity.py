@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -38,8 +39,9 @@ FIT_ROWS = 8000
 N_FEATURES = 4000
 #: Weight penalties: on size, and on each score change under swapped terms.
 SIZE_PENALTY, SWAP_PENALTY = 1.0, 20.0
+#: Distinct words of a text that count for one feature at most.
 MOST_OF_A_FEATURE = 9
-#: Words whose weights a task remembers.
+#: Words whose features a task remembers.
 WORDS_KEPT = 200_000
 
 
@@ -143,27 +145,35 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     return Model({f: float(weights[i]) for f, i in number.items()}, bias)
 
 
-class _WordWeights(dict):
-    """The summed feature weights of each word, worked out when first asked for."""
+class _WordFeatures(dict):
+    """The numbers of each word's known features, looked up when first asked for."""
 
-    def __init__(self, weights: dict[str, float]) -> None:
-        self.weights = weights
+    def __init__(self, names: list[str]) -> None:
+        self.number = {f: i for i, f in enumerate(names)}
 
-    def __missing__(self, word: str) -> float:
-        self[word] = found = sum(self.weights.get(f, 0.0) for f in word_features(word))
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        self[word] = found = tuple(self.number[f] for f in word_features(word) if f in self.number)
         return found
 
 
 def toxicity_scores(docs: DataFrame, model: Model, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
-    """``docs`` with the probability that the whole text is toxic. NULL counts as empty, which has the base rate."""
+    """``docs`` with the probability that the whole text is toxic. NULL counts as empty, which has the base rate.
+
+    As in the fit, a feature counts once for each distinct word that has it, up to a limit.
+    """
 
     @F.arrow_udf("double")
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = _WordWeights(model.weights)
+        known, weights = _WordFeatures(list(model.weights)), np.array(list(model.weights.values()), float)
+
+        def total(words: set[str]) -> float:
+            found = np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int64)
+            return float(np.minimum(np.bincount(found, minlength=len(weights)), MOST_OF_A_FEATURE) @ weights)
+
         for part in texts:
             if len(known) > WORDS_KEPT:
                 known.clear()
-            sums = np.array([sum(map(known.__getitem__, _words(t.as_py()))) for t in part], float)
+            sums = np.array([total(_words(t.as_py())) for t in part], float)
             yield pa.array(1 / (1 + np.exp(-np.clip(sums + model.bias, -500, 500))))
         known.clear()
         release_memory()
