@@ -175,6 +175,19 @@ def test_cutoffs_catch_bad_documents_and_lose_few_good_ones(spark):
     assert free.where("kept = base_failed").isEmpty()
 
 
+def test_cutoffs_come_from_all_labels(spark, monkeypatch):
+    docs = spark.range(25_000).select(F.col("id").alias("doc_id"), F.lit("some | words").alias("text"), F.lit("en").alias("lang"))
+    seen, choose = [], quality_rules.choose_cutoffs
+
+    def watched(measured, *rest):
+        seen.append(measured.count())
+        return choose(measured, *rest)
+
+    monkeypatch.setattr(quality_rules, "choose_cutoffs", watched)
+    quality_rules.judge_quality(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("quality")))
+    assert seen == [25_000]
+
+
 def test_pipeline_keeps_documents_without_labels(spark, docs):
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")
     assert toxicity.without_toxic(docs, labels).count() == docs.count()

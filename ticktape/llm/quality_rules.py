@@ -7,6 +7,8 @@ stratum, such as a language:
 * A cutoff is admissible if the exact binomial bound on the good documents beyond it shows
   that it rejects at most its part of ``MOST_LOST``. The confidence is corrected for the
   number of cutoffs that are tested, so all limits hold together.
+* All labelled documents count. Shares are compared in parts per million, rounded up, so the
+  number of cutoffs stays bounded however many documents there are.
 * Looser cutoffs than an admissible one are admissible too. Of these the one that catches the
   most bad documents for the good ones it loses is taken.
 
@@ -33,8 +35,10 @@ HASH_BITS = (1 << 63) - PLACES
 LEAST_WORDS, MOST_REPEATED = 50, 50
 #: Largest share of a stratum's good documents that all cutoffs together may lose, and the chance that this fails.
 MOST_LOST, RISK = 0.05, 0.05
-#: Labelled documents that cutoffs are set from at most, drawn by a hash of their id.
-HOLDOUT_ROWS = 20_000
+#: Steps from no to all of a text in which shares are compared.
+STEPS = 1_000_000
+#: Above every share.
+NO_CUTOFF = 2 * STEPS
 #: Bad documents that a cutoff must catch for each good one that it loses.
 WORTH_OF_GOOD = 10
 #: The shares that rules look at. A document is rejected if one is above its cutoff.
@@ -89,8 +93,9 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def _share(rule: str) -> Column:
+    """The share in ``STEPS``, rounded up: it is above a whole number of steps exactly if the share itself is."""
     part, whole = SHARES[rule].split(" / ")
-    return F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
+    return F.when(F.col(whole) > 0, F.expr(f"({STEPS} * {part} + {whole} - 1) div {whole}")).otherwise(F.lit(0).cast("long"))
 
 
 def most_losses(n: Column, share: float, risk: Column) -> Column:
@@ -114,7 +119,7 @@ def most_losses(n: Column, share: float, risk: Column) -> Column:
 def choose_cutoffs(measured: DataFrame, most_lost: float = MOST_LOST, risk: float = RISK) -> DataFrame:
     """``stratum, rule, cutoff`` from labelled documents (``stratum, good`` and their measures).
 
-    Rows are those strata and rules whose labels allow a bound; ``cutoff`` is NULL where no admissible
+    Rows are those strata and rules whose labels allow a bound; ``cutoff`` is in ``STEPS``, and NULL where no admissible
     cutoff is worth its losses. The stratum ``all strata`` stands for all documents.
     """
     shares = F.create_map(*[x for r in SHARES for x in (F.lit(r), _share(r))])
@@ -136,7 +141,7 @@ def choose_cutoffs(measured: DataFrame, most_lost: float = MOST_LOST, risk: floa
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang",
-                  label_col: str = "quality", holdout_rows: int = HOLDOUT_ROWS) -> DataFrame:
+                  label_col: str = "quality") -> DataFrame:
     """``id``, the measures of the text, ``base_failed`` and ``kept`` of every row.
 
     ``labels`` give 1 for good and 0 for bad documents; NULL labels and ids are left out. Without labels,
@@ -144,19 +149,19 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     repeat an id are judged each by its own text.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(F.col(stratum_col), F.lit("")).alias("stratum"))
-    drawn = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
-             .select(F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("good")).orderBy(F.xxhash64("id"), "id", "good").limit(holdout_rows))
-    held = rows.join(F.broadcast(drawn), "id")  # at most ``holdout_rows`` ids
-    cutoffs = stored(choose_cutoffs(stored(text_measures(held).drop("text"), "quality-holdout")), "cutoffs")
+    measured = stored(text_measures(rows).drop("text"), "text-measures")
+    known = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
+             .select(F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("good")))
+    cutoffs = stored(choose_cutoffs(measured.join(known, "id")), "cutoffs")
     overall = {r.rule: r.cutoff for r in cutoffs.where(F.col("stratum") == EVERYWHERE).collect()}  # one for each rule
     own = (cutoffs.where(F.col("stratum") != EVERYWHERE).groupBy(F.expr("substring(stratum, 2)").alias("stratum"))
-           .agg(F.map_from_entries(F.collect_list(F.struct("rule", F.coalesce("cutoff", F.lit(2.0))))).alias("own")))  # no share is above 2
+           .agg(F.map_from_entries(F.collect_list(F.struct("rule", F.coalesce("cutoff", F.lit(NO_CUTOFF))))).alias("own")))
     base_failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     above = F.lit(False)
     for rule in SHARES:
-        cutoff = F.coalesce(F.col("own")[rule], F.lit(overall.get(rule)).cast("double"), F.lit(2.0))
+        cutoff = F.coalesce(F.col("own")[rule], F.lit(overall.get(rule)).cast("long"), F.lit(NO_CUTOFF))
         above = above | (_share(rule) > cutoff)
-    return (text_measures(rows).drop("text").join(F.broadcast(own), "stratum", "left")  # strata of the holdout only
+    return (measured.join(F.broadcast(own), "stratum", "left")  # strata with hundreds of labels only
             .select("id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base_failed.alias("base_failed"),
                     (~base_failed & ~above).alias("kept"), "n_lines", "n_capitals"))
 
