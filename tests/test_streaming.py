@@ -66,6 +66,17 @@ def test_bars_follow_the_lateness_rule(spark, scratch):
     assert got.count() == 3
 
 
+def test_bars_close_by_built_in_aggregation_whatever_arrives(spark, scratch):
+    """A trade without a price moves the clock as well, and no bar needs a Python call of its own."""
+    landing, out, ckpt = (os.path.join(scratch, x) for x in ("landing", "out", "ckpt"))
+    for row in (_trade(9, 31, _t(9, 31, 5), 1, "10"), _trade(11, 0, _t(11, 0, 1), 2, None)):
+        spark.createDataFrame([row], TRADE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        query = start_bar_stream(spark, landing, out, ckpt)
+        query.awaitTermination()
+    assert [(r.bar_start.minute, r.trade_count) for r in spark.read.parquet(out).collect()] == [(30, 1)]
+    assert [o["operatorName"] for o in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
+
+
 def test_dedup_is_exact_across_restarts(spark, scratch, small_dir):
     from ticktape.sources.stores import read_store, read_table
 

@@ -4,100 +4,49 @@ A trade counts for its bar when its arrival time is known and at most ``lateness
 after the bar's end; later arrivals are dropped. Because the rule uses each row's
 own arrival time, the bars do not depend on how the stream is cut into batches.
 
-The stream's event-time watermark follows arrival time. Each bar is a keyed state
-holding its running open, high, low, close, count and volume, with an event-time
-timeout at ``bar end + lateness``: once the watermark passes it, no counted trade
-can still arrive, so the bar is emitted and its state dropped. State is therefore
-bounded by the bars still open, and a restarted query resumes from the checkpoint.
+Bars are a streaming aggregation whose groups hold the time when the bar closes. The
+watermark is the smaller one of two clocks, the latest closing time and the latest arrival
+(in whole minutes). As no trade counts that arrives after its bar closes, that is the latest
+arrival: a bar is emitted, and its state dropped, only once no counted trade can still arrive. State is therefore bounded by the bars still open, and a restarted query
+resumes from the checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ticktape.functions.timecols import MICROS_PER_MINUTE
 from ticktape.schemas import TRADE_SCHEMA
 
 KEY = ["trade_dt", "symbol", "exchange", "bar_us"]
 
-_STATE_SCHEMA = ("open_us long, open_seq_known boolean, open_seq long, open_pr string, "
-                 "close_us long, close_seq_known boolean, close_seq long, close_pr string, "
-                 "high_pr string, low_pr string, trade_count long, volume long")
-_OUT_SCHEMA = ("trade_dt date, symbol string, exchange string, bar_us long, open_pr decimal(18,6), "
-               "high_pr decimal(18,6), low_pr decimal(18,6), close_pr decimal(18,6), "
-               "trade_count long, volume long")
-
-
-def _rank(us, seq_known, seq, pr):
-    return (int(us), bool(seq_known), int(seq) if seq_known else 0, Decimal(pr))
-
-
-def _merge_batch(state: tuple | None, pdf: pd.DataFrame) -> tuple:
-    """Fold one batch of a bar's trades into its running state."""
-    seq_known = pdf["event_seq_nb"].notna()
-    ranks = [_rank(u, k, s if k else 0, p) for u, k, s, p in
-             zip(pdf["event_us"], seq_known, pdf["event_seq_nb"].fillna(0), pdf["trade_pr"])]
-    first, last = min(ranks), max(ranks)
-    prices = [Decimal(p) for p in pdf["trade_pr"]]
-    sizes = pdf["trade_size"].dropna()
-    volume = int(sizes.sum()) if len(sizes) else None
-    batch = (first[0], first[1], first[2], str(first[3]), last[0], last[1], last[2], str(last[3]),
-             str(max(prices)), str(min(prices)), len(pdf), volume)
-    if state is None:
-        return batch
-    open_ = min(_rank(*state[0:4]), _rank(*batch[0:4]))
-    close = max(_rank(*state[4:8]), _rank(*batch[4:8]))
-    high = max(Decimal(state[8]), Decimal(batch[8]))
-    low = min(Decimal(state[9]), Decimal(batch[9]))
-    vols = [v for v in (state[11], batch[11]) if v is not None]
-    return (open_[0], open_[1], open_[2], str(open_[3]), close[0], close[1], close[2], str(close[3]),
-            str(high), str(low), state[10] + batch[10], sum(vols) if vols else None)
-
-
-def _bar_step(deadline_us: int):
-    def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        trade_dt, symbol, exchange, bar_us = key
-        if state.hasTimedOut:
-            s = state.get
-            state.remove()
-            yield pd.DataFrame([{
-                "trade_dt": trade_dt, "symbol": symbol, "exchange": exchange, "bar_us": bar_us,
-                "open_pr": Decimal(s[3]), "high_pr": Decimal(s[8]), "low_pr": Decimal(s[9]),
-                "close_pr": Decimal(s[7]), "trade_count": s[10], "volume": s[11]}])
-            return
-        current = state.get if state.exists else None
-        for pdf in pdfs:
-            if len(pdf):
-                current = _merge_batch(current, pdf)
-        if current is not None:
-            state.update(current)
-            deadline_ms = (int(bar_us) + deadline_us) // 1000
-            state.setTimeoutTimestamp(max(deadline_ms, state.getCurrentWatermarkMs()))
-    return step
-
 
 def bar_stream(trades: DataFrame, minutes: int = 30, lateness_minutes: int = 10) -> DataFrame:
     """Final bars of a streaming trade relation, emitted when each bar's lateness has passed."""
     width = minutes * MICROS_PER_MINUTE
-    deadline_us = width + lateness_minutes * MICROS_PER_MINUTE
     bar_us = F.floor(F.unix_micros("event_tm") / F.lit(width)).cast("bigint") * F.lit(width)
-    counted = (trades.withWatermark("arrival_tm", "0 seconds")
-               .withColumn("bar_us", bar_us)
-               .where(F.col("trade_pr").isNotNull() & F.col("arrival_tm").isNotNull()
-                      & (F.unix_micros("arrival_tm") <= F.col("bar_us") + F.lit(deadline_us)))
-               .select(*KEY, "arrival_tm", F.unix_micros("event_tm").alias("event_us"), "event_seq_nb",
-                       F.col("trade_pr").cast("string").alias("trade_pr"), "trade_size"))
-    bars = counted.groupBy(*KEY).applyInPandasWithState(
-        _bar_step(deadline_us), _OUT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    last_us = F.col("bar_us") + F.lit(width + lateness_minutes * MICROS_PER_MINUTE)
+    arrived = trades.where(F.col("arrival_tm").isNotNull()).withColumn("minute", F.date_trunc("minute", "arrival_tm"))
+    counts = F.col("trade_pr").isNotNull() & (F.unix_micros("arrival_tm") <= last_us)
+    if_counted = lambda value: F.when(F.col("counts"), value)
+    # A trade may arrive at the last moment itself, so the bar closes a millisecond (the watermark's unit) later.
+    # Trades that don't count only move the clock; they share groups without a trade.
+    rows = (arrived.withColumn("bar_us", bar_us).withColumn("counts", counts)
+            .select(*(if_counted(F.col(c)).alias(c) for c in KEY),
+                    F.coalesce(if_counted(F.timestamp_micros(last_us + 1000)), "minute").alias("closes"),
+                    if_counted(F.struct("event_tm", "event_seq_nb", "trade_pr")).alias("trade"),
+                    if_counted(F.col("trade_size")).alias("trade_size"))
+            .withWatermark("closes", "0 seconds"))
+    clock = arrived.select(F.col("minute").alias("closes")).withWatermark("closes", "0 seconds")
+    bars = (rows.unionByName(clock, allowMissingColumns=True).groupBy(*KEY, "closes")
+            .agg(F.min("trade").alias("first"), F.max("trade").alias("last"), F.max("trade.trade_pr").alias("high_pr"),
+                 F.min("trade.trade_pr").alias("low_pr"), F.count("trade").alias("trade_count"), F.sum("trade_size").alias("volume"))
+            .where(F.col("trade_count") > 0))
     return bars.select("trade_dt", "symbol", "exchange", F.timestamp_micros("bar_us").alias("bar_start"),
-                       "open_pr", "high_pr", "low_pr", "close_pr", "trade_count", "volume")
+                       F.col("first.trade_pr").alias("open_pr"), "high_pr", "low_pr", F.col("last.trade_pr").alias("close_pr"),
+                       "trade_count", "volume")
 
 
 def start_bar_stream(spark: SparkSession, source_dir: str, out_path: str, checkpoint: str,
