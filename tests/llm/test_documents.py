@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ import corpus_pipeline
 from ticktape.llm import exact_dedup, fingerprints, jaccard_join, packing, packing_plan, secret_scan, sentence_pieces, toxicity
 from ticktape.llm.neighbours import with_next
 from ticktape.llm.shingles import shingle_sets
-from ticktape.llm.tables import rows_with_ids, rows_without_ids
+from ticktape.llm.tables import rows_with_ids, rows_without_ids, stored
 
 WORDS = "the river runs past old stone mills and quiet fields where larks sing at dawn".split()
 #: Columns that operators use as names of their own.
@@ -299,3 +300,14 @@ def test_pipeline_stages(spark, scratch):
     assert set(kept["near_duplicates"]) & {8, 9, 10} == {8}
     assert secret not in kept["secrets"][20] and None in kept["secrets"]
     assert corpus_pipeline.STAGES[-1][1](spark, docs, scratch).select("doc_id").distinct().count() == len(kept["secrets"])
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+    before = shuffled()
+    table = stored(spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count(), "counts")
+    until = time.monotonic() + 20  # files may go a moment later
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before and table.count() == 10

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ticktape.llm.secret_automaton import Automaton, compile_patterns, texts_with_hits
 from ticktape.llm.shingles import text_bytes
-from ticktape.llm.tables import read_corpus
+from ticktape.llm.tables import read_corpus, slices
 
 
 class Rule(NamedTuple):
@@ -89,7 +89,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(_spans(batch["text"], rules), pa.list_(SPAN))],
                                              ["id", "spans"])
 
@@ -101,7 +101,7 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, .
     """``docs`` with each secret in ``text_col`` replaced by ``mask``; overlapping spans are one."""
 
     def blank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts, column = batch[text_col].to_pylist(), batch.schema.get_field_index(text_col)
             for i, spans in enumerate(_spans(batch[text_col], rules)):
                 if spans:

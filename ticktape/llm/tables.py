@@ -14,8 +14,10 @@ from ticktape.workspace import new_run_dir
 
 #: Bits of the filter that keeps rows out of joins on ids; its size bounds what is sent to each task.
 FILTER_BITS = 1 << 23
-#: Bytes of the rows that a Python worker is sent at once while a table is written, and Spark's setting for it.
-BATCH_BYTES, BATCH_SETTING = 4 << 20, "spark.sql.execution.arrow.maxBytesPerBatch"
+#: Settings while a table is written. Python workers get small batches, so long texts don't add up in memory.
+#: Shuffle files go when the table is there, as later steps read the table.
+WRITE_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+                  "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -34,17 +36,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
-    """Python workers get small batches meanwhile, so long texts don't add up in memory."""
+    """Write ``df`` under ``WRITE_SETTINGS`` and read it back; the session's own settings hold again afterwards."""
     spark = df.sparkSession
-    before = spark.conf.get(BATCH_SETTING, None)
-    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    before = {name: spark.conf.get(name, None) for name in WRITE_SETTINGS}
+    for name, value in WRITE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         df.write.parquet(path)
     finally:
-        if before is None:
-            spark.conf.unset(BATCH_SETTING)
-        else:
-            spark.conf.set(BATCH_SETTING, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     return spark.read.schema(df.schema).parquet(path)
 
 
