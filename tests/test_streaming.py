@@ -176,3 +176,19 @@ def test_watermarked_quotes_keep_their_own_last_trade(spark, scratch):
     assert got == {1: (None, None), 2: (105, 103.5), 3: (102, 102.0), 4: (None, None), 5: (105, 103.5),
                    6: (105, 103.5), 7: (105, 103.5), 8: (120, 120.0), 9: (110, 110.0), 10: (110, 110.0), 11: (120, 120.0)}
     assert spark.read.parquet(out).count() == 11
+
+
+def test_watermarked_instruments_share_state(spark, scratch):
+    """Each instrument has its own last trade, though a few state entries hold them all."""
+    symbols = [f"S{i}" for i in range(300)]
+    trades, quotes, out, ckpt = (os.path.join(scratch, x) for x in ("trades", "quotes", "out", "ckpt"))
+    for at, minute in enumerate((1, 3)):
+        t = [_trade(10, minute, None, i, str(i + 1 + at), symbol=s) for i, s in enumerate(symbols) if i % 3]
+        q = [(DAY, s, "NYSE", _t(10, minute + 1), i, None, Decimal(99), 1, None, None) for i, s in enumerate(symbols)]
+        spark.createDataFrame(t, TRADE_SCHEMA).coalesce(1).write.mode("append").parquet(trades)
+        spark.createDataFrame(q, QUOTE_SCHEMA).coalesce(1).write.mode("append").parquet(quotes)
+        query = start_watermarked_enrichment(spark, trades, quotes, out, ckpt)
+        query.awaitTermination()
+    got = sorted((r.event_seq_nb, r.event_tm.minute, r.last_trade_pr and int(r.last_trade_pr)) for r in spark.read.parquet(out).collect())
+    assert got == [(i, 2 + 2 * at, i + 1 + at if i % 3 else None) for i in range(300) for at in (0, 1)]
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 64

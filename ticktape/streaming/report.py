@@ -129,70 +129,100 @@ def start_report_stream(spark: SparkSession, trades_landing: str, quotes_landing
 # Low-latency enrichment with bounded state ------------------------------------------------
 
 _ENRICH_KEY = ["trade_dt", "symbol", "exchange"]
-_ENRICH_STATE = "trade_us array<long>, trade_seq array<long>, trade_pr array<string>"
+# The instruments of a bucket with their number of trades and when they expire, then all trades in that order.
+_ENRICH_STATE = ("instrument array<string>, trades array<long>, expiry_ms array<long>, "
+                 "trade_us array<long>, trade_seq array<long>, trade_pr array<string>")
+# Buckets of instruments per session; one call of Python handles all instruments of a bucket.
+ENRICH_BUCKETS = 64
 _ENRICH_OUT = ("trade_dt date, symbol string, event_tm_us long, event_seq_nb long, exchange string, "
                "bid_pr decimal(18,6), bid_size long, ask_pr decimal(18,6), ask_size long, "
                "last_trade_pr decimal(18,6), last_mov_avg_pr double")
 
 
-def trades_in_order(us: list[int], seq: list[int | None], price: list[str | None]) -> pd.DataFrame:
-    """Trades of one instrument-day by time, then sequence number (unknown first) and price."""
+def trades_in_order(us: list[int], seq: list[int | None], price: list[str | None],
+                    instrument: list[str] | None = None) -> pd.DataFrame:
+    """Trades by instrument (one if not given), time, then sequence number (unknown first) and price."""
     trades = pd.DataFrame({"us": np.array(us, np.int64), "seq": np.array(seq, float),
                            "price": pd.Series([None if pd.isna(p) else Decimal(p) for p in price], dtype=object)})
-    return trades.sort_values(["us", "seq", "price"], na_position="first", ignore_index=True)
+    trades["instrument"] = pd.Series([""] * len(trades) if instrument is None else instrument, dtype=object)
+    return trades.sort_values(["instrument", "us", "seq", "price"], na_position="first", ignore_index=True)
 
 
-def last_trade_values(trades: pd.DataFrame, times: np.ndarray, window_us: int) -> tuple[np.ndarray, np.ndarray]:
-    """The last price and the last moving average at or before each of ``times``, over ordered trades."""
+def last_trade_values(trades: pd.DataFrame, times: np.ndarray, window_us: int,
+                      instruments: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The last price and the last moving average at or before each of ``times``, over ordered trades.
+
+    ``instruments`` tells whose trades count for each time (those of the only one if not given).
+    """
     us, priced = trades["us"].to_numpy(), trades["price"].notna().to_numpy()
+    wanted = np.full(len(times), "", object) if instruments is None else instruments
+    code, _ = pd.factorize(np.concatenate([trades["instrument"].to_numpy(object), wanted]), sort=True)
+    own, asked = code[:len(us)].astype(np.int64), code[len(us):].astype(np.int64)
+    # One number for instrument and time, so that all instruments are searched at once.
+    moments = np.unique(np.concatenate([us, us - window_us, times]))
+    place = lambda of, at: of * (len(moments) + 1) + np.searchsorted(moments, at)
+    order = place(own, us)
+
     total = np.concatenate([[Decimal(0)], np.cumsum(trades["price"].where(priced, Decimal(0)).to_numpy(object))])
     count = np.concatenate([[0], np.cumsum(priced)])
-    first, end = np.searchsorted(us, us - window_us, "left"), np.searchsorted(us, us, "right")
+    first, end = np.searchsorted(order, place(own, us - window_us), "left"), np.searchsorted(order, order, "right")
     n = count[end] - count[first]
     average = (total[end] - total[first]).astype(float) / np.maximum(n, 1)
 
-    at = np.searchsorted(us, times, "right")
+    at, start = np.searchsorted(order, place(asked, times), "right"), np.searchsorted(own, asked, "left")
     def latest(values: np.ndarray, usable: np.ndarray, missing) -> np.ndarray:
-        last = np.maximum.accumulate(np.concatenate([[0], np.where(usable, np.arange(1, len(us) + 1), 0)]))
-        return np.concatenate([np.array([missing], values.dtype), values])[last[at]]
+        last = np.maximum.accumulate(np.concatenate([[0], np.where(usable, np.arange(1, len(us) + 1), 0)]))[at]
+        return np.concatenate([np.array([missing], values.dtype), values])[np.where(last > start, last, 0)]
 
     return latest(trades["price"].to_numpy(object), priced, None), latest(average, n > 0, np.nan)
 
 
-def session_expiry_us(day: date | None, trades: pd.DataFrame, open_us: int) -> int:
-    """When a session expires: ``open_us`` after the end of its date or after its last trade, if that is later."""
+def session_expiry_us(day: date | None, last_us: np.ndarray, open_us: int) -> np.ndarray:
+    """When sessions expire: ``open_us`` after the end of their date or after their last trade, if that is later."""
     day_end = 0 if pd.isna(day) else ((day - date(1970, 1, 1)).days + 1) * MICROS_PER_DAY
-    return max(day_end, int(trades["us"].max())) + open_us
+    return np.maximum(day_end, last_us) + open_us
+
+
+def _keep_open(state: GroupState, expiry_ms: np.ndarray, names: np.ndarray, sizes: np.ndarray, trades: tuple[list, list, list]) -> None:
+    """Store the trades of the instruments that haven't expired, until the next of them does."""
+    is_open = expiry_ms > max(state.getCurrentWatermarkMs(), 0)
+    if is_open.any():
+        kept = np.flatnonzero(np.repeat(is_open, sizes)).tolist()
+        state.update((names[is_open].tolist(), sizes[is_open].tolist(), expiry_ms[is_open].tolist(),
+                      *([values[i] for i in kept] for values in trades)))
+        state.setTimeoutTimestamp(int(expiry_ms[is_open].min()))
+    elif state.exists:
+        state.remove()
 
 
 def _enrich_step(window_us: int, open_us: int):
     def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        names, sizes, expiry_ms, *kept = state.get if state.exists else ([], [], [], [], [], [])
+        names, sizes, expiry_ms = np.array(names, object), np.array(sizes, np.int64), np.array(expiry_ms, np.int64)
         if state.hasTimedOut:
-            state.remove()
+            _keep_open(state, expiry_ms, names, sizes, kept)
             return
         rows = pd.concat(list(frames), ignore_index=True)
         new = rows[(rows["role"] == 0) & rows["event_us"].notna()]
-        kept = state.get if state.exists else ([], [], [])
-        trades = trades_in_order(*(list(old) + new[c].tolist() for old, c in zip(kept, ("event_us", "event_seq_nb", "trade_pr"))))
+        is_open = np.flatnonzero(np.repeat(expiry_ms > state.getCurrentWatermarkMs(), sizes)).tolist()
+        kept = [[values[i] for i in is_open] for values in (*kept, np.repeat(names, sizes))]
+        trades = trades_in_order(*(old + new[c].tolist() for old, c in zip(kept, ("event_us", "event_seq_nb", "trade_pr", "instrument"))))
 
         quotes = rows[rows["role"] == 1]
         if len(quotes):
             known = quotes["event_us"].notna().to_numpy()
-            price, average = last_trade_values(trades, quotes["event_us"].fillna(0).to_numpy(np.int64), window_us)
-            out = quotes[["event_seq_nb", "bid_pr", "bid_size", "ask_pr", "ask_size"]].assign(
+            price, average = last_trade_values(trades, quotes["event_us"].fillna(0).to_numpy(np.int64), window_us,
+                                               quotes["instrument"].to_numpy(object))
+            out = quotes[[*_ENRICH_KEY, "event_seq_nb", "bid_pr", "bid_size", "ask_pr", "ask_size"]].assign(
                 event_tm_us=quotes["event_us"], last_trade_pr=np.where(known, price, None),
                 last_mov_avg_pr=np.where(known, average, np.nan))
-            for name, value in zip(_ENRICH_KEY, key):
-                out[name] = pd.Series([value] * len(out), index=out.index, dtype=object)
             yield out[[field.split()[0] for field in _ENRICH_OUT.split(", ")]]
 
-        expiry_ms = session_expiry_us(key[0], trades, open_us) // 1000 if len(trades) else 0
-        if expiry_ms > max(state.getCurrentWatermarkMs(), 0):
-            state.update((trades["us"].tolist(), [None if pd.isna(x) else int(x) for x in trades["seq"]],
-                          [None if p is None else str(p) for p in trades["price"]]))
-            state.setTimeoutTimestamp(expiry_ms)
-        elif state.exists:
-            state.remove()
+        names, first, sizes = np.unique(trades["instrument"].to_numpy(str), return_index=True, return_counts=True)
+        last_us = trades["us"].to_numpy()[first + sizes - 1]
+        _keep_open(state, session_expiry_us(key[0], last_us, open_us) // 1000, names, sizes,
+                   (trades["us"].tolist(), [None if pd.isna(x) else int(x) for x in trades["seq"]],
+                    [None if p is None else str(p) for p in trades["price"]]))
     return step
 
 
@@ -201,7 +231,7 @@ def watermarked_enrichment(trades: DataFrame, quotes: DataFrame, delay: str = "1
     """Every streamed quote with the last trade price and 30-minute average at its own time.
 
     A quote comes out in the micro-batch that brings it, with the values that the trades
-    received by then give. Trades more than ``delay`` behind the latest trade time seen (the
+    received by then give. Instruments of a session are handled in buckets. Trades more than ``delay`` behind the latest trade time seen (the
     watermark) are dropped; quotes never are. The state keeps all trades of an instrument-day
     until the watermark is ``open_days`` past its session. Quotes that come later still, and
     quotes without a time, have NULL trade values.
@@ -214,8 +244,9 @@ def watermarked_enrichment(trades: DataFrame, quotes: DataFrame, delay: str = "1
     rows = (t.unionByName(q, allowMissingColumns=True)
             .select("*", F.unix_micros("event_tm").alias("event_us"),
                     F.when(F.col("role") == 0, F.col("event_tm")).alias("trade_clock"))
+            .withColumn("instrument", F.to_json(F.struct("symbol", "exchange"))).withColumn("ibucket", instrument_bucket(ENRICH_BUCKETS))
             .drop("event_tm").withWatermark("trade_clock", delay))
-    enriched = rows.groupBy(*_ENRICH_KEY).applyInPandasWithState(
+    enriched = rows.groupBy("trade_dt", "ibucket").applyInPandasWithState(
         _enrich_step(window_minutes * MICROS_PER_MINUTE, open_days * MICROS_PER_DAY), _ENRICH_OUT,
         _ENRICH_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     return enriched.select("trade_dt", "symbol", F.timestamp_micros("event_tm_us").alias("event_tm"),
