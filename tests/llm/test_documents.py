@@ -9,6 +9,7 @@ import re
 import time
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -119,6 +120,29 @@ def test_similar_groups_equal_brute_force(spark, percent, monkeypatch):
     assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == _brute_groups(rows, 3, percent)
 
 
+def test_similar_sets_share_one_of_few_tiles():
+    draw = np.random.default_rng(3)
+    for n in (1, 2, 5, 9, 60, 399, 2000):
+        for _ in range(20):
+            a = np.unique(draw.integers(0, 1 << 64, n, np.uint64, endpoint=False))
+            apart = 2 * n // 9 // 2  # as many on either side as sets of this size may lack at 80 percent
+            b = np.unique(np.r_[draw.permutation(a)[apart:], draw.integers(0, 1 << 64, apart, np.uint64, endpoint=False)])
+            assert jaccard_join.similar(a, b, 80)
+            tiles = [jaccard_join.tiles_of(x, 80).tolist() for x in (a, b)]
+            assert set(tiles[0]) & set(tiles[1])
+            assert len(tiles[0]) <= 2 * (n // 4 + 1)
+
+
+def test_large_group_of_near_copies_has_few_links(spark, monkeypatch):
+    text, found = _text(5, 200), []
+    rows = [(i, _near(_near(text, i), (7 * i + 40) % 200)) for i in range(90)]
+    connect = jaccard_join.connected_components
+    monkeypatch.setattr(jaccard_join, "connected_components", lambda links: found.append(links.count()) or connect(links))
+    got = _by_id(jaccard_join.similar_groups(_documents(spark, rows), width=3, percent=80))
+    assert {r.component_id for r in got.values()} == {0}
+    assert max(found) < len(rows)
+
+
 def test_packing_plans_fill_without_gaps():
     draw = random.Random(7)
     for _ in range(500):

@@ -2,15 +2,17 @@
 
 1. **Tiles.** Documents of like size fall into one band. In a band, the space of shingle
    hashes is cut into more parts than two similar sets can differ in, so such sets agree in
-   at least one whole part. Documents that agree in a part share a tile.
+   some whole parts. Each set is looked up by its fullest parts only, one more than it can
+   differ in: similar sets then have one in common, and a single shared shingle rarely counts.
+   Documents that agree in such a part share a tile.
 2. **Bitmaps.** Within a tile, each shingle set is hashed to a bitmap. The number of bits
    that differ bounds the overlap of two sets from above, which dismisses most pairs. A
    folded bitmap decides first, as it is enough for unlike sets and costs less to send.
 3. **Intersection.** What remains is decided by intersecting the sorted hash arrays.
 
-Documents with equal sets are one node throughout. In each tile every node is first compared
-with the smallest one only, which links most copies at a cost in proportion to their number.
-Other pairs are compared only where a tile still holds more than one component.
+Documents with equal sets are one node throughout. Every node is first compared with one other
+only, the smallest of most of its tiles, which links most copies at a cost in proportion to
+their number. Other pairs are compared only where a tile still holds more than one component.
 """
 
 from __future__ import annotations
@@ -30,8 +32,8 @@ from ticktape.llm.tables import read_corpus, rows_with_ids, slices, stored
 WIDTH, PERCENT = 5, 80
 #: Each size band reaches up to this many times its smallest size.
 BAND_RATIO = 1.5
-#: Parts beyond the number in which similar sets can differ; so many agree at least.
-SPARE_PARTS = 3
+#: Rounds in which each node is compared with one node of another component.
+ROUNDS = 2
 #: How many times narrower the bitmaps are that are compared first.
 FOLDS = 4
 #: Nodes of a tile that are compared in one group.
@@ -50,15 +52,25 @@ def band_edges(ratio: float = BAND_RATIO) -> np.ndarray:
 EDGES = band_edges()
 
 
+def most_apart(a: int, b: int, percent: int) -> int:
+    """How many shingles similar sets of these sizes can have that the other lacks."""
+    return (a + b) * (100 - percent) // (100 + percent)
+
+
 def n_parts(band: int, percent: int) -> int:
-    """Parts for sets of at most the band's largest size: similar ones differ in fewer shingles."""
-    most = 2 * (int(EDGES[band + 1]) - 1) * (100 - percent) // (100 + percent)
-    return most + SPARE_PARTS if most else 1
+    """Parts for sets of the band: half as many again as similar ones can differ in, so the emptiest are not needed."""
+    largest = int(EDGES[band + 1]) - 1
+    most = most_apart(largest, largest, percent)
+    return most * 3 // 2 + 3 if most else 1
 
 
 def tiles_of(hashes: np.ndarray, percent: int) -> np.ndarray:
     """Keys of the tiles of one sorted shingle set: for its own band, and for the next if a similar
-    set can lie there."""
+    set can lie there.
+
+    Two similar sets that can differ in d parts agree in all others. With all parts in one order, the first
+    d + 1 of either set then have one in common. The fullest come first, as unlike sets rarely share them.
+    """
     n = len(hashes)
     if not n:
         return np.zeros(0, np.int64)
@@ -71,9 +83,8 @@ def tiles_of(hashes: np.ndarray, percent: int) -> np.ndarray:
         parts = n_parts(band, percent)
         cut = np.concatenate([[0], np.searchsorted(hashes, np.arange(1, parts, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // parts)), [n]])
         key = mix(sums[cut[1:]] - sums[cut[:-1]] + mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)))
-        full = cut[1:] > cut[:-1]
-        # empty parts agree with all other empty ones; they count only where no full part need agree
-        found.append(key if parts > 1 and (~full).sum() >= SPARE_PARTS else key[full])
+        most = most_apart(n, min(int(EDGES[band + 1]) - 1, n * 100 // percent), percent)
+        found.append(key[np.lexsort((key, cut[:-1] - cut[1:]))[:most + 1]])
     return np.concatenate(found).view(np.int64)
 
 
@@ -228,6 +239,24 @@ def _bitmaps(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(draw, f"node {texts.schema['id'].dataType.simpleString()}, size bigint, bits binary, few_bits binary")
 
 
+def _nearest_others(members: DataFrame) -> DataFrame:
+    """One pair ``a, b`` for each node ``b`` that is not in the first component of all its tiles.
+
+    ``a`` is the smallest node of that component in most of these tiles.
+    """
+    least = members.groupBy("tile").agg(F.min(F.struct("component", "node")).alias("least"))
+    shared = (members.join(least, "tile").where("component != least.component")
+              .groupBy(F.col("least.node").alias("a"), F.col("node").alias("b")).agg(F.sum("times").alias("times")))
+    return shared.groupBy("b").agg(F.min_by("a", F.struct(-F.col("times"), "a")).alias("a")).select("a", "b")
+
+
+def _still_apart(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """``members`` of the tiles that hold more than one component, with their ``component``."""
+    labelled = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = labelled.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    return labelled.join(mixed.select("tile"), "tile", "left_semi")
+
+
 def _blocks(members: DataFrame) -> DataFrame:
     """Members of tiles (``tile, node, component, n``) in groups ``tile, low, high`` that can be compared at once.
 
@@ -286,22 +315,24 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     members = tiles.join(nodes.select("id", "node").distinct(), "id").select("tile", "node").distinct()
     about = members.groupBy("tile").agg(F.min("node").alias("a"), F.count("*").alias("n"), F.sum(F.xxhash64("node") % (1 << 40)).alias("mix"))
     # tiles with the same members are one
-    members = stored(members.join(about.where("n > 1").groupBy("a", "n", "mix").agg(F.min("tile").alias("tile")), "tile"), "tile-members")
-    pairs = members.where("a != node").select("a", F.col("node").alias("b")).distinct()
+    alike = about.where("n > 1").groupBy("a", "n", "mix").agg(F.min("tile").alias("tile"), F.count("*").alias("times"))
+    members = stored(members.join(alike, "tile").select("tile", "node", "n", "times"), "tile-members")
     wanted = stored(members.select(F.col("node").alias("id")).distinct(), "ids-in-tiles")
     maps = stored(_bitmaps(rows_with_ids(rows, "id", wanted), width).dropDuplicates(["node"]), "bitmaps")
     whole, few = maps.select("node", "size", "bits"), maps.select("node", "size", F.col("few_bits").alias("bits"))
-    left = _undismissed(stored(_undismissed(pairs, few, percent), "pairs"), whole, percent)
-    links = _linked(stored(left, "pairs"), rows, width, percent)
-    labels = connected_components(links)
 
-    # the pairs of a tile of two are decided already
-    labelled = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = labelled.where("n > 2").groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    others = labelled.join(mixed.select("tile"), "tile", "left_semi")
-    more = _linked(stored(_pairs_in_tiles(others, few, whole, percent), "pairs"), rows, width, percent)
-    if not more.isEmpty():
-        labels = connected_components(links.union(more))
+    apart, links, labels = members.withColumn("component", F.col("node")), None, None
+    for comparison in range(ROUNDS + 1):
+        if comparison < ROUNDS:
+            left = _undismissed(stored(_undismissed(_nearest_others(apart), few, percent), "pairs"), whole, percent)
+        else:
+            left = _pairs_in_tiles(apart, few, whole, percent)
+        more = _linked(stored(left, "pairs"), rows, width, percent)
+        if links is None or not more.isEmpty():
+            links = more if links is None else links.union(more)
+            labels = connected_components(links)
+            if comparison < ROUNDS:
+                apart = stored(_still_apart(members, labels), "tiles-apart")
     return (nodes.join(labels, "node", "left")
             .select("id", "n_shingles", F.coalesce("component", "node").alias("component_id")))
 
