@@ -187,6 +187,22 @@ def test_word_tokens_equal_the_tokenizer(tokenizers):
     assert [x.tolist() for x in words.encode(texts)] == [words.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_words_of_letters_are_tokenised_together(tokenizers):
+    class Counted:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.texts = tokenizer, 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    words = packing.WordTokens(f"{tokenizers}/word_bpe_49k.json")
+    plain, words.tokenizer = words.tokenizer, Counted(words.tokenizer)
+    for text in (_text(4, 600).translate(str.maketrans("0123456789", "abcdefghij")), "\ufb1d \ufb2a ab\ufb1d\ufb1d cd"):  # the second changes when normalised
+        assert [x.tolist() for x in words.encode([text])] == [plain.encode(text, add_special_tokens=False).ids]
+    assert words.tokenizer.texts < 20
+
+
 def test_pieces_equal_the_library(spark, docs, tokenizers):
     from sentencepiece import SentencePieceProcessor
 

@@ -6,6 +6,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,8 @@ from ticktape.llm.remembered_ids import RememberedIds
 from ticktape.llm.tables import read_corpus, release_memory, slices, stored
 
 CAPACITY = 2048
+#: New words that are tokenised as one text.
+WORDS_IN_A_LINE = 256
 
 
 class WordTokens(RememberedIds):
@@ -32,6 +35,11 @@ class WordTokens(RememberedIds):
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         super().__init__()
 
     def split(self, text: str) -> list[bytes]:
@@ -42,8 +50,24 @@ class WordTokens(RememberedIds):
         stem = word.rstrip(b".,")
         return (stem, word[len(stem):]) if len(stem) < len(word) and stem[-1:].isalpha() else ()
 
+    def ids_of(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def ids_of_letters(self, words: list[str]) -> list[list[int]]:
+        """The ids of words of letters alone, tokenised as running text: each ends with its only token that ends a word."""
+        lines = self.ids_of([" ".join(words[i:i + WORDS_IN_A_LINE]) for i in range(0, len(words), WORDS_IN_A_LINE)])
+        ids = list(chain.from_iterable(lines))
+        ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist() if ids else []
+        if len(ends) != len(words):  # some letters are no longer letters alone when normalised
+            return self.ids_of(words)
+        return [ids[i:j] for i, j in zip([0, *ends], ends)]
+
     def tokenise(self, words: list[bytes]) -> Iterator[list[int]]:
-        return (x.ids for x in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False))
+        texts = [w.decode() for w in words]
+        letters = [t.isalpha() for t in texts]
+        plain = iter(self.ids_of_letters(list(compress(texts, letters))))
+        others = iter(self.ids_of([t for t, alone in zip(texts, letters) if not alone]))
+        return (next(plain if alone else others) for alone in letters)
 
 
 @lru_cache(maxsize=2)

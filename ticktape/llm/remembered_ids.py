@@ -8,7 +8,7 @@ from itertools import chain
 import numpy as np
 
 #: A worker forgets its words when they may take this many bytes.
-BYTES_KEPT = 48 << 20
+BYTES_KEPT = 96 << 20
 #: About what a word takes beside its own letters and ids: its number, its entry and its place.
 BYTES_OF_A_WORD = 180
 
@@ -54,11 +54,14 @@ class RememberedIds:
     def learn(self) -> None:
         """Work out the ids of words that were looked up for the first time."""
         old, whole, parts = len(self.start) - 1, [], []
-        for word in self.words.new:  # grows by the parts of its words
-            parts.append(tuple(self.words[p] for p in self.parts(word)))
-            self.letters += len(word)
-            if not parts[-1]:
+        numbers = self.words
+        for word in numbers.new:  # grows by the parts of its words
+            if own := self.parts(word):
+                parts.append((numbers[own[0]], numbers[own[1]]))
+            else:
+                parts.append(own)
                 whole.append(word)
+        self.letters += sum(map(len, numbers.new))
         asked = iter(self.tokenise(whole))
         found = [None if p else next(asked) for p in parts]
         ids_of = lambda n: found[n - old] if n >= old else self.ids[self.start[n]:self.start[n + 1]].tolist()
