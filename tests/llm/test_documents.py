@@ -203,6 +203,20 @@ def test_words_of_letters_are_tokenised_together(tokenizers):
     assert words.tokenizer.texts < 20
 
 
+def test_merging_looks_each_pair_up_once(tokenizers):
+    class Counted(dict):
+        asked = 0
+
+        def get(self, *key):
+            self.asked += 1
+            return super().get(*key)
+
+    pieces = sentence_pieces.PieceTransducer(f"{tokenizers}/piece_bpe_32k.model")
+    pieces.score = Counted(pieces.score)
+    assert "".join(pieces.merged("nationwithout" * 10)) == "nationwithout" * 10
+    assert pieces.score.asked < 3 * 130
+
+
 def test_pieces_equal_the_library(spark, docs, tokenizers):
     from sentencepiece import SentencePieceProcessor
 

@@ -51,7 +51,10 @@ class PieceTransducer(RememberedIds):
         self.written = [b"" if model.is_control(i) else model.id_to_piece(i).replace(BLANK, " ").encode() for i in size]
         for byte, i in self.byte_id.items():
             self.written[i] = bytes([byte])
-        self.longest = max(map(len, self.id_of))
+        self.reach: dict[str, int] = {}  # the length of the longest piece that starts with these three characters
+        for p in self.id_of:
+            if len(p) > 2:
+                self.reach[p[:3]] = max(len(p), self.reach.get(p[:3], 0))
         self.joined = {pair for p in self.id_of for pair in zip(p, p[1:])}
         super().__init__()
 
@@ -72,14 +75,16 @@ class PieceTransducer(RememberedIds):
 
     def merged(self, text: str) -> list[str]:
         """The text's characters after all merges: the best piece first, of equals the leftmost."""
-        parts, none = list(text), float("-inf")
-        while len(parts) > 1:
-            scores = [self.score.get(a + b, none) for a, b in zip(parts, parts[1:])]
-            best = max(scores)
-            if best == none:
-                break
+        parts, none, score = list(text), float("-inf"), self.score.get
+        scores = [score(a + b, none) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > none:
             i = scores.index(best)
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            parts[i] += parts.pop(i + 1)
+            del scores[i]
+            if i:
+                scores[i - 1] = score(parts[i - 1] + parts[i], none)
+            if i < len(scores):
+                scores[i] = score(parts[i] + parts[i + 1], none)
         return parts
 
     def stays_apart(self, a: str, b: str) -> bool:
@@ -91,20 +96,25 @@ class PieceTransducer(RememberedIds):
 
     def shortest_path(self, word: str) -> list[str]:
         """The path of finite weight, tried with the longest arcs first; dead ends are left for good."""
-        path, at, dead = [], 0, set()
-        ends = [min(len(word), self.longest)]
-        while at < len(word):
-            end = ends[-1]
+        path, at, dead, size = [], 0, set(), len(word)
+        id_of, weight, reach = self.id_of, self.weight, self.reach.get
+        ends = [min(size, reach(word[:3], 2))]
+        while at < size:
+            end, before = ends[-1], path[-1] if path else None
             while end > at:
                 piece = word[at:end]
-                if (end == at + 1 or piece in self.id_of) and (at, end) not in dead and (not path or self.stays_apart(path[-1], piece)):
-                    break
+                if (piece in id_of or end == at + 1) and (not dead or (at, end) not in dead):
+                    if before is None:
+                        break
+                    apart = weight.get((before, piece))
+                    if self.stays_apart(before, piece) if apart is None else apart:
+                        break
                 end -= 1
             if end > at:
                 ends[-1] = end - 1
-                path.append(word[at:end])
+                path.append(piece)
                 at = end
-                ends.append(min(len(word), at + self.longest))
+                ends.append(min(size, at + reach(word[at:at + 3], 2)))
             elif path:
                 ends.pop()
                 piece = path.pop()
