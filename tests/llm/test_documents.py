@@ -143,6 +143,19 @@ def test_large_group_of_near_copies_has_few_links(spark, monkeypatch):
     assert max(found) < len(rows)
 
 
+def test_comparing_whole_tiles_gives_few_links(spark, monkeypatch):
+    """A group in which nearly all pairs are similar doesn't give a link for each pair."""
+    monkeypatch.setattr(jaccard_join, "ROUNDS", 0)
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 15_000)  # so that tiles are split
+    text, found = _text(6, 200), []
+    rows = [(i, _near(_near(text, 2 * i), (7 * i + 40) % 200)) for i in range(90)]
+    connect = jaccard_join.connected_components
+    monkeypatch.setattr(jaccard_join, "connected_components", lambda links: found.append(links.count()) or connect(links))
+    got = _by_id(jaccard_join.similar_groups(_documents(spark, rows), width=3, percent=80))
+    assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == _brute_groups(rows, 3, 80)
+    assert max(found) < 10 * len(rows)
+
+
 def test_packing_plans_fill_without_gaps():
     draw = random.Random(7)
     for _ in range(500):

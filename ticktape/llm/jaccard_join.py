@@ -12,7 +12,8 @@
 
 Documents with equal sets are one node throughout. Every node is first compared with one other
 only, the smallest of most of its tiles, which links most copies at a cost in proportion to
-their number. Other pairs are compared only where a tile still holds more than one component.
+their number. Other pairs are compared only where a tile still holds more than one component, and
+in the largest tile they share. That step gives the links that join components, not all similar pairs.
 """
 
 from __future__ import annotations
@@ -36,8 +37,10 @@ BAND_RATIO = 1.5
 ROUNDS = 2
 #: How many times narrower the bitmaps are that are compared first.
 FOLDS = 4
-#: Nodes of a tile that are compared in one group.
-BLOCK = 500
+#: Nodes of a tile, and shingles of these, that are compared with as many others in one group.
+BLOCK, BLOCK_SHINGLES = 500, 4_000_000
+#: Larger tiles of a node that are looked through for a pair that was compared before.
+EARLIER = 64
 #: Sets that a task remembers in order to send the tiles of copies once.
 SETS_KEPT = 100_000
 
@@ -127,13 +130,26 @@ def alike_widths(maps: list[np.ndarray]) -> np.ndarray:
     return np.array([folded(m, len(m) // width) for m in maps])
 
 
-def _candidates(maps: np.ndarray, sizes: np.ndarray, group: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
-    """Pairs of different groups that the bitmaps don't dismiss."""
-    largest = np.bincount(group).argmax()
-    for i in np.flatnonzero(group != largest).tolist():
-        others = np.flatnonzero((group != group[i]) & ((group == largest) | (np.arange(len(group)) > i)))
-        for j in others[may_be_similar(maps[i], sizes[i], maps[others], sizes[others], percent)].tolist():
-            yield i, j
+def _candidates(table: pa.Table, maps: list[np.ndarray], group: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each node, those of other groups that the bitmaps don't dismiss and no earlier tile holds with it.
+
+    ``group`` may be changed on the way: nodes whose groups are joined are not compared any more.
+    """
+    bits, sizes, half = alike_widths(maps), table["size"].to_numpy(), table["own"].to_numpy()
+    across = table["low"][0] != table["high"][0]  # nodes of one split are compared in a group of its own
+    earlier = table["earlier"].combine_chunks()
+    ends = np.cumsum(np.r_[0, earlier.value_lengths().to_numpy()])
+    tiles = np.unique(earlier.flatten().to_numpy(), return_inverse=True)[1]
+    in_largest, place = group == np.bincount(group).argmax(), np.arange(len(group))
+    for i in np.flatnonzero(~in_largest).tolist():
+        others = np.flatnonzero((group != group[i]) & (in_largest | (place > i)) & ((half != half[i]) | (not across)))
+        others = others[may_be_similar(bits[i], sizes[i], bits[others], sizes[others], percent)]
+        if len(others) and ends[i] < ends[i + 1]:
+            own = np.zeros(len(tiles), bool)
+            own[tiles[ends[i]:ends[i + 1]]] = True
+            met = np.cumsum(np.r_[0, own[tiles]])[ends]
+            others = others[met[others] == met[others + 1]]
+        yield i, others
 
 
 def _numbered(labels: pa.ChunkedArray) -> np.ndarray:
@@ -257,42 +273,67 @@ def _still_apart(members: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.join(mixed.select("tile"), "tile", "left_semi")
 
 
-def _blocks(members: DataFrame) -> DataFrame:
-    """Members of tiles (``tile, node, component, n``) in groups ``tile, low, high`` that can be compared at once.
+def _blocks(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Members of tiles (``tile, node, component``) in groups ``tile, low, high`` that can be compared at once.
 
-    A tile of more than ``BLOCK`` nodes is split; each pair of its splits is one group.
+    A tile of more than ``BLOCK`` nodes or ``BLOCK_SHINGLES`` shingles is split; each pair of its splits is one group,
+    and ``own`` is the split of the node. ``earlier`` are the first of the node's larger tiles. Two nodes that have one
+    of these in common are compared there.
     """
-    splits = F.ceil(F.col("n") / BLOCK).cast("int")
-    return (members.withColumn("own", F.pmod(F.xxhash64("node"), splits).cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), splits - 1)))
-            .select("tile", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "component"))
-
+    of_tile = (members.join(sizes, "node").groupBy("tile")
+               .agg(F.count("*").alias("n"), F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("splits")))
+    tiles = (members.join(of_tile, "tile").groupBy("node", "component")
+             .agg(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("order"), "tile", "splits"))).alias("tiles")))
+    return (tiles.select("node", "component", F.slice("tiles.tile", 1, EARLIER).alias("first"), F.posexplode("tiles").alias("place", "at"))
+            .select("node", "component", "at.tile", "at.splits", F.slice("first", F.lit(1), F.least("place", F.lit(EARLIER))).alias("earlier"))
+            .withColumn("own", F.pmod(F.xxhash64("node"), "splits").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("splits") - 1)))
+            .select("tile", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "component", "earlier"))
+
+
+def _hashes(texts: DataFrame, width: int) -> DataFrame:
+    """``node, size, hashes``: the shingle set of each text."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            sets = list(shingle_sets(part["text"], width))
+            yield pa.RecordBatch.from_arrays([part["id"], pa.array(map(len, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
+                                             ["node", "size", "hashes"])
 
-def _pairs_in_tiles(members: DataFrame, few: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of different components in one tile that the bitmaps leave.
+    return texts.mapInArrow(hashed, f"node {texts.schema['id'].dataType.simpleString()}, size bigint, hashes binary")
 
-    Folded bitmaps first tell which nodes have such a pair at all, so only these are sent with
-    their whole bitmaps, and no pairs are written that the whole ones dismiss.
-    """
-    def found(table: pa.Table) -> Iterator[tuple[int, int]]:
-        bits = alike_widths([np.frombuffer(x.as_py(), np.uint64) for x in table["bits"]])
-        return _candidates(bits, table["size"].to_numpy(), _numbered(table["component"]), percent)
 
-    def with_pairs(table: pa.Table) -> pa.Table:
-        nodes = {i for pair in found(table) for i in pair}
-        return table.select(columns).take(pa.array(sorted(nodes), pa.int64()))
+def _links_in_tiles(members: DataFrame, few: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that join all components of ``members`` with similar texts, stored.
 
-    def compare(table: pa.Table) -> pa.Table:
-        ends = list(found(table))
+    Folded bitmaps first tell which nodes may have a link at all, so only these are sent with their
+    shingles. A group then gives one link for each two components that it joins, however many there are.
+    """
+    def in_doubt(table: pa.Table) -> pa.Table:
+        maps = [np.frombuffer(x.as_py(), np.uint64) for x in table["bits"]]
+        found = np.zeros(len(table), bool)
+        for i, others in _candidates(table, maps, _numbered(table["component"]), percent):
+            found[others] = True
+            found[i] |= len(others) > 0
+        return table.select(columns).filter(pa.array(found))
+
+    def join(table: pa.Table) -> pa.Table:
+        sets, group = [np.frombuffer(x.as_py(), np.uint64) for x in table["hashes"]], _numbered(table["component"])
+        ends = []
+        for i, others in _candidates(table, [bitmap(s, _bits_for(len(s))) for s in sets], group, percent):
+            for j in others.tolist():
+                if group[i] != group[j] and similar(sets[i], sets[j], percent):
+                    group[group == group[j]] = group[i]
+                    ends.append((i, j))
         a, b = (table["node"].take(pa.array([x[k] for x in ends], pa.int64())) for k in (0, 1))
         return pa.table({"a": a, "b": b})
 
-    kind = whole.schema["node"].dataType.simpleString()
-    blocks = _blocks(members)
+    kind = few.schema["node"].dataType.simpleString()
+    blocks = _blocks(members.select("tile", "node", "component"), few.select("node", "size"))
     columns, schema, place = blocks.columns, blocks.schema, ["tile", "low", "high"]
-    left = stored(blocks.join(few, "node").groupBy(place).applyInArrow(with_pairs, schema), "nodes-in-doubt")
-    pairs = left.join(whole, "node").groupBy(place).applyInArrow(compare, f"a {kind}, b {kind}")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    left = stored(blocks.join(few, "node").groupBy(place).applyInArrow(in_doubt, schema), "nodes-in-doubt")
+    texts = rows_with_ids(rows, "id", left.select(F.col("node").alias("id")).distinct())
+    sets = stored(_hashes(texts, width).dropDuplicates(["node"]), "shingles")
+    return stored(left.join(sets, "node").groupBy(place).applyInArrow(join, f"a {kind}, b {kind}"), "links")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -325,9 +366,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     for comparison in range(ROUNDS + 1):
         if comparison < ROUNDS:
             left = _undismissed(stored(_undismissed(_nearest_others(apart), few, percent), "pairs"), whole, percent)
+            more = _linked(stored(left, "pairs"), rows, width, percent)
         else:
-            left = _pairs_in_tiles(apart, few, whole, percent)
-        more = _linked(stored(left, "pairs"), rows, width, percent)
+            more = _links_in_tiles(apart, few, rows, width, percent)
         if links is None or not more.isEmpty():
             links = more if links is None else links.union(more)
             labels = connected_components(links)
