@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from contextlib import contextmanager
 from hashlib import sha256
 from math import comb
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pytest
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from ticktape.llm import collocations, manifest, quality_rules, remembered_ids, toxicity
 from ticktape.llm.sentence_pieces import PieceTransducer
+from ticktape.llm.tables import stored_in_turn
 
 KIND = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 #: Columns that operators use as names of their own.
@@ -72,6 +76,34 @@ def test_phrases_equal_brute_force(docs, rows, monkeypatch, part):
     assert sorted(tuple(r) for r in found.collect()) == _leading_phrases(rows, least, 40)
 
 
+def test_phrases_of_tries_placed_by_many_tasks(docs, rows, monkeypatch):
+    monkeypatch.setattr(collocations, "PLACED", 7)
+    docs, rows = docs.where("doc_id < 100"), [r for r in rows if r[0] < 100]
+    assert sorted(tuple(r) for r in collocations.collocations(docs, least=10, top=40).collect()) == _leading_phrases(rows, 10, 40)
+
+
+def test_only_places_of_longer_phrases_are_kept(spark, monkeypatch):
+    """What is stored for each level shrinks with the places where a longer phrase can be."""
+    sizes = []
+
+    @contextmanager
+    def watched(session, name):
+        with stored_in_turn(session, name) as store:
+            def noted(df):
+                table = store(df)
+                sizes.append(sum(os.path.getsize(unquote(urlparse(f).path)) for f in table.inputFiles()))
+                return table
+            yield noted
+
+    monkeypatch.setattr(collocations, "stored_in_turn", watched)
+    draw = random.Random(5)
+    texts = [" ".join(f"w{draw.randrange(1000)}" for _ in range(500)) + " . old stone mill road" for _ in range(200)]
+    docs = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string").coalesce(1)
+    phrases, _ = collocations.frequent_phrases(docs, least=20)
+    assert ["old", "stone", "mill", "road"] in [r.words for r in phrases.where(F.size("words") == 4).collect()]
+    assert len(sizes) == 4 and max(sizes[1:]) < sizes[0] / 5
+
+
 def test_trie_steps_lead_to_their_own_states():
     draw = np.random.default_rng(3)
     steps = np.unique(draw.integers(1, 200, (3000, 2)), axis=0)
