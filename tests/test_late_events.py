@@ -104,6 +104,23 @@ def test_recovered_lines_are_those_that_load_once_their_text_is_repaired(spark,
     assert got.join(left, ["feed", "file_name", "line_no"]).isEmpty()
 
 
+def test_lines_are_split_without_decoding_them_in_the_filters(spark, small_dir):
+    for part in late.split_by_load(ingest.classified_lines(*catalog._feeds(spark, small_dir))):
+        plan = part.select(*ingest.ORIGIN_COLUMNS)._jdf.queryExecution().executedPlan().toString()
+        filters = [x for x in plan.splitlines() if re.match(r"[\s:+\-*()\d]*Filter ", x)]
+        assert filters and not [x for x in filters if "from_json" in x or "split(" in x]
+
+
+def test_lines_without_text_and_odd_lines_are_each_on_one_side(spark):
+    # Made up for the test: a sound line, an empty one, one without text and one cut short, each twice.
+    texts = ["2026-05-28,2026-05-28 10:00:00,T,SYMA,2026-05-28 10:00:01,1,NYSE,5.0", "", None, '{"trade_dt": "2026-']
+    rows = [("f", n, x) for n, x in enumerate(texts * 2)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, value string")
+    loaded, rejected = late.split_by_load(ingest.classified_lines(lines, lines))
+    assert sorted((r.feed, r.line_no) for r in loaded.collect()) == [("csv", 0), ("csv", 4)]
+    assert rejected.count() == 14
+
+
 def test_events_are_stored_without_a_shuffle_and_sessions_in_few_files(spark, small_dir):
     events = ingest.events_with_bad_text(*catalog._feeds(spark, small_dir))
     assert "Exchange" not in events._jdf.queryExecution().executedPlan().toString()

recover_rejected_lines: decode each feed line once to find rejected ones

Symptom: recover_rejected_lines used about 2,500 CPU seconds per GB of feed lines, nearly all in the first scan.
Evidence: Spark moved the filter for rejected lines below the decoding, so its condition held over 200 copies of the JSON decoding; that stage took 82 s of task time for 818,170 lines.
Fix: Rows are counted between decoding and filter, which keeps the filter above the decoded fields; both splits of the job use it.
Effect: at 1 GB of input CPU 1881 -> 447 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 144 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8426 -> 1596 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 2.18 GB, longest task 544 -> 69 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1695 -> 421 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 166 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -66,6 +66,17 @@ def backfill_late_events(spark: SparkSession, events: DataFrame, trades_root: st
     return sorted(affected)
 
 
+def split_by_load(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Classified ``lines`` that the end-of-day load takes for their own date, and all others.
+
+    The rows are counted before they are filtered. Spark keeps a filter above such a count; otherwise it moves
+    the filter below the decoding of the lines and decodes each line again for every mention of a field.
+    """
+    counted = lines.observe("classified_lines", F.count("*").alias("lines"))
+    fine = F.col("partition").isin("Q", "T") & eod.loadable()
+    return counted.where(fine), counted.where(~fine)
+
+
 def recover_rejected_lines(spark: SparkSession, csv_lines: DataFrame | None, json_lines: DataFrame | None,
                            rejected_path: str, recovered_path: str, quarantine_path: str) -> None:
     """Store the events of rejected lines that load once repaired, and the lines that stay rejected.
@@ -74,10 +85,9 @@ def recover_rejected_lines(spark: SparkSession, csv_lines: DataFrame | None, jso
     date. The feeds are read once, into ``rejected_path``; recovered events go to ``recovered_path`` with the
     origin of their line, and lines that stay rejected to ``quarantine_path``.
     """
-    lines = ingest.classified_lines(csv_lines, json_lines)
-    fine = F.col("partition").isin("Q", "T") & eod.loadable()
-    lines.where(~fine).select(*ingest.ORIGIN_COLUMNS).write.mode("overwrite").parquet(rejected_path)
-    again = classify_repaired(spark.read.parquet(rejected_path))
-    (again.where(fine).select("feed", "file_name", "line_no", "rec_type", *eod.typed_columns())
+    _, rejected = split_by_load(ingest.classified_lines(csv_lines, json_lines))
+    rejected.select(*ingest.ORIGIN_COLUMNS).write.mode("overwrite").parquet(rejected_path)
+    recovered, still_rejected = split_by_load(classify_repaired(spark.read.parquet(rejected_path)))
+    (recovered.select("feed", "file_name", "line_no", "rec_type", *eod.typed_columns())
      .write.mode("overwrite").parquet(recovered_path))
-    again.where(~fine).select(*ingest.ORIGIN_COLUMNS).write.mode("overwrite").parquet(quarantine_path)
+    still_rejected.select(*ingest.ORIGIN_COLUMNS).write.mode("overwrite").parquet(quarantine_path)
