@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 
@@ -94,3 +95,24 @@ def test_report_reads_full_quotes_once(spark, tables):
     # trades and the key columns of quotes (no sequence numbers, no prices).
     assert len(full) == 1
     assert len(rows) == 1
+
+
+def test_moving_average_reads_its_rows_once(tables):
+    assert _plan(market.trade_moving_avg(tables[0])).count("FileScan") == 1
+    assert _plan(quote_ops.quote_mid_moving_avg(tables[1])).count("FileScan") == 1
+
+
+def test_moving_average_keeps_repeated_rows_and_rows_without_key_time_or_price(spark):
+    day, noon = dt.date(2024, 1, 2), dt.datetime(2024, 1, 2, 12, tzinfo=dt.timezone.utc)
+    rows = [(day, symbol, "NYSE", None if minute is None else noon + dt.timedelta(minutes=minute),
+             None if price is None else Decimal(price))
+            for symbol in ("SYMA", None)
+            for minute, price in ((45, 2), (45, 2), (50, None), (65, 5), (100, None), (None, 7))]
+    trades = spark.createDataFrame(rows, "trade_dt date, symbol string, exchange string, event_tm timestamp, trade_pr decimal(18,6)")
+    got = {}
+    for r in market.trade_moving_avg(trades).collect():
+        minute = None if r.event_tm is None else (r.event_tm.astimezone(dt.timezone.utc) - noon).seconds // 60
+        got.setdefault((r.symbol, minute), []).append(r.mov_avg_pr)
+    for symbol in ("SYMA", None):
+        assert [got[symbol, m] for m in (45, 50, 65, 100)] == [[2.0, 2.0], [2.0], [3.0], [None]]
+        assert len(got[symbol, None]) == 1

@@ -56,13 +56,12 @@ def moving_sum_count(df: DataFrame, keys: Sequence[str], time_col: str, value: C
         raise ValueError("bucket_us must be at least window_us")
     keys = list(keys)
     base = with_time_bucket(df.withColumn("_tt_value", value), time_col, bucket_us)
-    home = base.withColumn(_CONTEXT, F.lit(False))
     # Rows within `window` of their bucket's end also serve the next bucket.
     next_start = (F.col(_BUCKET) + 1) * F.lit(bucket_us)
-    context = (base.where(F.col("_tt_value").isNotNull() & (F.col(_US) >= next_start - F.lit(window_us)))
-               .withColumn(_BUCKET, F.col(_BUCKET) + 1)
-               .withColumn(_CONTEXT, F.lit(True)))
-    rows = home.unionByName(context)
+    serves_next = F.col("_tt_value").isNotNull() & (F.col(_US) >= next_start - F.lit(window_us))
+    uses = F.when(serves_next, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    rows = (base.withColumn(_CONTEXT, F.explode(uses))
+            .withColumn(_BUCKET, F.col(_BUCKET) + F.col(_CONTEXT).cast("bigint")))
     ordered = Window.partitionBy(*keys, _BUCKET).orderBy(_US)
     upto_now = ordered.rangeBetween(Window.unboundedPreceding, 0)
     before_window = ordered.rangeBetween(Window.unboundedPreceding, -(window_us + 1))
